@@ -24,12 +24,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.text import window_start
+from ordermill.operators.ordered import DEFAULT_CHUNK_BITS, offset_chunk, running_max_before
 
-DEFAULT_CHUNK_BITS = 20  # 1,048,576 offsets per chunk
 PARTITION_ID = ["topic", "partition"]
 
 
@@ -67,25 +67,9 @@ def split_late(
     ``candidates`` needs topic, partition, offset and timestamp, one row per
     offset; other columns are carried along.
     """
-    chunked = candidates.withColumn("_chunk", F.shiftright(F.col("offset"), chunk_bits))
-    keys = PARTITION_ID + ["_chunk"]
-
-    chunk_max = chunked.groupBy(*keys).agg(F.max("timestamp").alias("_chunk_max"))
-    earlier_chunks = Window.partitionBy(*PARTITION_ID).orderBy("_chunk").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    chunk_prefix = chunk_max.select(
-        *keys, F.max("_chunk_max").over(earlier_chunks).alias("_before_chunk")
-    )
-
-    earlier_in_chunk = Window.partitionBy(*keys).orderBy("offset").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    with_time = (
-        chunked.withColumn("_within", F.max("timestamp").over(earlier_in_chunk))
-        .join(chunk_prefix, keys, "inner")
-        .withColumn("stream_time", F.greatest("_before_chunk", "_within"))
-        .drop("_chunk", "_within", "_before_chunk")
+    chunk = offset_chunk("offset", chunk_bits)
+    with_time = running_max_before(
+        candidates, part=PARTITION_ID, order="offset", value="timestamp", chunk=chunk, out="stream_time"
     )
 
     start = window_start("timestamp", window_ms)
@@ -97,7 +81,7 @@ def split_late(
             F.coalesce(F.col("window_end") <= F.col("stream_time"), F.lit(False)),
         )
     )
-    partition_time = chunk_max.groupBy(*PARTITION_ID).agg(
-        F.max("_chunk_max").alias("final_stream_time")
+    partition_time = candidates.groupBy(*PARTITION_ID).agg(
+        F.max("timestamp").alias("final_stream_time")
     )
     return LatenessSplit(records=records, partition_time=partition_time)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.operators.lateness import DEFAULT_CHUNK_BITS
+from ordermill.operators.ordered import DEFAULT_CHUNK_BITS
 
 
 def running_totals(

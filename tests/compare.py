@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["order_log", "send_receipts", "offset_commits"]
@@ -22,11 +23,15 @@ def duckdb_frame(sql: str, folder: str) -> pd.DataFrame:
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return pd.DataFrame(cur.fetchall(), columns=names, dtype=object)
 
 
 def _norm(value):
-    if value is None:
+    if isinstance(value, np.generic):
+        value = value.item()
+    if value is None or value is pd.NaT or value is pd.NA:
         return ("null",)
     if isinstance(value, float):
         if math.isnan(value):
@@ -39,7 +44,7 @@ def _norm(value):
         return ("ts", ts.value)
     if isinstance(value, (bytes, bytearray, memoryview)):
         return ("bytes", bytes(value))
-    if isinstance(value, (list, tuple)) or hasattr(value, "tolist"):
+    if isinstance(value, (list, tuple, np.ndarray)):
         seq = value.tolist() if hasattr(value, "tolist") else value
         return ("seq", tuple(_norm(v) for v in seq))
     if isinstance(value, dict):
@@ -52,9 +57,7 @@ def _norm(value):
 
 
 def _rows(frame: pd.DataFrame) -> list[tuple]:
-    out = []
-    for rec in frame.itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (v is pd.NaT or (v is not None and not isinstance(v, (list, tuple, dict, bytes, str)) and not hasattr(v, "tolist") and pd.isna(v) and not isinstance(v, float))) else v) for v in rec))
+    out = [tuple(_norm(v) for v in rec) for rec in frame.astype(object).itertuples(index=False, name=None)]
     return sorted(out, key=repr)
 
 
