@@ -21,4 +21,12 @@ sources.  Sub-packages:
 ``streaming``  the continuous jobs, each checkpointed and restartable.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Ship the package's pandas functions to Python workers by value, so
+# executors run them without having the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["sources", "functions", "operators", "plans", "streaming"]

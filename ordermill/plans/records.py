@@ -15,7 +15,7 @@ from ordermill.functions.formats import java_double_text
 from ordermill.functions.text import is_good_quantity, parse_quantity, reject_reason, utf8
 from ordermill.operators.ordered import neighbor, offset_chunk, running_max_before
 from ordermill.operators.records import RECORD_ID, decoded_records, distinct_records, good_orders
-from ordermill.plans.sql import RECORDS_PRELUDE
+from ordermill.plans.sql import RECORDS_PRELUDE, java_double_sql
 from ordermill.sources.tables import read_order_log, table_path
 
 PARTITION_ID = ["topic", "partition"]
@@ -368,3 +368,12 @@ SELECT topic, records, partitions, max_partition_records,
        top_product, top_n / records AS top_product_share
 FROM t LEFT JOIN top USING (topic)"""
 
+
+VALUE_TEXT_PROFILE_SQL = RECORDS_PRELUDE + f"""
+SELECT raw_value, count(*) AS records, good AS valid, quantity AS parsed,
+       {java_double_sql("quantity")} AS canonical
+FROM parsed GROUP BY raw_value, good, quantity"""
+
+REPUBLISH_CLEAN_ORDERS_SQL = RECORDS_PRELUDE + f"""
+SELECT topic, "partition", "offset", "timestamp", product AS key, {java_double_sql("quantity")} AS value
+FROM parsed WHERE product IS NOT NULL AND good"""

@@ -53,3 +53,31 @@ LATENESS_CTES = r"""
   FROM kept k JOIN ptime p USING (topic, "partition")
   GROUP BY k.topic, k."partition", product, ws, we
 )"""
+
+
+def java_double_sql(x: str) -> str:
+    """DuckDB expression printing double ``x`` as the JVM does, with shortest digits.
+
+    DuckDB's own cast already prints the shortest round-trip digits; this
+    re-lays them out as ``d.dddE<n>`` outside ``[0.001, 10^7)``.
+    """
+    r = f"CAST(abs({x}) AS VARCHAR)"
+    mant = f"split_part({r}, 'e', 1)"
+    exp = f"coalesce(try_cast(nullif(split_part({r}, 'e', 2), '') AS INTEGER), 0)"
+    int_part = f"split_part({mant}, '.', 1)"
+    digits = f"({int_part} || split_part({mant}, '.', 2))"
+    lead = f"(length({digits}) - length(ltrim({digits}, '0')))"
+    sig = f"coalesce(nullif(rtrim(ltrim({digits}, '0'), '0'), ''), '0')"
+    e10 = f"(length({int_part}) + {exp} - {lead} - 1)"
+    sci = (
+        f"(CASE WHEN {x} < 0 THEN '-' ELSE '' END) || left({sig}, 1) || '.' || "
+        f"coalesce(nullif(substr({sig}, 2), ''), '0') || 'E' || CAST({e10} AS VARCHAR)"
+    )
+    return (
+        f"(CASE WHEN {x} IS NULL THEN NULL WHEN isnan({x}) THEN 'NaN' "
+        f"WHEN {x} = 'Infinity'::DOUBLE THEN 'Infinity' "
+        f"WHEN {x} = '-Infinity'::DOUBLE THEN '-Infinity' "
+        f"WHEN {x} = 0 THEN CAST({x} AS VARCHAR) "
+        f"WHEN abs({x}) >= 0.001 AND abs({x}) < 10000000 THEN CAST({x} AS VARCHAR) "
+        f"ELSE {sci} END)"
+    )

@@ -17,7 +17,7 @@ from ordermill.operators.lateness import LatenessSplit, split_late
 from ordermill.operators.records import good_orders
 from ordermill.operators.running import running_totals
 from ordermill.operators.windows import close_windows, window_totals
-from ordermill.plans.sql import LATENESS_CTES, RECORDS_PRELUDE
+from ordermill.plans.sql import LATENESS_CTES, RECORDS_PRELUDE, java_double_sql
 from ordermill.sources.tables import read_order_log, table_path
 
 FIVE_SECONDS_MS = 5_000
@@ -339,3 +339,15 @@ SELECT topic, "partition", product, window_start, avg_quantity, product_mean, pr
        (avg_quantity - product_mean) / product_std AS z
 FROM fin JOIN prof USING (topic, product)
 WHERE product_std > 0 AND abs(avg_quantity - product_mean) > 3 * product_std"""
+
+_ISO = (
+    "strftime({c}, '%Y-%m-%dT%H:%M:%S') || CASE WHEN epoch_ms({c}) % 1000 = 0 THEN '' "
+    "ELSE '.' || lpad(CAST(epoch_ms({c}) % 1000 AS VARCHAR), 3, '0') END || 'Z'"
+)
+
+DASHBOARD_LINES_SQL = _FINAL_5S + f"""
+SELECT topic, "partition", product, window_start,
+       'Window [' || {_ISO.format(c="window_start")} || ' - ' || {_ISO.format(c="window_end")}
+       || '] Added event to the Dashboard: Product: ' || product || '; Average order quantity: '
+       || {java_double_sql("avg_quantity")} AS line
+FROM wins WHERE closed"""

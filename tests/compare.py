@@ -31,6 +31,8 @@ def duckdb_frame(sql: str, folder: str) -> pd.DataFrame:
 def _norm(value):
     if isinstance(value, np.generic):
         value = value.item()
+    if hasattr(value, "asDict"):
+        value = value.asDict()
     if value is None or value is pd.NaT or value is pd.NA:
         return ("null",)
     if isinstance(value, float):
@@ -76,7 +78,7 @@ def _close(a, b) -> bool:
 
 def spark_rows(df) -> pd.DataFrame:
     rows = df.collect()
-    return pd.DataFrame([r.asDict(recursive=True) for r in rows], columns=df.columns)
+    return pd.DataFrame([list(r) for r in rows], columns=df.columns, dtype=object)
 
 
 def assert_same(spark_df, sql: str, folder: str) -> None:
