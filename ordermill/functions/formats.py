@@ -61,8 +61,13 @@ def double_text(x: float) -> str:
             body = significant + "0" * (point - len(significant)) + ".0"
         else:
             body = significant[:point] + "." + significant[point:]
+    elif len(significant) == 1:
+        # The JVM prints two digits here, the two closest to the exact value
+        # (they differ from "d.0" only for subnormals).
+        mantissa2, _, exp2 = f"{abs(x):.1e}".partition("e")
+        body = mantissa2 + "E" + str(int(exp2))
     else:
-        body = significant[0] + "." + (significant[1:] or "0") + "E" + str(point - 1)
+        body = significant[0] + "." + significant[1:] + "E" + str(point - 1)
     return sign + body
 
 

@@ -20,8 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters U+0000..U+0020 at either end of a text.
-_CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+$"
+# Characters U+0000..U+0020, removed from both ends of a quantity text.
+_CONTROL_CHARS = "".join(chr(c) for c in range(0x21))
 
 # Grammar of a good quantity text, after trimming (see the module docstring).
 QUANTITY_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?)$"
@@ -45,7 +45,7 @@ def utf8(c: Column | str) -> Column:
 
 def trim_control(c: Column | str) -> Column:
     """Remove characters U+0000 to U+0020 from both ends of a text."""
-    return F.regexp_replace(_col(c), _CONTROL_EDGES, "")
+    return F.btrim(_col(c), F.lit(_CONTROL_CHARS))
 
 
 def is_good_quantity(text: Column | str) -> Column:
@@ -54,10 +54,14 @@ def is_good_quantity(text: Column | str) -> Column:
 
 
 def parse_quantity(text: Column | str) -> Column:
-    """The nearest double of a good quantity text, else null."""
+    """The nearest double of a good quantity text, else null.
+
+    Spark's cast reads a trailing ``d``/``f`` type suffix as the JVM does;
+    the grammar check rules out the forms the cast would also accept (hex
+    literals, ``nan``, ``inf``).
+    """
     trimmed = trim_control(text)
-    number = F.regexp_replace(trimmed, "[dDfF]$", "").try_cast("double")
-    return F.when(trimmed.rlike(QUANTITY_PATTERN), number)
+    return F.when(trimmed.rlike(QUANTITY_PATTERN), trimmed.try_cast("double"))
 
 
 def reject_reason(text: Column | str) -> Column:

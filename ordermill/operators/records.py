@@ -1,12 +1,13 @@
 """From landed rows to distinct, typed order records.
 
 A record is identified by ``(topic, partition, offset)``.  Consumers land
-some records more than once, and the copies are equal in every column, so a
-record is de-duplicated by its identity alone.  Filters and projections are
-applied before the de-duplication: copies agree on every column, so this is
-exact, and it shrinks what the shuffle moves.  The de-duplication is an
-aggregate, so Spark removes copies map-side before the shuffle; a record
-replayed many times never piles up in one task.
+some records more than once, and the copies are equal in every column.  So
+filters and projections can run before de-duplication (they shrink what the
+shuffle moves), and de-duplication is a ``distinct`` over the projected
+columns: a hash aggregate with only grouping keys, which removes copies
+map-side before the shuffle, so a record replayed many times never piles up
+in one task.  (Keeping the first of each identity with ``dropDuplicates``
+would need a sort-based aggregate for text and byte columns.)
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ RECORD_ID = ["topic", "partition", "offset"]
 def distinct_records(rows: DataFrame, *columns: str | Column) -> DataFrame:
     """One row per record identity, keeping the identity and ``columns``."""
     cols = [F.col(c) for c in RECORD_ID] + [F.col(c) if isinstance(c, str) else c for c in columns]
-    return rows.select(*cols).dropDuplicates(RECORD_ID)
+    return rows.select(*cols).distinct()
 
 
 def decoded_records(log: DataFrame) -> DataFrame:

@@ -31,14 +31,11 @@ def quarantine_bad_orders(log: DataFrame) -> DataFrame:
     """Records whose value is null or not a quantity, with how many times each landed."""
     value = utf8("value")
     bad = log.where(~is_good_quantity(value))
+    # Copies agree on every column, so grouping by all of them keeps one row
+    # per record in a hash aggregate and counts its copies.
     return (
-        bad.groupBy(*RECORD_ID)
-        .agg(
-            F.first("timestamp").alias("timestamp"),
-            F.first(utf8("key")).alias("product"),
-            F.first(value).alias("raw_value"),
-            F.count(F.lit(1)).alias("copies"),
-        )
+        bad.groupBy(*RECORD_ID, "timestamp", utf8("key").alias("product"), value.alias("raw_value"))
+        .agg(F.count(F.lit(1)).alias("copies"))
         .select(
             *RECORD_ID,
             "timestamp",

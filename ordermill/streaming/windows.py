@@ -70,6 +70,14 @@ _STATE_SCHEMA = T.StructType(
 _OUT_COLUMNS = [f.name for f in _OUT_SCHEMA.fields]
 
 
+def _window_totals(frame: pd.DataFrame) -> pd.DataFrame:
+    """Count and sum per (product, start); a NaN anywhere makes the sum NaN."""
+    grouped = frame.groupby(["product", "start"], sort=False)
+    totals = grouped.agg(count=("quantity", "size"), total=("quantity", "sum"), nan=("nan", "any"))
+    totals.loc[totals["nan"], "total"] = np.nan
+    return totals.drop(columns="nan").reset_index()
+
+
 def _advance_partition(window_ms: int):
     """State function: advance one topic partition by one micro-batch."""
 
@@ -81,9 +89,12 @@ def _advance_partition(window_ms: int):
         else:
             last_offset, stream_time, products, starts, counts, sums = None, None, [], [], [], []
         # Sums are kept as exact text: pandas would turn a NaN double into null.
-        open_windows = {
-            (p, s): [c, float(q)] for p, s, c, q in zip(products, starts, counts, sums)
-        }
+        held = pd.DataFrame({
+            "product": pd.Series(products, dtype=object),
+            "start": pd.Series(starts, dtype="int64"),
+            "count": pd.Series(counts, dtype="int64"),
+            "total": pd.Series([float(v) for v in sums], dtype="float64"),
+        })
 
         rows = rows.sort_values("offset", kind="stable").drop_duplicates("offset")
         if last_offset is not None:
@@ -93,57 +104,60 @@ def _advance_partition(window_ms: int):
             ts = rows["ts_ms"].to_numpy(dtype=np.int64)
             # Stream time at each record: the greatest earlier timestamp.  A
             # dropped record never raises it, so all earlier records count.
-            prior = np.maximum.accumulate(ts)
-            prior = np.concatenate([[np.iinfo(np.int64).min], prior[:-1]])
+            prior = np.concatenate([[np.iinfo(np.int64).min], np.maximum.accumulate(ts)[:-1]])
             if stream_time is not None:
                 prior = np.maximum(prior, stream_time)
             has_prior = (stream_time is not None) | (np.arange(len(ts)) > 0)
             start = ts - np.mod(ts, window_ms)
             late = has_prior & (start + window_ms <= prior)
+            quantity = rows["quantity"].to_numpy(dtype="float64")
 
-            dropped = rows[late]
-            if len(dropped):
+            if late.any():
                 out.append(pd.DataFrame({
                     "kind": "late", "topic": topic, "partition": partition,
-                    "product": dropped["product"].to_numpy(), "window_start_ms": start[late],
+                    "product": rows["product"].to_numpy()[late], "window_start_ms": start[late],
                     "order_count": None, "quantity_sum": None,
-                    "offset": dropped["offset"].to_numpy(), "timestamp_ms": ts[late],
-                    "quantity": dropped["quantity"].to_numpy(), "stream_time_ms": prior[late],
-                    "nan_value": np.isnan(dropped["quantity"].to_numpy()),
+                    "offset": rows["offset"].to_numpy()[late], "timestamp_ms": ts[late],
+                    "quantity": quantity[late], "stream_time_ms": prior[late],
+                    "nan_value": np.isnan(quantity[late]),
                 }))
 
-            kept = rows[~late].assign(_start=start[~late])
-            for (product, wstart), grp in kept.groupby(["product", "_start"], sort=False):
-                acc = open_windows.setdefault((product, int(wstart)), [0, 0.0])
-                acc[0] += len(grp)
-                acc[1] += float(grp["quantity"].sum(skipna=False))
-            if len(kept):
-                top = int(kept["ts_ms"].max())
+            keep = ~late
+            if keep.any():
+                fresh = _window_totals(pd.DataFrame({
+                    "product": rows["product"].to_numpy()[keep],
+                    "start": start[keep],
+                    "quantity": quantity[keep],
+                    "nan": np.isnan(quantity[keep]),
+                }))
+                held = _merge_held(held, fresh)
+                top = int(ts[keep].max())
                 stream_time = top if stream_time is None else max(stream_time, top)
             last_offset = int(rows["offset"].max())
 
-        if stream_time is not None:
-            closed = [k for k in open_windows if k[1] + window_ms <= stream_time]
-            if closed:
+        if stream_time is not None and len(held):
+            closing = (held["start"].to_numpy() + window_ms) <= stream_time
+            if closing.any():
+                closed = held[closing]
+                totals = closed["total"].to_numpy(dtype="float64")
                 out.append(pd.DataFrame({
                     "kind": "window", "topic": topic, "partition": partition,
-                    "product": [k[0] for k in closed],
-                    "window_start_ms": [k[1] for k in closed],
-                    "order_count": [open_windows[k][0] for k in closed],
-                    "quantity_sum": [open_windows[k][1] for k in closed],
+                    "product": closed["product"].to_numpy(),
+                    "window_start_ms": closed["start"].to_numpy(),
+                    "order_count": closed["count"].to_numpy(),
+                    "quantity_sum": totals,
                     "offset": None, "timestamp_ms": None, "quantity": None, "stream_time_ms": None,
-                    "nan_value": [bool(np.isnan(open_windows[k][1])) for k in closed],
+                    "nan_value": np.isnan(totals),
                 }))
-                for k in closed:
-                    del open_windows[k]
+                held = held[~closing]
 
         state.update((
             last_offset,
             stream_time,
-            [k[0] for k in open_windows],
-            [k[1] for k in open_windows],
-            [v[0] for v in open_windows.values()],
-            [repr(v[1]) for v in open_windows.values()],
+            held["product"].tolist(),
+            [int(v) for v in held["start"]],
+            [int(v) for v in held["count"]],
+            [repr(float(v)) for v in held["total"]],
         ))
         for frame in out:
             yield frame[_OUT_COLUMNS]
@@ -151,6 +165,19 @@ def _advance_partition(window_ms: int):
     return advance
 
 
+def _merge_held(held: pd.DataFrame, fresh: pd.DataFrame) -> pd.DataFrame:
+    """Add a batch's window totals to the open windows held in state."""
+    if not len(held):
+        return fresh
+    both = pd.concat([held, fresh], ignore_index=True)
+    both["nan"] = np.isnan(both["total"].to_numpy(dtype="float64"))
+    merged = both.groupby(["product", "start"], sort=False).agg(
+        count=("count", "sum"), total=("total", "sum"), nan=("nan", "any")
+    )
+    merged.loc[merged["nan"], "total"] = np.nan
+    return merged.drop(columns="nan").reset_index()
+
+
 def window_events(records: DataFrame, window_ms: int = FIVE_SECONDS_MS) -> DataFrame:
     """Closed windows and late records, per micro-batch, from a stream of order records.
 
