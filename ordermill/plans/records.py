@@ -374,3 +374,33 @@ FROM parsed GROUP BY raw_value, good, quantity"""
 REPUBLISH_CLEAN_ORDERS_SQL = RECORDS_PRELUDE + f"""
 SELECT topic, "partition", "offset", "timestamp", product AS key, {java_double_sql("quantity")} AS value
 FROM parsed WHERE product IS NOT NULL AND good"""
+
+
+def key_partition_spread(log: DataFrame) -> DataFrame:
+    """Per topic and product key: how many partitions its records land in, and the busiest one's share.
+
+    Keyed producers send equal keys to one partition, so ``partitions`` above
+    1 points at a producer with another partitioner, or a repartitioned
+    topic.  Counts are of distinct records; null keys are left out.
+    """
+    per_partition = (
+        distinct_records(log.where(F.col("key").isNotNull()), utf8("key").alias("product"))
+        .groupBy("topic", "product", "partition")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return per_partition.groupBy("topic", "product").agg(
+        F.count(F.lit(1)).alias("partitions"),
+        F.sum("n").alias("records"),
+        (F.max("n") / F.sum("n")).alias("top_partition_share"),
+    )
+
+
+def key_partition_spread_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return key_partition_spread(_log(spark, tables_dir))
+
+
+KEY_PARTITION_SPREAD_SQL = RECORDS_PRELUDE + """
+, pp AS (SELECT topic, product, "partition", count(*) AS n FROM parsed
+         WHERE product IS NOT NULL GROUP BY ALL)
+SELECT topic, product, count(*) AS partitions, sum(n) AS records, max(n) / sum(n) AS top_partition_share
+FROM pp GROUP BY topic, product"""

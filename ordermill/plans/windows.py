@@ -351,3 +351,43 @@ SELECT topic, "partition", product, window_start,
        || '] Added event to the Dashboard: Product: ' || product || '; Average order quantity: '
        || {java_double_sql("avg_quantity")} AS line
 FROM wins WHERE closed"""
+
+
+def late_share_per_partition(log: DataFrame, window_ms: int = FIVE_SECONDS_MS) -> DataFrame:
+    """Per topic partition: how many usable records the zero-grace rule drops, and how late.
+
+    ``candidates`` are distinct keyed records with a good quantity; ``late``
+    those dropped; ``late_share = late / candidates``; ``max_lateness_ms``
+    and ``p99_lateness_ms`` (nearest rank) describe how far behind stream
+    time the late ones were, which sizes a grace period.
+    """
+    lateness_ms = F.unix_millis("stream_time") - F.unix_millis("timestamp")
+    records = lateness(log, window_ms).records.withColumn(
+        "_lateness", F.when(F.col("late"), lateness_ms)
+    )
+    return records.groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("candidates"),
+        F.count(F.when(F.col("late"), 1)).alias("late"),
+        (F.count(F.when(F.col("late"), 1)) / F.count(F.lit(1))).alias("late_share"),
+        F.max("_lateness").alias("max_lateness_ms"),
+        F.expr("percentile_disc(0.99) WITHIN GROUP (ORDER BY _lateness)").cast("long").alias(
+            "p99_lateness_ms"
+        ),
+    )
+
+
+def late_share_per_partition_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return late_share_per_partition(_log(spark, tables_dir))
+
+
+LATE_SHARE_PER_PARTITION_SQL = _FINAL_5S + """
+SELECT topic, "partition", count(*) AS candidates,
+       count(*) FILTER (WHERE st IS NOT NULL AND we <= st) AS late,
+       count(*) FILTER (WHERE st IS NOT NULL AND we <= st) / count(*) AS late_share,
+       max(epoch_ms(st) - epoch_ms("timestamp")) FILTER (WHERE st IS NOT NULL AND we <= st)
+         AS max_lateness_ms,
+       quantile_disc(epoch_ms(st) - epoch_ms("timestamp"), 0.99)
+         FILTER (WHERE st IS NOT NULL AND we <= st) AS p99_lateness_ms
+FROM cand
+GROUP BY topic, "partition"
+"""
