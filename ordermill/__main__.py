@@ -4,6 +4,10 @@
     python -m ordermill stream JOB --source DIR --out DIR --checkpoint DIR
     python -m ordermill stream JOB --kafka HOST:PORT --topics PATTERN --out DIR --checkpoint DIR
 
+``stream dashboard_lines --source DIR`` follows the output folder of
+``stream window_average``.  Outputs must not exist yet; nothing is
+overwritten.
+
 Reports whose result is text lines (``alert_lines``, ``dashboard_lines``) are
 written as text; ``delivery_receipt_lines`` writes receipts to ``out/`` and
 error traces to ``err/``.  Everything else is written as parquet.
@@ -21,7 +25,10 @@ from pyspark.sql import functions as F
 
 PLAN_MODULES = ["alerts", "windows", "records", "consumers", "producers", "products", "upsert"]
 TEXT_REPORTS = {"alert_lines", "dashboard_lines"}
-STREAM_JOBS = ["alerts", "window_average", "ingest", "commit_positions", "product_totals", "processing_time"]
+STREAM_JOBS = [
+    "alerts", "window_average", "dashboard_lines", "ingest", "commit_positions", "product_totals",
+    "processing_time",
+]
 
 
 def _report(name: str):
@@ -36,16 +43,14 @@ def _report(name: str):
 def run_report(spark: SparkSession, name: str, tables: str, out: str) -> None:
     df = _report(name)(spark, tables)
     if name in TEXT_REPORTS:
-        df.select("line").write.mode("overwrite").text(out)
+        df.select("line").write.text(out)
     elif name == "delivery_receipt_lines":
         df = df.cache()
         for channel in ("out", "err"):
-            df.where(F.col("channel") == channel).select("line").write.mode("overwrite").text(
-                os.path.join(out, channel)
-            )
+            df.where(F.col("channel") == channel).select("line").write.text(os.path.join(out, channel))
         df.unpersist()
     else:
-        df.write.mode("overwrite").parquet(out)
+        df.write.parquet(out)
 
 
 def start_stream(spark: SparkSession, job: str, args: argparse.Namespace):
@@ -58,17 +63,18 @@ def start_stream(spark: SparkSession, job: str, args: argparse.Namespace):
     else:
         records = sources.order_log_stream(spark, args.source, max_files_per_trigger=args.max_files)
     out, chk = args.out, args.checkpoint
+    if job == "dashboard_lines":
+        from ordermill.streaming.windows import start_dashboard_lines
+
+        return start_dashboard_lines(spark, args.source, out, chk)
     if job == "alerts":
         from ordermill.streaming.alerts import start_large_order_alerts
 
-        return start_large_order_alerts(records, os.path.join(out, "alerts"), os.path.join(out, "quarantine"), chk)
+        return start_large_order_alerts(records, out, chk)
     if job == "window_average":
         from ordermill.streaming.windows import start_window_average
 
-        return start_window_average(
-            records, os.path.join(out, "windows"), chk,
-            late_dir=os.path.join(out, "late"), lines_dir=os.path.join(out, "lines"),
-        )
+        return start_window_average(records, out, chk)
     if job == "ingest":
         from ordermill.streaming.ingest import start_order_ingest
 

@@ -24,8 +24,7 @@ def publish_to_folder(
     (
         records.repartition(partitions, "key")
         .sortWithinPartitions(*order)
-        .write.mode("overwrite")
-        .parquet(folder)
+        .write.parquet(folder)
     )
 
 

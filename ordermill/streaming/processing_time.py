@@ -13,14 +13,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.functions.text import is_good_quantity, parse_quantity, utf8
 from ordermill.operators.records import RECORD_ID
 from ordermill.streaming.scratch import run_folder
-from ordermill.streaming.sinks import read_batches, write_batch
+from ordermill.streaming.sinks import append_changelog, read_changelog
 from ordermill.streaming.sources import order_log_stream
 
 PROCESSING_COLUMNS = [
@@ -65,7 +65,7 @@ def start_processing_time_average(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, changelog_dir, batch_id)
+        append_changelog(batch, changelog_dir, batch_id)
 
     writer = (
         windows.writeStream.outputMode("update")
@@ -75,16 +75,6 @@ def start_processing_time_average(
     return writer.trigger(**(trigger or {"processingTime": "1 second"})).start()
 
 
-def current_windows(changelog: DataFrame) -> DataFrame:
-    """The latest value of every window in a changelog read with its ``batch`` column."""
-    latest = Window.partitionBy("topic", "product", "window_start").orderBy(F.desc("batch"))
-    return (
-        changelog.withColumn("_rank", F.row_number().over(latest))
-        .where(F.col("_rank") == 1)
-        .select(*PROCESSING_COLUMNS)
-    )
-
-
 def processing_time_window_average_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the order log through the processing-time dashboard and read its windows."""
     run = run_folder(spark, "processing-time-average")
@@ -95,11 +85,15 @@ def processing_time_window_average_from_tables(spark: SparkSession, tables_dir:
         trigger={"availableNow": True},
     )
     query.awaitTermination()
+    return read_processing_time_windows(spark, os.path.join(run, "changelog"))
+
+
+def read_processing_time_windows(spark: SparkSession, changelog_dir: str) -> DataFrame:
+    """The current value of every processing-time window in the changelog."""
     schema = (
         "topic string, product string, window_start timestamp, window_end timestamp, "
         "order_count bigint, quantity_sum double, avg_quantity double"
     )
-    changelog = read_batches(
-        spark, os.path.join(run, "changelog"), PROCESSING_COLUMNS + ["batch"], schema
+    return read_changelog(spark, changelog_dir, schema, ["topic", "product", "window_start"]).select(
+        *PROCESSING_COLUMNS
     )
-    return current_windows(changelog)

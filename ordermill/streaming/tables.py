@@ -2,8 +2,9 @@
 
 Both are small keyed tables (one row per group partition, one per product)
 kept current by a streaming aggregate.  Inputs are de-duplicated in the
-state store first, so a repeated row never counts twice, and each batch
-rewrites the table from the aggregate's complete result.
+state store first, so a repeated row never counts twice.  Each batch appends
+the rows it changed to a changelog (update mode); the table is the latest
+row per key (``read_positions``, ``read_totals``).
 """
 
 from __future__ import annotations
@@ -18,19 +19,38 @@ from ordermill.functions.text import is_good_quantity, parse_quantity, utf8
 from ordermill.operators.records import RECORD_ID
 from ordermill.plans.consumers import COMMIT_ID, GROUP_PARTITION
 from ordermill.streaming.scratch import run_folder
+from ordermill.streaming.sinks import append_changelog, read_changelog
 from ordermill.streaming.sources import offset_commits_stream, order_log_stream
 
 POSITION_COLUMNS = GROUP_PARTITION + ["committed_offset", "commit_time", "commits"]
 TOTAL_COLUMNS = ["product", "order_count", "quantity_sum", "avg_quantity", "first_seen", "last_seen"]
 
 
-def _replace_table(table_dir: str):
+POSITIONS_SCHEMA = (
+    "group_id string, topic string, partition int, committed_offset bigint, "
+    "commit_time timestamp, commits bigint"
+)
+TOTALS_SCHEMA = (
+    "product string, order_count bigint, quantity_sum double, avg_quantity double, "
+    "first_seen timestamp, last_seen timestamp"
+)
+
+
+def _append_to(table_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_dir)
+        append_changelog(batch, table_dir, batch_id)
 
     return write
 
 
+def read_positions(spark: SparkSession, table_dir: str) -> DataFrame:
+    return read_changelog(spark, table_dir, POSITIONS_SCHEMA, GROUP_PARTITION).select(*POSITION_COLUMNS)
+
+
+def read_totals(spark: SparkSession, table_dir: str) -> DataFrame:
+    return read_changelog(spark, table_dir, TOTALS_SCHEMA, ["product"]).select(*TOTAL_COLUMNS)
+
+
 def start_commit_positions(
     commits: DataFrame, table_dir: str, checkpoint_dir: str, *, trigger: dict | None = None
 ) -> StreamingQuery:
@@ -51,8 +71,8 @@ def start_commit_positions(
         )
     )
     writer = (
-        positions.writeStream.outputMode("complete")
-        .foreachBatch(_replace_table(table_dir))
+        positions.writeStream.outputMode("update")
+        .foreachBatch(_append_to(table_dir))
         .option("checkpointLocation", checkpoint_dir)
     )
     return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
@@ -80,8 +100,8 @@ def start_product_totals(
         .select(*TOTAL_COLUMNS)
     )
     writer = (
-        totals.writeStream.outputMode("complete")
-        .foreachBatch(_replace_table(table_dir))
+        totals.writeStream.outputMode("update")
+        .foreachBatch(_append_to(table_dir))
         .option("checkpointLocation", checkpoint_dir)
     )
     return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
@@ -97,7 +117,7 @@ def stream_commit_positions_from_tables(spark: SparkSession, tables_dir: str) ->
         trigger={"availableNow": True},
     )
     query.awaitTermination()
-    return spark.read.parquet(os.path.join(run, "table")).select(*POSITION_COLUMNS)
+    return read_positions(spark, os.path.join(run, "table"))
 
 
 def stream_product_totals_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,4 +130,4 @@ def stream_product_totals_from_tables(spark: SparkSession, tables_dir: str) -> D
         trigger={"availableNow": True},
     )
     query.awaitTermination()
-    return spark.read.parquet(os.path.join(run, "table")).select(*TOTAL_COLUMNS)
+    return read_totals(spark, os.path.join(run, "table"))

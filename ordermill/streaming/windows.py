@@ -9,9 +9,9 @@ Within a micro-batch a partition's records are taken in offset order, and
 records at or below the last processed offset are replays and are skipped.
 
 Each batch emits the windows its partitions closed, once, together with the
-records it dropped as late; ``foreachBatch`` writes them to the results, the
-late side output and, optionally, the dashboard's text lines.  State per
-partition is small: only windows that are still open.
+records it dropped as late, into one exactly-once file sink partitioned by
+``kind``; a second stream follows that output and writes the dashboard's
+text lines.  State per partition is small: only windows that are still open.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from ordermill.functions.formats import dashboard_line
 from ordermill.functions.text import is_good_quantity, parse_quantity, utf8
 from ordermill.plans.windows import FIVE_SECONDS_MS, WINDOW_COLUMNS
 from ordermill.streaming.scratch import run_folder
-from ordermill.streaming.sinks import read_batches, read_text_batches, write_batch
+from ordermill.streaming.sinks import read_sink, read_text
 from ordermill.streaming.sources import order_log_stream
 
 LATE_COLUMNS = [
@@ -207,107 +207,113 @@ def _with_nan(column: str) -> Column:
     return F.when(F.col("nan_value"), F.lit(float("nan"))).otherwise(F.col(column)).alias(column)
 
 
-def closed_windows(events: DataFrame, window_ms: int = FIVE_SECONDS_MS) -> DataFrame:
-    """The window rows of ``window_events``, in the dashboard's columns."""
-    return events.where(F.col("kind") == "window").withColumn(
-        "quantity_sum", _with_nan("quantity_sum")
-    ).select(
+OUTPUT_SCHEMA = (
+    "topic string, partition int, product string, window_start timestamp, window_end timestamp, "
+    "order_count bigint, quantity_sum double, avg_quantity double, offset bigint, "
+    "timestamp timestamp, quantity double, stream_time timestamp, lateness_ms bigint, kind string"
+)
+
+
+def dashboard_rows(events: DataFrame, window_ms: int = FIVE_SECONDS_MS) -> DataFrame:
+    """Closed windows (``kind`` = window) and late records (``kind`` = late) in one row shape."""
+    window_end = F.timestamp_millis(F.col("window_start_ms") + F.lit(window_ms))
+    is_window = F.col("kind") == "window"
+    restored = events.withColumn("quantity_sum", _with_nan("quantity_sum")).withColumn(
+        "quantity", _with_nan("quantity")
+    )
+    return restored.select(
         "topic",
         "partition",
         "product",
-        F.timestamp_millis("window_start_ms").alias("window_start"),
-        F.timestamp_millis(F.col("window_start_ms") + F.lit(window_ms)).alias("window_end"),
+        F.when(is_window, F.timestamp_millis("window_start_ms")).alias("window_start"),
+        window_end.alias("window_end"),
         "order_count",
         "quantity_sum",
         (F.col("quantity_sum") / F.col("order_count")).alias("avg_quantity"),
-    )
-
-
-def late_records(events: DataFrame, window_ms: int = FIVE_SECONDS_MS) -> DataFrame:
-    """The late-record rows of ``window_events``."""
-    return events.where(F.col("kind") == "late").withColumn("quantity", _with_nan("quantity")).select(
-        "topic",
-        "partition",
         "offset",
         F.timestamp_millis("timestamp_ms").alias("timestamp"),
-        "product",
         "quantity",
-        F.timestamp_millis(F.col("window_start_ms") + F.lit(window_ms)).alias("window_end"),
         F.timestamp_millis("stream_time_ms").alias("stream_time"),
         (F.col("stream_time_ms") - F.col("timestamp_ms")).alias("lateness_ms"),
+        "kind",
     )
 
 
 def start_window_average(
     records: DataFrame,
-    results_dir: str,
+    output_dir: str,
     checkpoint_dir: str,
     *,
-    late_dir: str | None = None,
-    lines_dir: str | None = None,
     window_ms: int = FIVE_SECONDS_MS,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Start the dashboard job: closed windows to ``results_dir``, late records and lines optionally."""
-    events = window_events(records, window_ms)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            windows = closed_windows(batch, window_ms)
-            write_batch(windows, results_dir, batch_id)
-            if late_dir:
-                write_batch(late_records(batch, window_ms), late_dir, batch_id)
-            if lines_dir:
-                lines = windows.select(
-                    dashboard_line("window_start", "window_end", "product", "avg_quantity")
-                )
-                write_batch(lines, lines_dir, batch_id, fmt="text")
-        finally:
-            batch.unpersist()
-
-    writer = events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
-    return writer.trigger(**(trigger or {"processingTime": "1 second"})).start()
-
-
-_WINDOW_SCHEMA = (
-    "topic string, partition int, product string, window_start timestamp, "
-    "window_end timestamp, order_count bigint, quantity_sum double, avg_quantity double"
-)
-_LATE_SCHEMA = (
-    "topic string, partition int, offset bigint, timestamp timestamp, product string, "
-    "quantity double, window_end timestamp, stream_time timestamp, lateness_ms bigint"
-)
+    """Start the dashboard job: closed windows and late records to one file sink.
+
+    Rows are partitioned by ``kind``; read them with ``read_windows`` and
+    ``read_late``, or follow the output with ``start_dashboard_lines``.
+    """
+    rows = dashboard_rows(window_events(records, window_ms), window_ms)
+    writer = (
+        rows.writeStream.format("parquet")
+        .partitionBy("kind")
+        .option("checkpointLocation", checkpoint_dir)
+        .outputMode("append")
+    )
+    return writer.trigger(**(trigger or {"processingTime": "1 second"})).start(output_dir)
+
+
+def start_dashboard_lines(
+    spark: SparkSession,
+    windows_dir: str,
+    lines_dir: str,
+    checkpoint_dir: str,
+    *,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Follow the dashboard job's committed output and write each closed window's line as text."""
+    closed = (
+        spark.readStream.schema(OUTPUT_SCHEMA)
+        .parquet(windows_dir)
+        .where(F.col("kind") == "window")
+    )
+    lines = closed.select(
+        dashboard_line("window_start", "window_end", "product", "avg_quantity").alias("value")
+    )
+    writer = lines.writeStream.format("text").option("checkpointLocation", checkpoint_dir)
+    return writer.trigger(**(trigger or {"processingTime": "1 second"})).start(lines_dir)
+
+
+def read_windows(spark: SparkSession, output_dir: str) -> DataFrame:
+    return read_sink(spark, output_dir, OUTPUT_SCHEMA, "window").select(*WINDOW_COLUMNS)
 
 
-def _drain(spark: SparkSession, tables_dir: str) -> str:
+def read_late(spark: SparkSession, output_dir: str) -> DataFrame:
+    return read_sink(spark, output_dir, OUTPUT_SCHEMA, "late").select(*LATE_COLUMNS)
+
+
+def _drain(spark: SparkSession, tables_dir: str, *, lines: bool = False) -> str:
     run = run_folder(spark, "window-average")
     stream = order_log_stream(spark, tables_dir, file_glob="order_log.parquet")
-    query = start_window_average(
-        stream,
-        os.path.join(run, "windows"),
-        os.path.join(run, "checkpoint"),
-        late_dir=os.path.join(run, "late"),
-        lines_dir=os.path.join(run, "lines"),
-        trigger={"availableNow": True},
-    )
-    query.awaitTermination()
+    once = {"availableNow": True}
+    out = os.path.join(run, "out")
+    start_window_average(stream, out, os.path.join(run, "checkpoint"), trigger=once).awaitTermination()
+    if lines:
+        start_dashboard_lines(
+            spark, out, os.path.join(run, "lines"), os.path.join(run, "lines-checkpoint"), trigger=once
+        ).awaitTermination()
     return run
 
 
 def stream_window_average_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drain the landed order log through the dashboard job and read its windows back."""
-    run = _drain(spark, tables_dir)
-    return read_batches(spark, os.path.join(run, "windows"), WINDOW_COLUMNS, _WINDOW_SCHEMA)
+    return read_windows(spark, os.path.join(_drain(spark, tables_dir), "out"))
 
 
 def stream_late_orders_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drain the landed order log through the dashboard job and read its late side output."""
-    run = _drain(spark, tables_dir)
-    return read_batches(spark, os.path.join(run, "late"), LATE_COLUMNS, _LATE_SCHEMA)
+    return read_late(spark, os.path.join(_drain(spark, tables_dir), "out"))
 
 
 def stream_dashboard_lines_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Drain the landed order log through the dashboard job and read its text lines back."""
-    run = _drain(spark, tables_dir)
-    return read_text_batches(spark, os.path.join(run, "lines"))
+    """Drain the landed order log through the dashboard and line jobs and read the lines back."""
+    return read_text(spark, os.path.join(_drain(spark, tables_dir, lines=True), "lines"))

@@ -10,12 +10,22 @@ from ordermill.plans.consumers import latest_committed_offsets
 from ordermill.plans.products import product_totals
 from ordermill.plans.windows import dashboard_lines, late_orders, window_average_final
 from ordermill.sources.tables import read_offset_commits, read_order_log
-from ordermill.streaming.alerts import QUARANTINE_COLUMNS, start_large_order_alerts
+from ordermill.streaming.alerts import read_alerts, read_quarantine, start_large_order_alerts
 from ordermill.streaming.ingest import read_bronze, start_order_ingest
-from ordermill.streaming.sinks import read_batches, read_text_batches
+from ordermill.streaming.sinks import read_text
 from ordermill.streaming.sources import offset_commits_stream, order_log_stream
-from ordermill.streaming.tables import start_commit_positions, start_product_totals
-from ordermill.streaming.windows import LATE_COLUMNS, start_window_average
+from ordermill.streaming.tables import (
+    read_positions,
+    read_totals,
+    start_commit_positions,
+    start_product_totals,
+)
+from ordermill.streaming.windows import (
+    read_late,
+    read_windows,
+    start_dashboard_lines,
+    start_window_average,
+)
 from tests.compare import spark_rows, _rows
 from tests.streams import hold_back, release, stage_files
 
@@ -53,17 +63,11 @@ def test_alerts_and_quarantine_survive_a_restart(spark, log, staged):
 
     def start():
         stream = order_log_stream(spark, source, max_files_per_trigger=1)
-        return start_large_order_alerts(stream, str(tmp / "alerts"), str(tmp / "quarantine"),
-                                        str(tmp / "cp"), trigger=ONCE)
+        return start_large_order_alerts(stream, str(tmp / "out"), str(tmp / "cp"), trigger=ONCE)
 
     _run_twice(start, source, parked)
-    got = read_batches(spark, str(tmp / "alerts"), large_order_alerts(log).columns,
-                       "topic string, partition int, offset bigint, product string, "
-                       "raw_value string, quantity double, timestamp timestamp")
-    _same(got, large_order_alerts(log))
-    quarantine = read_batches(spark, str(tmp / "quarantine"), QUARANTINE_COLUMNS,
-                              "topic string, partition int, offset bigint, timestamp timestamp, "
-                              "product string, raw_value string, reason string")
+    _same(read_alerts(spark, str(tmp / "out")), large_order_alerts(log))
+    quarantine = read_quarantine(spark, str(tmp / "out"))
     assert quarantine.count() == quarantine.select("topic", "partition", "offset").distinct().count()
     assert quarantine.where(F.col("reason") == "null_value").count() == log.where(
         F.col("value").isNull()).select("topic", "partition", "offset").distinct().count()
@@ -74,23 +78,20 @@ def test_window_average_survives_a_restart(spark, log, staged):
 
     def start():
         stream = order_log_stream(spark, source, max_files_per_trigger=1)
-        return start_window_average(stream, str(tmp / "windows"), str(tmp / "cp"),
-                                    late_dir=str(tmp / "late"), lines_dir=str(tmp / "lines"),
-                                    trigger=ONCE)
+        return start_window_average(stream, str(tmp / "out"), str(tmp / "cp"), trigger=ONCE)
 
-    _run_twice(start, source, parked)
-    expected = window_average_final(log)
-    got = read_batches(spark, str(tmp / "windows"), expected.columns,
-                       "topic string, partition int, product string, window_start timestamp, "
-                       "window_end timestamp, order_count bigint, quantity_sum double, "
-                       "avg_quantity double")
-    _same(got, expected)
-    late = read_batches(spark, str(tmp / "late"), LATE_COLUMNS,
-                        "topic string, partition int, offset bigint, timestamp timestamp, "
-                        "product string, quantity double, window_end timestamp, "
-                        "stream_time timestamp, lateness_ms bigint")
-    _same(late, late_orders(log))
-    _same(read_text_batches(spark, str(tmp / "lines")), dashboard_lines(log).select("line"))
+    def follow():
+        return start_dashboard_lines(spark, str(tmp / "out"), str(tmp / "lines"),
+                                     str(tmp / "lines-cp"), trigger=ONCE)
+
+    start().awaitTermination()
+    follow().awaitTermination()
+    release(parked, source)
+    start().awaitTermination()
+    follow().awaitTermination()
+    _same(read_windows(spark, str(tmp / "out")), window_average_final(log))
+    _same(read_late(spark, str(tmp / "out")), late_orders(log))
+    _same(read_text(spark, str(tmp / "lines")), dashboard_lines(log).select("line"))
 
 
 def test_ingest_lands_each_record_once(spark, log, staged):
@@ -114,7 +115,7 @@ def test_product_totals_stream(spark, log, staged):
         return start_product_totals(stream, str(tmp / "totals"), str(tmp / "cp"), trigger=ONCE)
 
     _run_twice(start, source, parked)
-    _same(spark.read.parquet(str(tmp / "totals")).select(*product_totals(log).columns), product_totals(log))
+    _same(read_totals(spark, str(tmp / "totals")), product_totals(log))
 
 
 def test_commit_positions_stream_in_any_order(spark, odd_tables, tmp_path):
@@ -131,6 +132,4 @@ def test_commit_positions_stream_in_any_order(spark, odd_tables, tmp_path):
                                       trigger=ONCE)
 
     _run_twice(start, source, parked)
-    got = spark.read.parquet(str(tmp_path / "positions"))
-    expected = latest_committed_offsets(commits)
-    _same(got.select(*expected.columns), expected)
+    _same(read_positions(spark, str(tmp_path / "positions")), latest_committed_offsets(commits))
