@@ -1,12 +1,9 @@
 """Relational building blocks of the order jobs."""
 
 from ordermill.operators.lateness import LatenessSplit, split_late
-from ordermill.operators.records import (
-    RECORD_ID,
-    decoded_records,
-    distinct_records,
-    good_orders,
-)
+from ordermill.operators.ordered import count_below, neighbor, offset_chunk, running_max_before
+from ordermill.operators.records import RECORD_ID, decoded_records, distinct_records, good_orders
+from ordermill.operators.running import running_totals
 from ordermill.operators.windows import close_windows, window_totals
 
 __all__ = [
@@ -16,6 +13,11 @@ __all__ = [
     "good_orders",
     "LatenessSplit",
     "split_late",
+    "offset_chunk",
+    "running_max_before",
+    "neighbor",
+    "count_below",
+    "running_totals",
     "window_totals",
     "close_windows",
 ]

@@ -9,7 +9,7 @@ partition's stream time (see ``ordermill.operators.lateness``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.formats import dashboard_line
@@ -49,6 +49,25 @@ def window_stats_with_open(log: DataFrame, window_ms: int = FIVE_SECONDS_MS) ->
     )
 
 
+def final_window_aggregate(
+    log: DataFrame,
+    aggregates: list[Column],
+    results: dict[str, Column] | None = None,
+    window_ms: int = FIVE_SECONDS_MS,
+) -> DataFrame:
+    """A caller-defined aggregate over the final windows, with optional result columns.
+
+    ``aggregates`` are named aggregate columns over the kept records
+    (``quantity``, ``timestamp``, ``offset``, ``product``); ``results`` maps
+    new column names to expressions over those aggregates.  Windows, lateness
+    and closing are those of the dashboard.
+    """
+    split = lateness(log, window_ms)
+    stats = split.kept.groupBy(*WINDOW_COLUMNS[:5]).agg(*aggregates)
+    closed = close_windows(stats, split.partition_time).where("closed").drop("closed")
+    return closed.withColumns(results) if results else closed
+
+
 def window_average_final(log: DataFrame, window_ms: int = FIVE_SECONDS_MS) -> DataFrame:
     """Closed product windows only: the dashboard job's output."""
     return window_stats_with_open(log, window_ms).where("closed").select(*WINDOW_COLUMNS)
