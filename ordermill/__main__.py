@@ -1,6 +1,7 @@
 """Command line: run a batch report or start a stream job.
 
     python -m ordermill report NAME --tables DIR --out DIR
+    python -m ordermill job alerts|dashboard --log DIR --out DIR
     python -m ordermill stream JOB --source DIR --out DIR --checkpoint DIR
     python -m ordermill stream JOB --kafka HOST:PORT --topics PATTERN --out DIR --checkpoint DIR
 
@@ -99,6 +100,10 @@ def main(argv: list[str] | None = None) -> None:
     rep.add_argument("name")
     rep.add_argument("--tables", required=True, help="folder of <table>.parquet inputs")
     rep.add_argument("--out", required=True)
+    jb = sub.add_parser("job", help="run a batch job that writes all of its outputs")
+    jb.add_argument("job", choices=["alerts", "dashboard"])
+    jb.add_argument("--log", required=True, help="order log folder")
+    jb.add_argument("--out", required=True)
     st = sub.add_parser("stream", help="start one stream job and wait for it")
     st.add_argument("job", choices=STREAM_JOBS)
     st.add_argument("--source", help="folder of landed record files")
@@ -113,6 +118,16 @@ def main(argv: list[str] | None = None) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     if args.command == "report":
         run_report(spark, args.name, args.tables, args.out)
+    elif args.command == "job":
+        from ordermill.plans.jobs import run_alert_job, run_dashboard_job
+        from ordermill.sources.tables import read_order_log
+
+        log = read_order_log(spark, args.log)
+        if args.job == "alerts":
+            run_alert_job(log, os.path.join(args.out, "alerts"), os.path.join(args.out, "quarantine"))
+        else:
+            run_dashboard_job(log, os.path.join(args.out, "windows"), os.path.join(args.out, "quarantine"),
+                              os.path.join(args.out, "lines"))
     else:
         start_stream(spark, args.job, args).awaitTermination()
 
