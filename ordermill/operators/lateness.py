@@ -81,7 +81,13 @@ def split_late(
             F.coalesce(F.col("window_end") <= F.col("stream_time"), F.lit(False)),
         )
     )
-    partition_time = candidates.groupBy(*PARTITION_ID).agg(
-        F.max("timestamp").alias("final_stream_time")
+    # Built from the same per-chunk maxima as the running maximum, so Spark
+    # reuses that aggregate's shuffle instead of scanning the input again.
+    partition_time = (
+        candidates.withColumn("_chunk", chunk)
+        .groupBy(*PARTITION_ID, "_chunk")
+        .agg(F.max("timestamp").alias("_chunk_max"))
+        .groupBy(*PARTITION_ID)
+        .agg(F.max("_chunk_max").alias("final_stream_time"))
     )
     return LatenessSplit(records=records, partition_time=partition_time)
