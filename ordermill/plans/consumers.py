@@ -244,6 +244,32 @@ def resume_after_restart(commits: DataFrame, log: DataFrame, group: str = DEFAUL
     )
 
 
+def commit_interval_stats(commits: DataFrame, stall_ms: int = 60_000) -> DataFrame:
+    """Per group partition: time between consecutive commits, and how often it exceeded ``stall_ms``.
+
+    A consumer that stops committing while records keep arriving is stalled
+    or stuck; long intervals show when.  Commits are distinct and ordered by
+    time, then offset.
+    """
+    timed = distinct_commits(commits).withColumn("_ms", F.unix_millis("commit_time"))
+    ordered = neighbor(
+        timed,
+        part=GROUP_PARTITION,
+        order=["commit_time", "committed_offset"],
+        value="_ms",
+        chunk=F.floor(F.col("_ms") / F.lit(COMMIT_CHUNK_MS)),
+        out="_prev_ms",
+    )
+    gap = F.col("_ms") - F.col("_prev_ms")
+    return ordered.groupBy(*GROUP_PARTITION).agg(
+        F.count(F.lit(1)).alias("commits"),
+        F.min(gap).alias("min_interval_ms"),
+        F.max(gap).alias("max_interval_ms"),
+        F.avg(gap).alias("mean_interval_ms"),
+        F.count(F.when(gap > F.lit(stall_ms), 1)).alias("stalls"),
+    )
+
+
 # --- entry points over a folder of tables -------------------------------------------------
 
 
@@ -275,6 +301,10 @@ def reprocessed_by_rewind_from_tables(spark: SparkSession, tables_dir: str) -> D
     return reprocessed_by_rewind(_commits(spark, tables_dir), _log(spark, tables_dir))
 
 
+def commit_interval_stats_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return commit_interval_stats(_commits(spark, tables_dir))
+
+
 def resume_after_restart_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resume_after_restart(_commits(spark, tables_dir), _log(spark, tables_dir))
 
@@ -351,6 +381,17 @@ SELECT group_id, topic, "partition",
           AND h.topic = g.topic AND h."partition" = g."partition"), 0) AS reread_reads
 FROM (SELECT DISTINCT group_id, topic, "partition" FROM rw) g"""
 
+COMMIT_INTERVAL_STATS_SQL = _COMMITS + """
+, g AS (
+  SELECT group_id, topic, "partition",
+         epoch_ms(commit_time) - lag(epoch_ms(commit_time)) OVER (
+           PARTITION BY group_id, topic, "partition" ORDER BY commit_time, committed_offset) AS gap
+  FROM c)
+SELECT group_id, topic, "partition", count(*) AS commits, min(gap) AS min_interval_ms,
+       max(gap) AS max_interval_ms, avg(gap) AS mean_interval_ms,
+       count(*) FILTER (WHERE gap > 60000) AS stalls
+FROM g GROUP BY ALL"""
+
 RESUME_AFTER_RESTART_SQL = """
 WITH c AS (SELECT DISTINCT group_id, topic, "partition", commit_time, committed_offset
            FROM offset_commits WHERE group_id = 'orders-dashboard-app'),
