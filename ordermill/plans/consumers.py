@@ -309,7 +309,7 @@ def resume_after_restart_from_tables(spark: SparkSession, tables_dir: str) -> Da
     return resume_after_restart(_commits(spark, tables_dir), _log(spark, tables_dir))
 
 
-# --- DuckDB reference statements ----------------------------------------------------------
+# --- The same results in DuckDB SQL ----------------------------------------------------------
 
 _COMMITS = """
 WITH c AS (SELECT DISTINCT group_id, topic, "partition", commit_time, committed_offset

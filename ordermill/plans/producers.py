@@ -276,7 +276,7 @@ def feed_uniformity_check_from_tables(spark: SparkSession, tables_dir: str) -> D
     return feed_uniformity_check(_receipts(spark, tables_dir))
 
 
-# --- DuckDB reference statements ----------------------------------------------------------
+# --- The same results in DuckDB SQL ----------------------------------------------------------
 
 DELIVERY_RECEIPT_LINES_SQL = """
 SELECT receipt_id,

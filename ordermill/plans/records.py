@@ -284,7 +284,7 @@ def topic_skew_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic_skew(_log(spark, tables_dir))
 
 
-# --- DuckDB reference statements ----------------------------------------------------------
+# --- The same results in DuckDB SQL ----------------------------------------------------------
 
 DECODE_ORDER_RECORDS_SQL = RECORDS_PRELUDE + """
 SELECT topic, "partition", "offset", "timestamp", timestamp_type, product, raw_value, quantity,

@@ -1,4 +1,4 @@
-"""Shared SQL prelude for the reports' DuckDB reference statements.
+"""Shared SQL prelude for the reports' DuckDB statements.
 
 The prelude defines ``rec`` (distinct records), ``dec`` (key and value as
 text, trimmed value) and ``parsed`` (``quantity`` per the quantity grammar,

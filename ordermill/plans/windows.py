@@ -283,7 +283,7 @@ def window_average_anomalies_from_tables(spark: SparkSession, tables_dir: str) -
     return window_average_anomalies(_log(spark, tables_dir))
 
 
-# --- DuckDB reference statements ----------------------------------------------------------
+# --- The same results in DuckDB SQL ----------------------------------------------------------
 
 _FINAL_5S = RECORDS_PRELUDE + LATENESS_CTES.format(ms=FIVE_SECONDS_MS)
 _FINAL_1H = RECORDS_PRELUDE + LATENESS_CTES.format(ms=ONE_HOUR_MS)

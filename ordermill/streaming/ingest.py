@@ -60,7 +60,7 @@ def order_ingest_bronze_from_tables(spark: SparkSession, tables_dir: str) -> Dat
     return read_bronze(spark, os.path.join(run, "table"))
 
 
-# DuckDB reference statement: one row per distinct record, with its UTC date.
+# The landed table as a DuckDB statement: one row per distinct record, with its UTC date.
 ORDER_INGEST_BRONZE_SQL = """
 SELECT DISTINCT topic, "partition", "offset", "timestamp", timestamp_type, key, value, headers,
        CAST(timezone('UTC', "timestamp") AS DATE) AS event_date

@@ -1,4 +1,4 @@
-"""Multiset comparison of a Spark result with a DuckDB reference statement."""
+"""Multiset comparison of a Spark result with the result of a DuckDB statement."""
 
 from __future__ import annotations
 
