@@ -70,22 +70,23 @@ def neighbor(
     """Add ``out``: ``value`` of the previous (or, with ``following``, next) row in ``order``.
 
     ``value`` must not be null.  ``chunk`` must not decrease along ``order``.
+    The chunk's last (or first) value comes from the same sorted window as
+    the in-chunk neighbour, so the chunk table is a plain numeric aggregate.
     """
     keys = part + ["_chunk"]
-    chunked = rows.withColumn("_chunk", chunk)
-    ordered = F.struct(*[F.col(c) for c in order])
+    in_chunk = Window.partitionBy(*keys).orderBy(*order)
+    whole_chunk = in_chunk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     if following:
-        edge = F.min_by(F.col(value), ordered)
+        inside, edge = F.lead(value).over(in_chunk), F.first(value).over(whole_chunk)
     else:
-        edge = F.max_by(F.col(value), ordered)
-    per_chunk = chunked.groupBy(*keys).agg(edge.alias("_edge"))
+        inside, edge = F.lag(value).over(in_chunk), F.last(value).over(whole_chunk)
+    marked = rows.withColumn("_chunk", chunk).withColumn("_inside", inside).withColumn("_edge", edge)
+    per_chunk = marked.groupBy(*keys).agg(F.max("_edge").alias("_edge"))
     by_chunk = Window.partitionBy(*part).orderBy("_chunk")
     across = F.lead("_edge").over(by_chunk) if following else F.lag("_edge").over(by_chunk)
     adjacent = per_chunk.select(*keys, across.alias("_adjacent"))
-    in_chunk = Window.partitionBy(*keys).orderBy(*order)
-    inside = F.lead(value).over(in_chunk) if following else F.lag(value).over(in_chunk)
     return (
-        chunked.withColumn("_inside", inside)
+        marked.drop("_edge")
         .join(adjacent, keys, "inner")
         .withColumn(out, F.coalesce("_inside", "_adjacent"))
         .drop("_chunk", "_inside", "_adjacent")

@@ -94,12 +94,14 @@ def republish_clean_orders(log: DataFrame) -> DataFrame:
 
 
 def _records_with_prior_max(log: DataFrame) -> DataFrame:
-    recs = distinct_records(
-        log,
+    # Copies agree on every column: one hash aggregate keeps each record once
+    # and counts how many rows it had.
+    recs = log.groupBy(
+        *RECORD_ID,
         "timestamp",
         F.col("key").isNull().alias("null_key"),
         (~is_good_quantity(utf8("value"))).alias("bad_value"),
-    )
+    ).agg(F.count(F.lit(1)).alias("copies"))
     return running_max_before(
         recs,
         part=PARTITION_ID,
@@ -126,11 +128,11 @@ def out_of_order_records(log: DataFrame) -> DataFrame:
 
 def partition_health(log: DataFrame) -> DataFrame:
     """Per topic partition: volume, repeats, offset coverage, time range, disorder, bad records."""
-    rows = log.groupBy(*PARTITION_ID).agg(F.count(F.lit(1)).alias("rows"))
     per_partition = (
         _records_with_prior_max(log)
         .groupBy(*PARTITION_ID)
         .agg(
+            F.sum("copies").alias("rows"),
             F.count(F.lit(1)).alias("records"),
             F.min("offset").alias("min_offset"),
             F.max("offset").alias("max_offset"),
@@ -143,8 +145,7 @@ def partition_health(log: DataFrame) -> DataFrame:
     )
     per_topic = per_partition.groupBy("topic").agg(F.sum("records").alias("_topic_records"))
     return (
-        per_partition.join(rows, PARTITION_ID, "inner")
-        .join(per_topic, "topic", "inner")
+        per_partition.join(per_topic, "topic", "inner")
         .select(
             *PARTITION_ID,
             "rows",
