@@ -110,6 +110,8 @@ def main(argv: list[str] | None = None) -> None:
     st.add_argument("--kafka", help="bootstrap servers of live topics")
     st.add_argument("--topics", default=".*__orders")
     st.add_argument("--max-files", type=int, default=None)
+    st.add_argument("--memory-state", action="store_true",
+                    help="keep state in memory instead of RocksDB (small topics only)")
     st.add_argument("--out", required=True)
     st.add_argument("--checkpoint", required=True)
     args = parser.parse_args(argv)
@@ -129,6 +131,10 @@ def main(argv: list[str] | None = None) -> None:
             run_dashboard_job(log, os.path.join(args.out, "windows"), os.path.join(args.out, "quarantine"),
                               os.path.join(args.out, "lines"))
     else:
+        if not args.memory_state:
+            from ordermill.streaming.sources import use_rocksdb_state_store
+
+            use_rocksdb_state_store(spark)
         start_stream(spark, args.job, args).awaitTermination()
 
 

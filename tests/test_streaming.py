@@ -133,3 +133,20 @@ def test_commit_positions_stream_in_any_order(spark, odd_tables, tmp_path):
 
     _run_twice(start, source, parked)
     _same(read_positions(spark, str(tmp_path / "positions")), latest_committed_offsets(commits))
+
+
+def test_alerts_on_rocksdb_state(spark, log, tmp_path):
+    from ordermill.streaming.sources import ROCKSDB_PROVIDER, use_rocksdb_state_store
+
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    use_rocksdb_state_store(spark)
+    try:
+        assert spark.conf.get(key) == ROCKSDB_PROVIDER
+        source = str(tmp_path / "source")
+        log.write.parquet(source)
+        start_large_order_alerts(order_log_stream(spark, source), str(tmp_path / "out"),
+                                 str(tmp_path / "cp"), trigger=ONCE).awaitTermination()
+        _same(read_alerts(spark, str(tmp_path / "out")), large_order_alerts(log))
+    finally:
+        spark.conf.set(key, before)
