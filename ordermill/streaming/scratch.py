@@ -16,18 +16,16 @@ from pyspark.sql import SparkSession
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set to a local one only if unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return root
     try:
         context = spark.sparkContext
     except Exception:  # sessions without a local SparkContext (Spark Connect)
         context = None
-    root = context.getCheckpointDir() if context is not None else None
+    current = context.getCheckpointDir() if context is not None else None
+    root = spark.conf.get("spark.checkpoint.dir", None) or current
     if not root:
         root = tempfile.mkdtemp(prefix="ordermill-")
-        if context is not None:
-            context.setCheckpointDir(root)
+    if context is not None and not current:
+        context.setCheckpointDir(root)
     return root
 
 
