@@ -29,6 +29,10 @@ def _draw(seed: int, name: str, bound: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), F.lit(name), F.col("id")), F.lit(bound))
 
 
+# Texts that are not quantities, used to make dirty records.
+BAD_VALUES = ["", "seven", "7,5", "5 pcs", "nan"]
+
+
 def synthetic_order_records(
     spark: SparkSession,
     sends: int,
@@ -39,8 +43,19 @@ def synthetic_order_records(
     start_ms: int = 1_700_000_000_000,
     producer: str = "synthetic-feed-0",
     chunk_bits: int = 20,
+    late_share: float = 0.0,
+    max_lag_ms: int = 30_000,
+    bad_share: float = 0.0,
+    replay_share: float = 0.0,
 ) -> DataFrame:
-    """``sends`` order records in the record schema, as the feed would have produced them."""
+    """``sends`` order records in the record schema, as the feed would have produced them.
+
+    For load tests of the cleaning and lateness paths, records can be made
+    dirty, each by its own seeded draw: ``late_share`` of them get a create
+    time up to ``max_lag_ms`` behind their send order, ``bad_share`` carry a
+    value that is not a quantity (or none), and ``replay_share`` land twice
+    (equal copies, as after a consumer restart).
+    """
     draws = spark.range(sends).select(
         "id",
         F.when(_draw(seed, "product", 2) == 0, F.lit(FEED_PRODUCTS[0]))
@@ -62,15 +77,28 @@ def synthetic_order_records(
     placed = running_totals(
         timed, group=["partition"], order="id", value="_one", chunk_bits=chunk_bits
     )
-    return placed.select(
+    per_mille = 1000
+    is_late = _draw(seed, "late", per_mille) < F.lit(int(late_share * per_mille))
+    lag = F.when(is_late, _draw(seed, "lag", max_lag_ms + 1)).otherwise(F.lit(0))
+    is_bad = _draw(seed, "bad", per_mille) < F.lit(int(bad_share * per_mille))
+    bad_pick = _draw(seed, "bad_text", len(BAD_VALUES) + 1)
+    bad_text = F.element_at(F.array(*[F.lit(v) for v in BAD_VALUES]), (bad_pick + 1).cast("int"))
+    good_text = F.concat(F.col("quantity").cast("string"), F.lit(".0"))
+    value = F.when(is_bad & (bad_pick == len(BAD_VALUES)), F.lit(None).cast("string")).when(
+        is_bad, bad_text
+    ).otherwise(good_text)
+    records = placed.select(
         F.lit(topic).alias("topic"),
         F.col("partition").cast("int").alias("partition"),
         (F.col("running_count") - 1).alias("offset"),
-        F.timestamp_millis("ts_ms").alias("timestamp"),
+        F.timestamp_millis(F.col("ts_ms") - lag).alias("timestamp"),
         F.lit(0).alias("timestamp_type"),
         F.col("product").cast("binary").alias("key"),
-        F.concat(F.col("quantity").cast("string"), F.lit(".0")).cast("binary").alias("value"),
+        value.cast("binary").alias("value"),
         F.array(
             F.struct(F.lit("producer").alias("key"), F.lit(producer).cast("binary").alias("value"))
         ).alias("headers"),
-    ).select([F.col(f.name).cast(f.dataType) for f in ORDER_LOG_SCHEMA.fields])
+        (_draw(seed, "replay", per_mille) < F.lit(int(replay_share * per_mille))).alias("_replay"),
+    )
+    landed = records.unionByName(records.where("_replay")).drop("_replay")
+    return landed.select([F.col(f.name).cast(f.dataType) for f in ORDER_LOG_SCHEMA.fields])

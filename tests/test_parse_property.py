@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from ordermill.functions.text import is_good_quantity, parse_quantity
 
-ALPHABET = "0123456789+-.eEdDfFxNaIinfty \t\n\x00١,"
+ALPHABET = "0123456789+-.eEdDfFxXpPNnaAIinfty \t\n\x00١,"
 
 
 def _digits(s, i):
@@ -57,7 +57,7 @@ def expected(text):
     return True, float(s[: len(s) - len(body) + number_end])
 
 
-@settings(max_examples=60, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=120, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.one_of(st.none(), st.text(alphabet=ALPHABET, max_size=12)), min_size=1, max_size=40))
 def test_parse_matches_hand_written_parser(spark, texts):
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(
@@ -74,6 +74,22 @@ def test_parse_matches_hand_written_parser(spark, texts):
             assert row.q == value, repr(row.t)
 
 
+SPECIAL_TEXTS = ["0X1P3", "0x1p3", "-0x1p5000", "INF", "Inf", "Nan", "nan", "-nan", "+inf", "-infinity",
+                 "INFINITY", "1e400", "-1e400", "Infinity ", " NaN", "+NaN", "-Infinity", "NaNd", "Infinityf",
+                 "1e-400", "0x", "x1", "1x"]
+
+
+def test_special_texts(spark):
+    rows = spark.createDataFrame([(t,) for t in SPECIAL_TEXTS], "t string").select(
+        "t", is_good_quantity("t").alias("g"), parse_quantity("t").alias("q")
+    ).collect()
+    for row in rows:
+        good, value = expected(row.t)
+        assert row.g is good, repr(row.t)
+        if value is not None and not math.isnan(value):
+            assert row.q == value, repr(row.t)
+
+
 def test_known_texts():
     assert expected(" +7.5e1d ") == (True, 75.0)
     assert expected("7.") == (True, 7.0)

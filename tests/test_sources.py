@@ -63,3 +63,16 @@ def test_kafka_shaped_rows_become_records(spark):
     recs = kafka_rows_to_records(kafka)
     assert recs.columns == [f.name for f in ORDER_LOG_SCHEMA.fields]
     assert recs.first().timestamp_type == 0
+
+
+def test_dirty_synthetic_records(spark):
+    from ordermill.plans.records import duplicate_landings, quarantine_bad_orders
+    from ordermill.plans.windows import late_orders
+
+    recs = synthetic_order_records(spark, 3000, seed=5, partitions=2, chunk_bits=6,
+                                   late_share=0.2, bad_share=0.05, replay_share=0.1)
+    distinct = recs.select("topic", "partition", "offset").distinct().count()
+    assert distinct == 3000
+    assert 200 < duplicate_landings(recs).count() < 400
+    assert 80 < quarantine_bad_orders(recs).count() < 230
+    assert late_orders(recs).count() > 0
