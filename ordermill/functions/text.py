@@ -64,6 +64,16 @@ def parse_quantity(text: Column | str) -> Column:
     return F.when(trimmed.rlike(QUANTITY_PATTERN), trimmed.try_cast("double"))
 
 
+def good_quantity_value(text: Column | str) -> Column:
+    """The nearest double of a text already known to be a good quantity.
+
+    For use after filtering on ``is_good_quantity``: it skips the grammar
+    check (Spark's cast reads the ``d``/``f`` suffix as the JVM does), so
+    each record's text is matched against the grammar once.
+    """
+    return trim_control(text).try_cast("double")
+
+
 def reject_reason(text: Column | str) -> Column:
     """Why a value cannot be used: ``null_value``, ``unparseable`` or null."""
     t = _col(text)

@@ -15,7 +15,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.text import is_good_quantity, parse_quantity, reject_reason, utf8
+from ordermill.functions.text import (
+    good_quantity_value,
+    is_good_quantity,
+    parse_quantity,
+    reject_reason,
+    utf8,
+)
 
 RECORD_ID = ["topic", "partition", "offset"]
 
@@ -63,5 +69,5 @@ def good_orders(log: DataFrame, *, keyed: bool = True) -> DataFrame:
         log.where(cond),
         "timestamp",
         utf8("key").alias("product"),
-        parse_quantity(value).alias("quantity"),
+        good_quantity_value(value).alias("quantity"),
     )

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.functions.text import utc_date
@@ -43,7 +44,7 @@ def start_order_ingest(
 
 def read_bronze(spark: SparkSession, table_dir: str) -> DataFrame:
     """The landed table, with the record schema and ``event_date``."""
-    schema = ORDER_LOG_SCHEMA.add("event_date", "date")
+    schema = T.StructType(ORDER_LOG_SCHEMA.fields + [T.StructField("event_date", T.DateType())])
     return spark.read.schema(schema).parquet(table_dir).select(*BRONZE_COLUMNS)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ordermill.functions.text import is_good_quantity, parse_quantity, utf8
+from ordermill.functions.text import good_quantity_value, is_good_quantity, utf8
 from ordermill.operators.records import RECORD_ID
 from ordermill.streaming.scratch import run_folder
 from ordermill.streaming.sinks import append_changelog, read_changelog
@@ -45,7 +45,7 @@ def start_processing_time_average(
     value = utf8("value")
     stamped = (
         records.where(F.col("key").isNotNull() & is_good_quantity(value))
-        .select(*RECORD_ID, utf8("key").alias("product"), parse_quantity(value).alias("quantity"))
+        .select(*RECORD_ID, utf8("key").alias("product"), good_quantity_value(value).alias("quantity"))
         .withColumn("processed_at", F.current_timestamp())
         .withWatermark("processed_at", replay_horizon)
         .dropDuplicatesWithinWatermark(RECORD_ID)

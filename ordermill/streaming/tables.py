@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ordermill.functions.text import is_good_quantity, parse_quantity, utf8
+from ordermill.functions.text import good_quantity_value, is_good_quantity, utf8
 from ordermill.operators.records import RECORD_ID
 from ordermill.plans.consumers import COMMIT_ID, GROUP_PARTITION
 from ordermill.streaming.scratch import run_folder
@@ -85,7 +85,7 @@ def start_product_totals(
     value = utf8("value")
     orders = (
         records.where(F.col("key").isNotNull() & is_good_quantity(value))
-        .select(*RECORD_ID, "timestamp", utf8("key").alias("product"), parse_quantity(value).alias("quantity"))
+        .select(*RECORD_ID, "timestamp", utf8("key").alias("product"), good_quantity_value(value).alias("quantity"))
         .dropDuplicates(RECORD_ID)
     )
     totals = (

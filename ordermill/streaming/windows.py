@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ordermill.functions.formats import dashboard_line
-from ordermill.functions.text import is_good_quantity, parse_quantity, utf8
+from ordermill.functions.text import good_quantity_value, is_good_quantity, utf8
 from ordermill.plans.windows import FIVE_SECONDS_MS, WINDOW_COLUMNS
 from ordermill.streaming.scratch import run_folder
 from ordermill.streaming.sinks import read_sink, read_text
@@ -191,7 +191,7 @@ def window_events(records: DataFrame, window_ms: int = FIVE_SECONDS_MS) -> DataF
         "offset",
         F.unix_millis("timestamp").alias("ts_ms"),
         utf8("key").alias("product"),
-        parse_quantity(value).alias("quantity"),
+        good_quantity_value(value).alias("quantity"),
     )
     return candidates.groupBy("topic", "partition").applyInPandasWithState(
         _advance_partition(window_ms),

@@ -150,3 +150,13 @@ def test_alerts_on_rocksdb_state(spark, log, tmp_path):
         _same(read_alerts(spark, str(tmp_path / "out")), large_order_alerts(log))
     finally:
         spark.conf.set(key, before)
+
+
+def test_reading_the_landed_table_leaves_the_record_schema_alone(spark, log, tmp_path):
+    from ordermill.sources.tables import ORDER_LOG_SCHEMA
+
+    before = [f.name for f in ORDER_LOG_SCHEMA.fields]
+    folder = str(tmp_path / "bronze")
+    log.withColumn("event_date", F.to_date("timestamp")).write.partitionBy("topic", "event_date").parquet(folder)
+    assert read_bronze(spark, folder).count() == log.count()
+    assert [f.name for f in ORDER_LOG_SCHEMA.fields] == before
