@@ -64,33 +64,34 @@ def start_stream(spark: SparkSession, job: str, args: argparse.Namespace):
     else:
         records = sources.order_log_stream(spark, args.source, max_files_per_trigger=args.max_files)
     out, chk = args.out, args.checkpoint
+    trigger = {"availableNow": True} if args.once else None
     if job == "dashboard_lines":
         from ordermill.streaming.windows import start_dashboard_lines
 
-        return start_dashboard_lines(spark, args.source, out, chk)
+        return start_dashboard_lines(spark, args.source, out, chk, trigger=trigger)
     if job == "alerts":
         from ordermill.streaming.alerts import start_large_order_alerts
 
-        return start_large_order_alerts(records, out, chk)
+        return start_large_order_alerts(records, out, chk, trigger=trigger)
     if job == "window_average":
         from ordermill.streaming.windows import start_window_average
 
-        return start_window_average(records, out, chk)
+        return start_window_average(records, out, chk, trigger=trigger)
     if job == "ingest":
         from ordermill.streaming.ingest import start_order_ingest
 
-        return start_order_ingest(records, out, chk)
+        return start_order_ingest(records, out, chk, trigger=trigger)
     if job == "commit_positions":
         from ordermill.streaming.tables import start_commit_positions
 
-        return start_commit_positions(records, out, chk)
+        return start_commit_positions(records, out, chk, trigger=trigger)
     if job == "product_totals":
         from ordermill.streaming.tables import start_product_totals
 
-        return start_product_totals(records, out, chk)
+        return start_product_totals(records, out, chk, trigger=trigger)
     from ordermill.streaming.processing_time import start_processing_time_average
 
-    return start_processing_time_average(records, out, chk)
+    return start_processing_time_average(records, out, chk, trigger=trigger)
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -110,6 +111,7 @@ def main(argv: list[str] | None = None) -> None:
     st.add_argument("--kafka", help="bootstrap servers of live topics")
     st.add_argument("--topics", default=".*__orders")
     st.add_argument("--max-files", type=int, default=None)
+    st.add_argument("--once", action="store_true", help="drain what is available, then stop")
     st.add_argument("--memory-state", action="store_true",
                     help="keep state in memory instead of RocksDB (small topics only)")
     st.add_argument("--out", required=True)
