@@ -36,19 +36,17 @@ def latest_committed_offsets(commits: DataFrame) -> DataFrame:
     on the set of commits, so merging batches in any order, or twice, gives
     the same table.
     """
-    return (
+    # Two hash aggregates instead of a sort-based one over (time, offset)
+    # pairs: the greatest offset per commit instant, then the latest instant.
+    per_instant = (
         distinct_commits(commits)
-        .groupBy(*GROUP_PARTITION)
-        .agg(
-            F.max(F.struct("commit_time", "committed_offset")).alias("latest"),
-            F.count(F.lit(1)).alias("commits"),
-        )
-        .select(
-            *GROUP_PARTITION,
-            F.col("latest.committed_offset").alias("committed_offset"),
-            F.col("latest.commit_time").alias("commit_time"),
-            "commits",
-        )
+        .groupBy(*GROUP_PARTITION, "commit_time")
+        .agg(F.max("committed_offset").alias("top"), F.count(F.lit(1)).alias("n"))
+    )
+    return per_instant.groupBy(*GROUP_PARTITION).agg(
+        F.max_by("top", "commit_time").alias("committed_offset"),
+        F.max("commit_time").alias("commit_time"),
+        F.sum("n").alias("commits"),
     )
 
 
