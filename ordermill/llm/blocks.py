@@ -22,7 +22,6 @@ import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ordermill.llm.texts import slices
 
@@ -92,7 +91,8 @@ def ask_in_blocks(
                 block += 1
 
     def reply(asked: pa.Table) -> pa.Table:
-        answers = answer(asked.column("data").to_pylist())
+        asks = asked.num_rows and asked.column("key")[0].as_py() < 0
+        answers = answer(asked.column("data").to_pylist()) if asks else []
         told = [i for i, a in enumerate(answers) if a is not None]
         return pa.table({
             "key": asked.column("block").take(pa.array(told, pa.int64())),
@@ -100,6 +100,8 @@ def ask_in_blocks(
         })
 
     def gather(documents: pa.Table, answers: pa.Table) -> pa.Table:
+        if documents.num_rows and documents.column("key")[0].as_py() < 0:
+            documents = documents.slice(0, 0)
         own = documents.select(names)
         found = finish(own, documents.column("data").to_pylist(), answers.column("data").to_pylist())
         return pa.table([*own.columns, *found], [*names, *(f"r{i}" for i in range(len(results)))])
@@ -110,13 +112,11 @@ def ask_in_blocks(
         .mapInArrow(deal, ASKED + own)
         .repartition(parts, "key")
     )
-    # A random number in the condition keeps the filters above the shuffle, so that both share it.
-    questions = dealt.where(F.when(F.rand() < 2, F.col("key") < 0))
-    documents = dealt.where(F.when(F.rand() < 2, F.col("key") >= 0))
-    answers = questions.groupBy("key").applyInArrow(reply, "key bigint, data binary")
+    # Both uses read all rows and skip what isn't theirs: a filter would give each a shuffle of its own.
+    answers = dealt.groupBy("key").applyInArrow(reply, "key bigint, data binary")
     made = "".join(f", r{i} {k}" for i, k in enumerate(results.values()))
     return (
-        documents.groupBy("key")
+        dealt.groupBy("key")
         .cogroup(answers.groupBy("key"))
         .applyInArrow(gather, (own + made).removeprefix(", "))
         .toDF(*keep, *results)

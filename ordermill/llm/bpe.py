@@ -96,7 +96,8 @@ def encode(
         joined = np.concatenate([np.zeros(0, np.int32), *words])
         if len(joined) and joined.max() >= len(places):
             raise RuntimeError("the input gave other rows when a task ran again; store it first")
-        ends = np.r_[0, np.cumsum(count[joined])][np.r_[0, np.cumsum([len(w) for w in words])]]
+        ends = np.cumsum(np.array([0, *map(len, words)]))
+        ends = np.r_[0, np.cumsum(count[joined])][ends]
         tokens = ids[ranges(first[joined], count[joined])]
         return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens, pa.int32()))]
 

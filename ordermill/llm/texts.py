@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 SLICE_BYTES = 4 << 20
+_HASHED_BYTES = 1 << 17
 _BASE = 0x9E3779B97F4A7C1B  # odd, so it has an inverse modulo 2**64
 
 
@@ -100,24 +101,35 @@ class Words:
         A polynomial over the bytes, taken from running sums; a word shorter
         than a prefix counts whole.
         """
-        n = len(self.data)
         letters = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
-        power = np.full(n, _BASE, np.uint64)
-        inverse = np.full(n, pow(_BASE, -1, 1 << 64), np.uint64)
-        if n:
-            power[0] = inverse[0] = 1
-        np.multiply.accumulate(power, out=power)
-        np.multiply.accumulate(inverse, out=inverse)
-        sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(letters[self.data] * power, out=sums[1:])
-        scale, before = inverse[self.starts], sums[self.starts]
-        out = [mixed((sums[self.ends] - before) * scale)]
-        for size in prefixes:
-            ends = np.minimum(self.starts + size, self.ends)
-            out.append(mixed((sums[ends] - before) * scale + np.uint64(size)))
+        out = [np.zeros(len(self.starts), np.uint64) for _ in (0, *prefixes)]
+        power = inverse = np.zeros(0, np.uint64)
+        low = 0
+        while low < len(self.starts):  # some words at a time, so that the sums stay in the CPU's cache
+            begin = self.starts[low]
+            high = max(low + 1, int(np.searchsorted(self.ends, begin + _HASHED_BYTES, side="right")))
+            size = self.ends[high - 1] - begin
+            if size > len(power):
+                power, inverse = powers(_BASE, size), powers(pow(_BASE, -1, 1 << 64), size)
+            sums = np.zeros(size + 1, np.uint64)
+            np.cumsum(letters[self.data[begin : begin + size]] * power[:size], out=sums[1:])
+            starts, ends = self.starts[low:high] - begin, self.ends[low:high] - begin
+            scale, before = inverse[starts], sums[starts]
+            out[0][low:high] = mixed((sums[ends] - before) * scale)
+            for found, prefix in zip(out[1:], prefixes):
+                cut = np.minimum(starts + prefix, ends)
+                found[low:high] = mixed((sums[cut] - before) * scale + np.uint64(prefix))
+            low = high
         return out
 
 
+def powers(base: int, size: int) -> np.ndarray:
+    """1, base, base squared and so on, modulo 2**64."""
+    out = np.full(size, base, np.uint64)
+    out[:1] = 1
+    return np.multiply.accumulate(out)
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread the entropy of 64-bit values over all bits (the SplitMix64 finaliser)."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
