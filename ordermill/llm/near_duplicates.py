@@ -9,10 +9,10 @@ which all coordinates are likely hit; a signature costs time for the text's
 length plus the number of coordinates, not their product.
 
 Equal texts first count as one.  Texts that agree on all coordinates of a band
-are candidates, and the texts of those whose signatures look alike decide.  In each band a few members (all, if it is small) are compared
-with every other; bands whose members still belong to different groups go on
-with the rest, so no pair is given up and no band is ever compared all with all
-once its members are linked.  Linked texts form a group, named by its least id.
+are candidates, and the texts of those whose signatures look alike decide.  In
+each band the most central members (all, if it is small) are compared with every
+other one, and a further turn takes up bands whose members still belong to
+different groups.  Linked texts form a group, named by its least id.
 
 Texts of fewer words than a shingle are one shingle.  A null text or id is a group
 of its own, and so is a text without words unless an equal text exists.
@@ -37,6 +37,7 @@ BANDS, ROWS = 21, 6
 SIZE = BANDS * ROWS
 MARGIN = 0.15  # four standard errors of the similarity that signatures of this size give
 SMALL_BAND = 16
+TURNS = 2
 SLACK = 3.0  # darts thrown beyond the expected need; more leave fewer texts for a second throw
 NONE = np.iinfo(np.uint64).max
 
@@ -166,38 +167,59 @@ def similar(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
     return pairs.select("a", "b", "a_text", "b_text").mapInArrow(compare, "a bigint, b bigint")
 
 
-def candidates(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs to compare among the ``(band, doc_id)`` rows, and the rows that weren't compared with all others."""
-    sizes = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    draw = F.pmod(F.xxhash64("band", "doc_id"), F.when(F.col("n") <= SMALL_BAND, 4 * SMALL_BAND).otherwise(2))
-    members = members.join(sizes, "band").withColumn("draw", draw)
-    chosen = members.groupBy("band", "draw").agg(F.min("doc_id").alias("chosen"))
-    met = members.join(chosen.select("band", "chosen"), "band").where("doc_id <> chosen")
-    pairs = met.select(F.least("doc_id", "chosen").alias("a"), F.greatest("doc_id", "chosen").alias("b")).distinct()
-    rest = members.join(chosen, ["band", "draw"]).where("doc_id <> chosen").select("band", "doc_id")
-    return pairs, rest
+def band_members(distinct: DataFrame) -> DataFrame:
+    """Rows of bands with company: ``band``, ``doc_id``, its ``group`` so far, the band's size ``n`` and ``centre``.
+
+    ``centre`` adds up the sizes of a text's bands.  Among edited copies of one
+    text it is greatest for those that most others resemble.
+    """
+    members = distinct.select(F.explode("bands").alias("band"), "doc_id").distinct()
+    members = members.join(members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band")
+    centres = members.groupBy("doc_id").agg(F.sum("n").alias("centre"))
+    return members.join(centres, "doc_id").withColumn("group", F.col("doc_id"))
+
+
+def candidates(members: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs to compare, and the members that weren't compared with all others of their band.
+
+    Members draw lots, and of those with equal lots the most central one meets
+    all other groups' members of the band.
+    """
+    lots = F.when(F.col("n") <= SMALL_BAND, 4 * SMALL_BAND).otherwise(2 << turn)
+    members = members.withColumn("lot", F.pmod(F.xxhash64(F.lit(turn), "band", "doc_id"), lots))
+    chosen = members.groupBy("band", "lot").agg(F.max(F.struct("centre", "doc_id", "group")).alias("chosen"))
+    met = members.join(chosen.select("band", "chosen"), "band").where("group <> chosen.group")
+    pairs = met.select(F.least("doc_id", "chosen.doc_id").alias("a"), F.greatest("doc_id", "chosen.doc_id").alias("b"))
+    rest = members.join(chosen, ["band", "lot"]).where("doc_id <> chosen.doc_id")
+    return pairs.distinct(), rest.select("band", "doc_id", "n", "centre")
 
 
-def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """``doc_id`` and ``group_id`` of every row; near-duplicates share a group, named by its least id."""
+def near_duplicate_groups(
+    docs: DataFrame, text: str = "text", doc_id: str = "doc_id", turns: int | None = TURNS
+) -> DataFrame:
+    """``doc_id`` and ``group_id`` of every row; near-duplicates share a group, named by its least id.
+
+    With ``turns=None`` bands are compared until no pair is left that could join two groups.
+    """
     docs = docs.select(docs[f"`{doc_id}`"].cast("bigint").alias("doc_id"), docs[f"`{text}`"].alias("text"))
     signed = saved(sketch(docs))
     known = signed.where(F.col("doc_id").isNotNull() & F.col("copy").isNotNull())
     copies = known.groupBy("copy").agg(F.min("doc_id").alias("first"))
-    distinct = known.join(copies, F.col("doc_id") == F.col("first"), "left_semi")
-    members = distinct.select(F.explode("bands").alias("band"), "doc_id").distinct()
-    links = groups = None
+    distinct = saved(known.join(copies, F.col("doc_id") == F.col("first"), "left_semi"))
+    members, links, turn = saved(band_members(distinct)), None, 0
     while True:
-        pairs, rest = candidates(members)
+        pairs, rest = candidates(members, turn)
         found = similar(likely(pairs, distinct, SIMILARITY - MARGIN), docs, SIMILARITY)
-        links = found if groups is None else found.union(groups.select(F.col("node").alias("a"), F.col("group").alias("b")))
-        groups = connected_components(links)
-        # Bands whose other members are in one group already have nothing left to link.
+        groups = connected_components(found if links is None else found.union(links))
+        links, turn = groups.toDF("a", "b"), turn + 1
+        if turn == turns:
+            break
         placed = rest.join(groups, rest.doc_id == groups.node, "left").select(
-            "band", "doc_id", F.coalesce("group", "doc_id").alias("group")
+            *rest.columns, F.coalesce("group", "doc_id").alias("group")
         )
-        mixed_bands = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-        members = saved(placed.join(mixed_bands, "band", "left_semi").select("band", "doc_id"))
+        # Bands whose other members are in one group already have nothing left to link.
+        open_bands = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+        members = saved(placed.join(open_bands, "band", "left_semi"))
         if members.isEmpty():
             break
     named = copies.join(groups, copies["first"] == groups.node, "left").select(
