@@ -19,8 +19,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
 from ordermill.llm.automaton import SuffixAutomaton
 from ordermill.llm.texts import Words, letters_and_digits, lower_ascii, map_texts, text_bytes
@@ -29,7 +27,11 @@ WINDOW = 13
 SHARD_CHARS = 4 << 20
 LEAST_COVERAGE = 0.05
 FOUND = "struct<n_words:bigint,spans:array<struct<start:bigint,end:bigint>>,items:array<string>>"
-FOUND_TYPE = to_arrow_type(DataType.fromDDL(FOUND))
+FOUND_TYPE = pa.struct({
+    "n_words": pa.int64(),
+    "spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
+    "items": pa.list_(pa.string()),
+})
 
 
 def words_of(column: pa.Array) -> tuple[Words, np.ndarray]:
