@@ -104,7 +104,9 @@ def iso_instant(c: Column | str) -> Column:
         .when(F.pmod(micros, F.lit(1000)) == 0, F.concat(F.lit("."), F.lpad((micros / 1000).cast("int").cast("string"), 3, "0")))
         .otherwise(F.concat(F.lit("."), F.lpad(micros.cast("string"), 6, "0")))
     )
-    return F.concat(F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss"), fraction, F.lit("Z"))
+    # As text, not by date_format, which would read the zone-free time in the session's zone.
+    seconds = F.translate(F.substring(wall.cast("string"), 1, 19), " ", "T")
+    return F.concat(seconds, fraction, F.lit("Z"))
 
 
 def alert_line(product: Column | str, raw_value: Column | str) -> Column:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 _CONTROL_CHARS = "".join(chr(c) for c in range(0x21))
 
 # Grammar of a good quantity text, after trimming (see the module docstring).
-QUANTITY_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?)$"
+QUANTITY_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dDfF]?)\z"
 
 NULL_VALUE = "null_value"
 UNPARSEABLE = "unparseable"
@@ -37,10 +37,9 @@ def _col(c: Column | str) -> Column:
 def utf8(c: Column | str) -> Column:
     """Bytes read as UTF-8 text; null stays null.
 
-    The cast reinterprets the bytes without copying them, which equals UTF-8
-    decoding for well-formed input.
+    Malformed bytes become U+FFFD, so that later steps can read every text.
     """
-    return _col(c).cast("string")
+    return F.make_valid_utf8(_col(c).cast("string"))
 
 
 def trim_control(c: Column | str) -> Column:

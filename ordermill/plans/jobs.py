@@ -47,7 +47,7 @@ def run_dashboard_job(
 
 
 def next_commits(read: DataFrame, group: str, member_id: str) -> DataFrame:
-    """Commit rows after processing ``read``: per topic partition, the offset after the last record."""
+    """Commit rows after the records ``read``: per topic partition, the offset after the last one."""
     return read.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset")).select(
         F.lit(group).alias("group_id"),
         "topic",
@@ -72,9 +72,14 @@ def resume_and_commit(
 
     Commits are written only after ``process`` returns, so a failure before
     that makes the next run read the same records again (at-least-once).
+    Partitions without a commit by the group start at their end, and that end
+    is committed too, so the next run reads what arrives from now on.
     """
     pending = resume_after_restart(commits, log, group)
     process(pending)
-    fresh = next_commits(pending, group, member_id)
+    known = commits.where(F.col("group_id") == group).select("topic", "partition").distinct()
+    unread = log.join(known, ["topic", "partition"], "left_anti")
+    places = ["topic", "partition", "offset"]
+    fresh = next_commits(pending.select(places).union(unread.select(places)), group, member_id)
     fresh.write.mode("append").parquet(commits_out)
     return fresh

@@ -116,6 +116,8 @@ def receipt_log_reconciliation(receipts: DataFrame, log: DataFrame) -> DataFrame
         .join(referenced.groupBy("topic").agg(F.count(F.lit(1)).alias("records_acked")), "topic", "left")
     )
     zero = F.lit(0).cast("long")
+    # Topics whose sends all failed have receipts but no acknowledged one.
+    per_receipts = receipts.select("topic").distinct().join(per_receipts, "topic", "left")
     return per_receipts.join(per_records, "topic", "full").select(
         "topic",
         *[F.coalesce(c, zero).alias(c) for c in ["acked", "acked_found", "acked_missing", "acked_mismatch"]],
@@ -201,7 +203,7 @@ def arrival_gap_stats(receipts: DataFrame) -> DataFrame:
         F.min(gap).alias("min_gap_ms"),
         F.max(gap).alias("max_gap_ms"),
         F.avg(gap).alias("mean_gap_ms"),
-        (F.count(F.when((gap >= 0) & (gap <= FEED_MAX_GAP_MS), 1)) / F.count(gap)).alias("paced_share"),
+        F.try_divide(F.count(F.when((gap >= 0) & (gap <= FEED_MAX_GAP_MS), 1)), F.count(gap)).alias("paced_share"),
     )
 
 
@@ -322,9 +324,10 @@ m AS (SELECT ak.topic, r."offset" IS NOT NULL AS found,
              r."offset" IS NOT NULL AND NOT (ak.k IS NOT DISTINCT FROM r.key
                                           AND ak.v IS NOT DISTINCT FROM r.value) AS mismatch
       FROM ak LEFT JOIN rec r USING (topic, "partition", "offset")),
-pr AS (SELECT topic, count(*) AS acked, count(*) FILTER (WHERE found) AS acked_found,
+pr AS (SELECT topic, count(found) AS acked, count(*) FILTER (WHERE found) AS acked_found,
               count(*) FILTER (WHERE NOT found) AS acked_missing,
-              count(*) FILTER (WHERE mismatch) AS acked_mismatch FROM m GROUP BY topic),
+              count(*) FILTER (WHERE mismatch) AS acked_mismatch
+       FROM (SELECT DISTINCT topic FROM send_receipts) LEFT JOIN m USING (topic) GROUP BY topic),
 pl AS (SELECT topic, count(*) AS records,
               count(*) FILTER (WHERE EXISTS (SELECT 1 FROM ak WHERE ak.topic = rec.topic
                  AND ak."partition" = rec."partition" AND ak."offset" = rec."offset")) AS records_acked

@@ -19,7 +19,7 @@ from ordermill.functions.text import utc_date
 from ordermill.operators.records import RECORD_ID
 from ordermill.sources.tables import ORDER_LOG_SCHEMA
 from ordermill.streaming.scratch import run_folder
-from ordermill.streaming.sources import order_log_stream
+from ordermill.streaming.sources import order_log_stream, table_glob
 
 BRONZE_COLUMNS = [f.name for f in ORDER_LOG_SCHEMA.fields] + ["event_date"]
 
@@ -52,7 +52,7 @@ def order_ingest_bronze_from_tables(spark: SparkSession, tables_dir: str) -> Dat
     """Land the order log through the ingest stream and read the table back."""
     run = run_folder(spark, "order-ingest")
     query = start_order_ingest(
-        order_log_stream(spark, tables_dir, file_glob="order_log.parquet"),
+        order_log_stream(spark, table_glob(tables_dir, "order_log")),
         os.path.join(run, "table"),
         os.path.join(run, "checkpoint"),
         trigger={"availableNow": True},

@@ -21,7 +21,7 @@ from ordermill.functions.text import good_quantity_value, is_good_quantity, utf8
 from ordermill.operators.records import RECORD_ID
 from ordermill.streaming.scratch import run_folder
 from ordermill.streaming.sinks import append_changelog, read_changelog
-from ordermill.streaming.sources import order_log_stream
+from ordermill.streaming.sources import order_log_stream, table_glob
 
 PROCESSING_COLUMNS = [
     "topic", "product", "window_start", "window_end", "order_count", "quantity_sum", "avg_quantity",
@@ -79,7 +79,7 @@ def processing_time_window_average_from_tables(spark: SparkSession, tables_dir:
     """Replay the order log through the processing-time dashboard and read its windows."""
     run = run_folder(spark, "processing-time-average")
     query = start_processing_time_average(
-        order_log_stream(spark, tables_dir, file_glob="order_log.parquet"),
+        order_log_stream(spark, table_glob(tables_dir, "order_log")),
         os.path.join(run, "changelog"),
         os.path.join(run, "checkpoint"),
         trigger={"availableNow": True},

@@ -1,7 +1,7 @@
 """Working folders for jobs that need output and checkpoint locations.
 
 On a cluster the shared folder is the one the session names in
-``spark.checkpoint.dir``; a local session without that setting gets a fresh
+``spark.checkpoint.dir``, which must be set; a local session without it gets a fresh
 temporary folder, which is then recorded as the session's checkpoint folder.
 """
 
@@ -23,6 +23,8 @@ def scratch_root(spark: SparkSession) -> str:
     current = context.getCheckpointDir() if context is not None else None
     root = spark.conf.get("spark.checkpoint.dir", None) or current
     if not root:
+        if context is None or not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="ordermill-")
     if context is not None and not current:
         context.setCheckpointDir(root)

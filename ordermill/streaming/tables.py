@@ -20,7 +20,7 @@ from ordermill.operators.records import RECORD_ID
 from ordermill.plans.consumers import COMMIT_ID, GROUP_PARTITION
 from ordermill.streaming.scratch import run_folder
 from ordermill.streaming.sinks import append_changelog, read_changelog
-from ordermill.streaming.sources import offset_commits_stream, order_log_stream
+from ordermill.streaming.sources import offset_commits_stream, order_log_stream, table_glob
 
 POSITION_COLUMNS = GROUP_PARTITION + ["committed_offset", "commit_time", "commits"]
 TOTAL_COLUMNS = ["product", "order_count", "quantity_sum", "avg_quantity", "first_seen", "last_seen"]
@@ -111,7 +111,7 @@ def stream_commit_positions_from_tables(spark: SparkSession, tables_dir: str) ->
     """Upsert the commit log through the positions stream and read the table back."""
     run = run_folder(spark, "commit-positions")
     query = start_commit_positions(
-        offset_commits_stream(spark, tables_dir, file_glob="offset_commits.parquet"),
+        offset_commits_stream(spark, table_glob(tables_dir, "offset_commits")),
         os.path.join(run, "table"),
         os.path.join(run, "checkpoint"),
         trigger={"availableNow": True},
@@ -124,7 +124,7 @@ def stream_product_totals_from_tables(spark: SparkSession, tables_dir: str) -> D
     """Run the order log through the product-totals stream and read the table back."""
     run = run_folder(spark, "product-totals")
     query = start_product_totals(
-        order_log_stream(spark, tables_dir, file_glob="order_log.parquet"),
+        order_log_stream(spark, table_glob(tables_dir, "order_log")),
         os.path.join(run, "table"),
         os.path.join(run, "checkpoint"),
         trigger={"availableNow": True},

@@ -32,7 +32,7 @@ from ordermill.functions.text import good_quantity_value, is_good_quantity, utf8
 from ordermill.plans.windows import FIVE_SECONDS_MS, WINDOW_COLUMNS
 from ordermill.streaming.scratch import run_folder
 from ordermill.streaming.sinks import read_sink, read_text
-from ordermill.streaming.sources import order_log_stream
+from ordermill.streaming.sources import order_log_stream, table_glob
 
 LATE_COLUMNS = [
     "topic", "partition", "offset", "timestamp", "product", "quantity",
@@ -97,9 +97,18 @@ def _advance_partition(window_ms: int):
         })
 
         rows = rows.sort_values("offset", kind="stable").drop_duplicates("offset")
+        out = []
         if last_offset is not None:
+            passed = rows[rows["offset"] <= last_offset]
+            if len(passed):
+                out.append(pd.DataFrame({
+                    "kind": "skipped", "topic": topic, "partition": partition, "product": passed["product"],
+                    "window_start_ms": None, "order_count": None, "quantity_sum": None,
+                    "offset": passed["offset"], "timestamp_ms": passed["ts_ms"],
+                    "quantity": passed["quantity"], "stream_time_ms": stream_time,
+                    "nan_value": passed["quantity"].isna(),
+                }))
             rows = rows[rows["offset"] > last_offset]
-        out = []
         if len(rows):
             ts = rows["ts_ms"].to_numpy(dtype=np.int64)
             # Stream time at each record: the greatest earlier timestamp.  A
@@ -291,9 +300,19 @@ def read_late(spark: SparkSession, output_dir: str) -> DataFrame:
     return read_sink(spark, output_dir, OUTPUT_SCHEMA, "late").select(*LATE_COLUMNS)
 
 
+def read_skipped(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Records that arrived after higher offsets of their partition had been processed.
+
+    Most are copies replayed by a restarted consumer.  Others mean that files landed out of
+    offset order, and that the windows lack these orders: run the batch report for them.
+    """
+    skipped = read_sink(spark, output_dir, OUTPUT_SCHEMA, "skipped")
+    return skipped.select("topic", "partition", "offset", "product", "quantity")
+
+
 def _drain(spark: SparkSession, tables_dir: str, *, lines: bool = False) -> str:
     run = run_folder(spark, "window-average")
-    stream = order_log_stream(spark, tables_dir, file_glob="order_log.parquet")
+    stream = order_log_stream(spark, table_glob(tables_dir, "order_log"))
     once = {"availableNow": True}
     out = os.path.join(run, "out")
     start_window_average(stream, out, os.path.join(run, "checkpoint"), trigger=once).awaitTermination()

@@ -39,7 +39,10 @@ def test_resume_reads_from_the_commit_and_commits_after(spark, tmp_path):
     fresh = resume_and_commit(log, commits, lambda df: seen.append(df.count()),
                               str(tmp_path / "commits"), group="g")
     assert seen == [6]  # offsets 15..20 of partition 0; partition 1 has no commit
-    assert [(r.topic, r.partition, r.committed_offset) for r in fresh.collect()] == [("t", 0, 21)]
+    assert [(r.topic, r.partition, r.committed_offset) for r in fresh.orderBy("partition").collect()] == [
+        ("t", 0, 21),
+        ("t", 1, 5),  # starts at the end
+    ]
     merged = commits.unionByName(spark.read.schema(OFFSET_COMMITS_SCHEMA).parquet(str(tmp_path / "commits")))
     assert resume_after_restart(merged, log, "g").count() == 0
     assert latest_committed_offsets(merged).where(F.col("partition") == 0).first().committed_offset == 21
