@@ -49,9 +49,13 @@ def least_by_bin(ordered: Column) -> Column:
 
 
 def digit(filled: Column, by_bin: Column, place: Column) -> Column:
-    """The low-order bits of a bin, or of its first lender if it is empty."""
+    """The low-order bits of a bin; if it is empty, of its first lender's hash mixed with the bin's place.
+
+    Without the mixing, one run of words would fill all bins with the same digit, and one in
+    sixteen pairs of very short texts would look equal.
+    """
     lender = F.array_min(F.transform(filled, lambda h: F.struct(F.xxhash64(place, bin_of(h)), h.alias("hash"))))
-    kept = F.coalesce(F.element_at(by_bin, place), lender["hash"])
+    kept = F.coalesce(F.element_at(by_bin, place), F.xxhash64(lender["hash"], place))
     return F.substring(F.lit(DIGITS), F.pmod(kept, F.lit(1 << BITS)).cast("int") + 1, F.lit(1))
 
 

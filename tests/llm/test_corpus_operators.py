@@ -86,6 +86,12 @@ def test_near_duplicates_share_a_group(spark):
     assert near_duplicates.near_duplicate_groups(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_different_short_texts_have_unlike_fingerprints(spark):
+    one, other = F.concat(F.lit("a"), "id"), F.concat(F.lit("b"), "id")
+    near = fingerprints.likeness(fingerprints.fingerprint(one), fingerprints.fingerprint(other))
+    assert spark.range(200).agg(F.max(near)).first()[0] < 0.3
+
+
 def test_fingerprints_estimate_similarity(spark):
     pairs = [(i, prose(i, 300), prose(i, 300)[:800] + prose(i + 50, 200)) for i in range(20)]
     rows = spark.createDataFrame(pairs, "id int, a string, b string")
