@@ -16,8 +16,12 @@ are cut into fixed-size chunks: a small aggregate gives each chunk's
 greatest timestamp, a window over that chunk table gives the maximum of all
 earlier chunks, and a window within each chunk (at most ``chunk_offsets``
 records) adds the maximum of earlier records of the same chunk.  The chunk
-table has one row per chunk, and its join to the records is co-partitioned
-with the per-chunk window, so the records shuffle once.
+table has one row per chunk.  Copies of a record are removed where its chunk
+comes together, so the records shuffle once.
+
+A window is *closed*, and its result final, once its partition's last stream
+time has reached its end.  The chunk table gives that time too, so each record
+knows whether its window closes and no join follows the window aggregate.
 """
 
 from __future__ import annotations
@@ -38,14 +42,11 @@ class LatenessSplit:
     """Candidates annotated with the lateness rule.
 
     ``records``: the candidates with ``window_start``, ``window_end``,
-    ``stream_time`` (null for a partition's first record) and ``late``.
-    ``partition_time``: per topic partition, ``final_stream_time``, the
-    greatest timestamp of its kept records; windows ending at or before it
-    are closed.
+    ``stream_time`` (null for a partition's first record), ``late`` and
+    ``closed`` (their window has ended in the partition's last stream time).
     """
 
     records: DataFrame
-    partition_time: DataFrame
 
     @property
     def kept(self) -> DataFrame:
@@ -55,6 +56,11 @@ class LatenessSplit:
     def dropped(self) -> DataFrame:
         return self.records.where(F.col("late"))
 
+    @property
+    def final(self) -> DataFrame:
+        """Kept records of closed windows."""
+        return self.kept.where("closed")
+
 
 def split_late(
     candidates: DataFrame,
@@ -62,32 +68,27 @@ def split_late(
     *,
     chunk_bits: int = DEFAULT_CHUNK_BITS,
 ) -> LatenessSplit:
-    """Apply the zero-grace rule to distinct candidates.
+    """Apply the zero-grace rule to candidates.
 
-    ``candidates`` needs topic, partition, offset and timestamp, one row per
-    offset; other columns are carried along.
+    ``candidates`` needs topic, partition, offset and timestamp; other columns
+    are carried along.  Rows of one offset must be equal and count once.
     """
-    chunk = offset_chunk("offset", chunk_bits)
     with_time = running_max_before(
-        candidates, part=PARTITION_ID, order="offset", value="timestamp", chunk=chunk, out="stream_time"
+        candidates,
+        part=PARTITION_ID,
+        order="offset",
+        value="timestamp",
+        chunk=offset_chunk("offset", chunk_bits),
+        out="stream_time",
+        overall="_last_stream_time",
+        copies=True,
     )
-
     start = window_start("timestamp", window_ms)
     records = (
         with_time.withColumn("window_start", start)
         .withColumn("window_end", F.timestamp_millis(F.unix_millis(start) + F.lit(window_ms)))
-        .withColumn(
-            "late",
-            F.coalesce(F.col("window_end") <= F.col("stream_time"), F.lit(False)),
-        )
-    )
-    # Built from the same per-chunk maxima as the running maximum, so Spark
-    # reuses that aggregate's shuffle instead of scanning the input again.
-    partition_time = (
-        candidates.withColumn("_chunk", chunk)
-        .groupBy(*PARTITION_ID, "_chunk")
-        .agg(F.max("timestamp").alias("_chunk_max"))
-        .groupBy(*PARTITION_ID)
-        .agg(F.max("_chunk_max").alias("final_stream_time"))
+        .withColumn("late", F.coalesce(F.col("window_end") <= F.col("stream_time"), F.lit(False)))
+        .withColumn("closed", F.col("window_end") <= F.col("_last_stream_time"))
+        .drop("_last_stream_time")
     )
-    return LatenessSplit(records=records, partition_time=partition_time)
+    return LatenessSplit(records)

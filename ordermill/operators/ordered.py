@@ -35,19 +35,30 @@ def running_max_before(
     value: str,
     chunk: Column,
     out: str,
+    overall: str | None = None,
+    copies: bool = False,
 ) -> DataFrame:
     """Add ``out``: the greatest ``value`` over rows of the same ``part`` earlier in ``order``.
 
     ``order`` must be unique within ``part``; ``chunk`` must not decrease
-    with ``order``.  Null for a part's first row.
+    with ``order``.  Null for a part's first row.  ``overall`` names one more
+    column for the greatest ``value`` of the whole part, which the chunk table
+    has at hand.  With ``copies``, equal rows are merged where their chunk comes
+    together, so they need no shuffle of their own; they travel there, which is
+    cheap as long as replays are a small part of the rows.
     """
     keys = part + ["_chunk"]
     chunked = rows.withColumn("_chunk", chunk)
     per_chunk = chunked.groupBy(*keys).agg(F.max(value).alias("_chunk_max"))
+    if copies:
+        chunked = chunked.repartition(*keys).distinct()
     earlier_chunks = Window.partitionBy(*part).orderBy("_chunk").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    prefix = per_chunk.select(*keys, F.max("_chunk_max").over(earlier_chunks).alias("_before"))
+    carried = [F.max("_chunk_max").over(earlier_chunks).alias("_before")]
+    if overall:
+        carried.append(F.max("_chunk_max").over(Window.partitionBy(*part)).alias(overall))
+    prefix = per_chunk.select(*keys, *carried)
     earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return (
         chunked.withColumn("_within", F.max(value).over(earlier))

@@ -61,12 +61,17 @@ def good_orders(log: DataFrame, *, keyed: bool = True) -> DataFrame:
     Columns: topic, partition, offset, timestamp, product, quantity.  The
     filter runs before the shuffle, so bad and keyless records never move.
     """
+    return good_order_rows(log, keyed=keyed).distinct()
+
+
+def good_order_rows(log: DataFrame, *, keyed: bool = True) -> DataFrame:
+    """The rows of ``good_orders`` with their copies, not yet shuffled."""
     value = utf8("value")
     cond = is_good_quantity(value)
     if keyed:
         cond = F.col("key").isNotNull() & cond
-    return distinct_records(
-        log.where(cond),
+    return log.where(cond).select(
+        *RECORD_ID,
         "timestamp",
         utf8("key").alias("product"),
         good_quantity_value(value).alias("quantity"),

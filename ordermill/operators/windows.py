@@ -1,8 +1,6 @@
-"""Tumbling-window aggregation and the closing rule.
+"""Tumbling-window aggregation.
 
-A window is *closed* once its partition's stream time has reached its end;
-only closed windows are final and reported by the dashboard job.  The
-aggregate is a plain ``groupBy``: Spark pre-aggregates map-side, so each
+The aggregate is a plain ``groupBy``: Spark pre-aggregates map-side, so each
 task ships one partial row per product window, not its records.
 """
 
@@ -26,10 +24,3 @@ def window_totals(kept: DataFrame, *extra: Column) -> DataFrame:
         F.sum("quantity").alias("quantity_sum"),
         *extra,
     ).withColumn("avg_quantity", F.col("quantity_sum") / F.col("order_count"))
-
-
-def close_windows(windows: DataFrame, partition_time: DataFrame) -> DataFrame:
-    """Mark each window ``closed`` when its end is at or before its partition's stream time."""
-    return windows.join(partition_time, ["topic", "partition"], "inner").withColumn(
-        "closed", F.col("window_end") <= F.col("final_stream_time")
-    ).drop("final_stream_time")

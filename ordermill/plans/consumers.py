@@ -21,7 +21,7 @@ from ordermill.sources.tables import read_offset_commits, read_order_log, table_
 GROUP_PARTITION = ["group_id", "topic", "partition"]
 COMMIT_ID = GROUP_PARTITION + ["commit_time", "committed_offset"]
 DEFAULT_GROUP = "orders-dashboard-app"
-COMMIT_CHUNK_MS = 60_000  # commits are ordered within one-minute chunks of commit time
+COMMIT_CHUNK_MS = 86_400_000  # a group commits a partition every few seconds at most: a day is a small chunk
 
 
 def distinct_commits(commits: DataFrame) -> DataFrame:

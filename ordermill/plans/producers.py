@@ -21,7 +21,7 @@ from ordermill.sources.tables import read_order_log, read_send_receipts, table_p
 # The feed draws whole quantities 1 to 10 and prints them as these texts.
 STANDARD_QUANTITY_TEXTS = ["1.0", "2.0", "3.0", "4.0", "5.0", "6.0", "7.0", "8.0", "9.0", "10.0"]
 FEED_MAX_GAP_MS = 1999  # the feed pauses 0 to 1999 ms between sends
-SEND_CHUNK_MS = 1_000  # sends are ordered within one-second chunks of send time
+SEND_CHUNK_MS = 600_000  # a client's sends are ordered within ten-minute chunks of send time
 
 
 def _acked(receipts: DataFrame) -> DataFrame:

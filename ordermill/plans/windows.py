@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.formats import dashboard_line
 from ordermill.operators.lateness import LatenessSplit, split_late
-from ordermill.operators.records import good_orders
+from ordermill.operators.records import good_order_rows
 from ordermill.operators.running import running_totals
-from ordermill.operators.windows import close_windows, window_totals
+from ordermill.operators.windows import window_totals
 from ordermill.plans.sql import LATENESS_CTES, RECORDS_PRELUDE, java_double_sql
 from ordermill.sources.tables import read_order_log, table_path
 
@@ -38,15 +38,13 @@ WINDOW_COLUMNS = [
 
 def lateness(log: DataFrame, window_ms: int = FIVE_SECONDS_MS) -> LatenessSplit:
     """Keyed, good, distinct records split by the zero-grace rule."""
-    return split_late(good_orders(log), window_ms)
+    return split_late(good_order_rows(log), window_ms)
 
 
 def window_stats_with_open(log: DataFrame, window_ms: int = FIVE_SECONDS_MS) -> DataFrame:
     """Every product window as the aggregate holds it at the end of input, with ``closed``."""
-    split = lateness(log, window_ms)
-    return close_windows(window_totals(split.kept), split.partition_time).select(
-        *WINDOW_COLUMNS, "closed"
-    )
+    closed = F.bool_or("closed").alias("closed")  # the same for all records of a window
+    return window_totals(lateness(log, window_ms).kept, closed).select(*WINDOW_COLUMNS, "closed")
 
 
 def final_window_aggregate(
@@ -62,15 +60,13 @@ def final_window_aggregate(
     new column names to expressions over those aggregates.  Windows, lateness
     and closing are those of the dashboard.
     """
-    split = lateness(log, window_ms)
-    stats = split.kept.groupBy(*WINDOW_COLUMNS[:5]).agg(*aggregates)
-    closed = close_windows(stats, split.partition_time).where("closed").drop("closed")
-    return closed.withColumns(results) if results else closed
+    stats = lateness(log, window_ms).final.groupBy(*WINDOW_COLUMNS[:5]).agg(*aggregates)
+    return stats.withColumns(results) if results else stats
 
 
 def window_average_final(log: DataFrame, window_ms: int = FIVE_SECONDS_MS) -> DataFrame:
     """Closed product windows only: the dashboard job's output."""
-    return window_stats_with_open(log, window_ms).where("closed").select(*WINDOW_COLUMNS)
+    return window_totals(lateness(log, window_ms).final).select(*WINDOW_COLUMNS)
 
 
 def window_average_hourly(log: DataFrame) -> DataFrame:
@@ -137,26 +133,21 @@ def window_quantity_spread(log: DataFrame, window_ms: int = FIVE_SECONDS_MS) ->
 
     NaN quantities are ignored by the bounds but still counted.
     """
-    split = lateness(log, window_ms)
     finite_or_inf = F.when(~F.isnan("quantity"), F.col("quantity"))
     stats = window_totals(
-        split.kept,
+        lateness(log, window_ms).final,
         F.min(finite_or_inf).alias("min_quantity"),
         F.max(finite_or_inf).alias("max_quantity"),
     )
-    return (
-        close_windows(stats, split.partition_time)
-        .where("closed")
-        .select(
-            "topic",
-            "partition",
-            "product",
-            "window_start",
-            "order_count",
-            "min_quantity",
-            "max_quantity",
-            (F.col("max_quantity") - F.col("min_quantity")).alias("quantity_range"),
-        )
+    return stats.select(
+        "topic",
+        "partition",
+        "product",
+        "window_start",
+        "order_count",
+        "min_quantity",
+        "max_quantity",
+        (F.col("max_quantity") - F.col("min_quantity")).alias("quantity_range"),
     )
 
 
@@ -166,23 +157,18 @@ def large_orders_per_window(
     threshold: float = LARGE_ORDER_THRESHOLD,
 ) -> DataFrame:
     """Per final window, how many orders were large and their share."""
-    split = lateness(log, window_ms)
     is_large = (F.col("quantity") > F.lit(threshold)) & ~F.isnan("quantity")
     stats = window_totals(
-        split.kept, F.sum(F.when(is_large, 1).otherwise(0)).cast("long").alias("large_count")
+        lateness(log, window_ms).final, F.sum(F.when(is_large, 1).otherwise(0)).cast("long").alias("large_count")
     )
-    return (
-        close_windows(stats, split.partition_time)
-        .where("closed")
-        .select(
-            "topic",
-            "partition",
-            "product",
-            "window_start",
-            "order_count",
-            "large_count",
-            (F.col("large_count") / F.col("order_count")).alias("large_share"),
-        )
+    return stats.select(
+        "topic",
+        "partition",
+        "product",
+        "window_start",
+        "order_count",
+        "large_count",
+        (F.col("large_count") / F.col("order_count")).alias("large_share"),
     )
 
 

@@ -5,8 +5,8 @@ import os
 from pyspark.sql import functions as F
 
 from ordermill.operators.lateness import split_late
-from ordermill.operators.records import good_orders
-from ordermill.operators.windows import close_windows, window_totals
+from ordermill.operators.records import good_order_rows, good_orders
+from ordermill.operators.windows import window_totals
 from ordermill.plans.windows import late_orders, on_time_orders, window_stats_with_open
 from ordermill.sources.tables import read_order_log
 from tests.compare import _rows, spark_rows
@@ -31,8 +31,7 @@ def test_result_does_not_depend_on_layout(spark, odd_tables):
     log = _log(spark, odd_tables)
 
     def final(frame, bits):
-        split = split_late(good_orders(frame), 5000, chunk_bits=bits)
-        return close_windows(window_totals(split.kept), split.partition_time).where("closed")
+        return window_totals(split_late(good_order_rows(frame), 5000, chunk_bits=bits).final)
 
     base = _rows(spark_rows(final(log, 20)))
     previous = spark.conf.get("spark.sql.shuffle.partitions")
