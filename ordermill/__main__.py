@@ -2,6 +2,8 @@
 
     python -m ordermill report NAME --tables DIR --out DIR
     python -m ordermill job alerts|dashboard --log DIR --out DIR
+    python -m ordermill publish --log DIR --out DIR [--partitions N]
+    python -m ordermill publish --log DIR --kafka HOST:PORT --topic TOPIC
     python -m ordermill stream JOB --source DIR --out DIR --checkpoint DIR
     python -m ordermill stream JOB --kafka HOST:PORT --topics PATTERN --out DIR --checkpoint DIR
 
@@ -9,6 +11,9 @@
 ``stream window_average``.  Outputs must not exist yet; nothing is
 overwritten.
 
+``publish`` sends the log's valid keyed orders again, with equal keys in one
+partition.  ``stream alerts --strict`` stops at the first bad value.
+
 Reports whose result is text lines (``alert_lines``, ``dashboard_lines``) are
 written as text; ``delivery_receipt_lines`` writes receipts to ``out/`` and
 error traces to ``err/``.  Everything else is written as parquet.
@@ -28,7 +33,7 @@ PLAN_MODULES = ["alerts", "windows", "records", "consumers", "producers", "produ
 TEXT_REPORTS = {"alert_lines", "dashboard_lines"}
 STREAM_JOBS = [
     "alerts", "window_average", "dashboard_lines", "ingest", "commit_positions", "product_totals",
-    "processing_time",
+    "processing_time", "processing_time_lines",
 ]
 
 
@@ -46,10 +51,8 @@ def run_report(spark: SparkSession, name: str, tables: str, out: str) -> None:
     if name in TEXT_REPORTS:
         df.select("line").write.text(out)
     elif name == "delivery_receipt_lines":
-        df = df.cache()
         for channel in ("out", "err"):
             df.where(F.col("channel") == channel).select("line").write.text(os.path.join(out, channel))
-        df.unpersist()
     else:
         df.write.parquet(out)
 
@@ -57,6 +60,8 @@ def run_report(spark: SparkSession, name: str, tables: str, out: str) -> None:
 def start_stream(spark: SparkSession, job: str, args: argparse.Namespace):
     from ordermill.streaming import sources
 
+    if args.kafka and job == "commit_positions":
+        raise SystemExit("commit_positions reads landed commits: give --source")
     if args.kafka:
         records = sources.kafka_order_stream(spark, args.kafka, args.topics)
     elif job == "commit_positions":
@@ -72,7 +77,7 @@ def start_stream(spark: SparkSession, job: str, args: argparse.Namespace):
     if job == "alerts":
         from ordermill.streaming.alerts import start_large_order_alerts
 
-        return start_large_order_alerts(records, out, chk, trigger=trigger)
+        return start_large_order_alerts(records, out, chk, strict=args.strict, trigger=trigger)
     if job == "window_average":
         from ordermill.streaming.windows import start_window_average
 
@@ -89,8 +94,10 @@ def start_stream(spark: SparkSession, job: str, args: argparse.Namespace):
         from ordermill.streaming.tables import start_product_totals
 
         return start_product_totals(records, out, chk, trigger=trigger)
-    from ordermill.streaming.processing_time import start_processing_time_average
+    from ordermill.streaming.processing_time import start_processing_time_average, start_processing_time_lines
 
+    if job == "processing_time_lines":
+        return start_processing_time_lines(records, out, chk, trigger=trigger)
     return start_processing_time_average(records, out, chk, trigger=trigger)
 
 
@@ -105,23 +112,43 @@ def main(argv: list[str] | None = None) -> None:
     jb.add_argument("job", choices=["alerts", "dashboard"])
     jb.add_argument("--log", required=True, help="order log folder")
     jb.add_argument("--out", required=True)
+    pb = sub.add_parser("publish", help="send the valid keyed orders of a log again")
+    pb.add_argument("--log", required=True, help="order log folder")
+    target = pb.add_mutually_exclusive_group(required=True)
+    target.add_argument("--out", help="folder to publish to")
+    target.add_argument("--kafka", help="bootstrap servers to publish to")
+    pb.add_argument("--partitions", type=int, default=8, help="partitions of the folder")
+    pb.add_argument("--topic", help="topic to publish to")
     st = sub.add_parser("stream", help="start one stream job and wait for it")
     st.add_argument("job", choices=STREAM_JOBS)
     st.add_argument("--source", help="folder of landed record files")
     st.add_argument("--kafka", help="bootstrap servers of live topics")
     st.add_argument("--topics", default=".*__orders")
     st.add_argument("--max-files", type=int, default=None)
+    st.add_argument("--strict", action="store_true", help="alerts: stop at a value that is not a quantity")
     st.add_argument("--once", action="store_true", help="drain what is available, then stop")
     st.add_argument("--memory-state", action="store_true",
                     help="keep state in memory instead of RocksDB (small topics only)")
     st.add_argument("--out", required=True)
     st.add_argument("--checkpoint", required=True)
     args = parser.parse_args(argv)
+    if args.command == "publish" and args.kafka and not args.topic:
+        parser.error("publish --kafka needs --topic")
 
     spark = SparkSession.builder.appName(f"ordermill-{args.command}").getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     if args.command == "report":
         run_report(spark, args.name, args.tables, args.out)
+    elif args.command == "publish":
+        from ordermill.plans.records import republish_clean_orders
+        from ordermill.sources.publish import publish_to_folder, publish_to_kafka
+        from ordermill.sources.tables import read_order_log
+
+        orders = republish_clean_orders(read_order_log(spark, args.log))
+        if args.kafka:
+            publish_to_kafka(orders, args.kafka, args.topic)
+        else:
+            publish_to_folder(orders, args.out, args.partitions)
     elif args.command == "job":
         from ordermill.plans.jobs import run_alert_job, run_dashboard_job
         from ordermill.sources.tables import read_order_log
