@@ -66,8 +66,11 @@ def _unreceipted(log: DataFrame, receipts: DataFrame) -> DataFrame:
 
 def failed_sends(receipts: DataFrame, log: DataFrame) -> DataFrame:
     """Failed sends, with whether an unacknowledged record with the same content landed anyway."""
+    # Only records with a failed send's topic and time can match; the rest of the log never shuffles.
+    failed_at = receipts.where(F.col("error").isNotNull()).select("topic", F.col("sent_at").alias("timestamp"))
+    candidates = log.join(failed_at.distinct(), ["topic", "timestamp"], "left_semi")
     landed = (
-        _unreceipted(log, receipts)
+        _unreceipted(candidates, receipts)
         .select("topic", F.col("timestamp").alias("sent_at"), F.col("key").alias("_k"), F.col("value").alias("_v"))
         .dropDuplicates()
         .withColumn("_hit", F.lit(True))
