@@ -10,9 +10,11 @@ length plus the number of coordinates, not their product.
 
 Equal texts first count as one.  Texts that agree on all coordinates of a band
 are candidates, and the texts of those whose signatures look alike decide.  In
-each band the most central members (all, if it is small) are compared with every
-other one, and a further turn takes up bands whose members still belong to
-different groups.  Linked texts form a group, named by its least id.
+each band two central members (all, if it is small) are compared with every other
+one, which links most copies of a text.  Then the members outside a large band's
+largest group are compared with all members of other groups, so that every pair
+of candidates has been compared or shares a group already.  Linked texts form a
+group, named by its least id.
 
 Texts of fewer words than a shingle are one shingle.  A null text or id is a group
 of its own, and so is a text without words unless an equal text exists.
@@ -37,7 +39,8 @@ BANDS, ROWS = 21, 6
 SIZE = BANDS * ROWS
 MARGIN = 0.15  # four standard errors of the similarity that signatures of this size give
 SMALL_BAND = 16
-TURNS = 2
+CELL, CELL_BYTES = 128, 1 << 20  # about so many texts, or bytes of them, on each side are compared at once
+SHARED = 4096  # shingles counted at once
 SLACK = 3.0  # darts thrown beyond the expected need; more leave fewer texts for a second throw
 NONE = np.iinfo(np.uint64).max
 
@@ -124,6 +127,11 @@ def sketch(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id
     return map_texts(docs, text, list(keep), results, begin, 2 << 20)
 
 
+def look_alike(one: np.ndarray, other: np.ndarray, least: float) -> np.ndarray:
+    """Where the signatures along the last axis put the similarity at ``least`` or more."""
+    return ((one == other).mean(axis=-1) - 1 / 256) / (1 - 1 / 256) >= least
+
+
 def likely(pairs: DataFrame, signed: DataFrame, least: float) -> DataFrame:
     """The pairs ``(a, b)`` whose signatures put their similarity at ``least`` or more."""
     for side in ("a", "b"):
@@ -132,9 +140,8 @@ def likely(pairs: DataFrame, signed: DataFrame, least: float) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             one, other = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, SIZE) for i in (2, 3))
-            equal = (one == other).mean(axis=1)
             found = pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"])
-            yield found.filter(pa.array((equal - 1 / 256) / (1 - 1 / 256) >= least))
+            yield found.filter(pa.array(look_alike(one, other, least)))
 
     columns = pairs.select("a", "b", "a_signature", "b_signature")
     return columns.mapInArrow(compare, "a bigint, b bigint")
@@ -168,60 +175,102 @@ def similar(pairs: DataFrame, docs: DataFrame, least: float) -> DataFrame:
 
 
 def band_members(distinct: DataFrame) -> DataFrame:
-    """Rows of bands with company: ``band``, ``doc_id``, its ``group`` so far, the band's size ``n`` and ``centre``.
+    """Rows of bands with company: ``band``, ``doc_id``, ``size`` of the text, the band's count ``n`` and ``centre``.
 
-    ``centre`` adds up the sizes of a text's bands.  Among edited copies of one
+    ``centre`` adds up the counts of a text's bands.  Among edited copies of one
     text it is greatest for those that most others resemble.
     """
-    members = distinct.select(F.explode("bands").alias("band"), "doc_id").distinct()
+    members = distinct.select(F.explode("bands").alias("band"), "doc_id", "size").distinct()
     members = members.join(members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band")
     centres = members.groupBy("doc_id").agg(F.sum("n").alias("centre"))
-    return members.join(centres, "doc_id").withColumn("group", F.col("doc_id"))
-
+    return members.join(centres, "doc_id")
 
-def candidates(members: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs to compare, and the members that weren't compared with all others of their band.
 
-    Members draw lots, and of those with equal lots the most central one meets
-    all other groups' members of the band.
-    """
-    lots = F.when(F.col("n") <= SMALL_BAND, 4 * SMALL_BAND).otherwise(2 << turn)
-    members = members.withColumn("lot", F.pmod(F.xxhash64(F.lit(turn), "band", "doc_id"), lots))
-    chosen = members.groupBy("band", "lot").agg(F.max(F.struct("centre", "doc_id", "group")).alias("chosen"))
-    met = members.join(chosen.select("band", "chosen"), "band").where("group <> chosen.group")
-    pairs = met.select(F.least("doc_id", "chosen.doc_id").alias("a"), F.greatest("doc_id", "chosen.doc_id").alias("b"))
-    rest = members.join(chosen, ["band", "lot"]).where("doc_id <> chosen.doc_id")
-    return pairs.distinct(), rest.select("band", "doc_id", "n", "centre")
+def central_pairs(members: DataFrame) -> DataFrame:
+    """All pairs ``(a, b)`` of small bands; in large ones those of two central members with every other one."""
+    lot = F.when(F.col("n") <= SMALL_BAND, F.col("doc_id")).otherwise(F.pmod(F.xxhash64("band", "doc_id"), F.lit(2)))
+    chosen = members.groupBy("band", lot.alias("lot")).agg(F.max(F.struct("centre", "doc_id")).alias("chosen"))
+    met = members.join(chosen.select("band", "chosen"), "band").where("doc_id <> chosen.doc_id")
+    return met.select(F.least("doc_id", "chosen.doc_id").alias("a"), F.greatest("doc_id", "chosen.doc_id").alias("b")).distinct()
 
 
-def near_duplicate_groups(
-    docs: DataFrame, text: str = "text", doc_id: str = "doc_id", turns: int | None = TURNS
-) -> DataFrame:
-    """``doc_id`` and ``group_id`` of every row; near-duplicates share a group, named by its least id.
+def open_cells(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of large bands that hold several groups, dealt into cells ``(band, x, y)``.
 
-    With ``turns=None`` bands are compared until no pair is left that could join two groups.
+    Each member outside the band's largest group (``outside``) meets every member in one cell.
     """
+    placed = members.where(F.col("n") > SMALL_BAND).join(groups, F.col("doc_id") == F.col("node"), "left")
+    placed = placed.select("band", "doc_id", "size", F.coalesce("group", "doc_id").alias("group"))
+    parts = placed.groupBy("band", "group").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    bands = parts.groupBy("band").agg(
+        F.max(F.struct("n", "group", "size")).alias("largest"), F.sum("n").alias("n"), F.sum("size").alias("size")
+    )
+    blocks = lambda n, size: F.ceil(F.greatest(n / CELL, size / CELL_BYTES))
+    bands = bands.where("n > largest.n").select(
+        "band",
+        F.col("largest.group").alias("largest"),
+        blocks(F.col("n") - F.col("largest.n"), F.col("size") - F.col("largest.size")).alias("height"),
+        blocks(F.col("n"), F.col("size")).alias("width"),
+    )
+    rows = placed.join(bands, "band")
+    own = lambda count: F.pmod(F.xxhash64("doc_id"), F.col(count))
+    each = lambda count: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(count) - 1))
+    columns = ["band", "doc_id", "group"]
+    outside = rows.where("group <> largest").select(*columns, F.lit(True).alias("outside"), own("height").alias("x"), each("width").alias("y"))
+    return outside.union(rows.select(*columns, F.lit(False), each("height"), own("width")))
+
+
+def common_units(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The weight that each of the first ``n`` texts has in common with each other one, and every text's weight."""
+    found, rows = shingles(texts)
+    _, place, times = np.unique(units(found, rows), return_inverse=True, return_counts=True)
+    weight = np.bincount(rows, minlength=len(texts))
+    shared = times[place] > 1
+    place, rows = (np.cumsum(times > 1) - 1)[place[shared]], rows[shared]
+    order = np.argsort(place)
+    place, rows = place[order], rows[order]
+    common = np.zeros((n, len(texts) - n))
+    for start in range(0, int(place[-1]) + 1 if len(place) else 0, SHARED):
+        part = slice(*np.searchsorted(place, [start, start + SHARED]))
+        has = np.zeros((len(texts), SHARED), np.float32)
+        has[rows[part], place[part] - start] = 1
+        common += has[:n] @ has[n:].T
+    return common, weight
+
+
+def similar_in_cells(cells: DataFrame, distinct: DataFrame, docs: DataFrame, least: float) -> DataFrame:
+    """The pairs ``(a, b)`` of different groups that meet in a cell and are similar by ``least`` or more."""
+
+    def compare(cell: pa.Table) -> pa.Table:
+        ids, groups, outside = (cell[name].to_numpy() for name in ("doc_id", "group", "outside"))
+        signed = np.frombuffer(b"".join(cell["signature"].to_pylist()), np.uint8).reshape(-1, SIZE)
+        one, other = np.flatnonzero(outside), np.flatnonzero(~outside)
+        near = look_alike(signed[one][:, None], signed[other], least - MARGIN) & (groups[one][:, None] != groups[other])
+        rows, columns = near.any(axis=1), near.any(axis=0)
+        one, other, near = one[rows], other[columns], near[rows][:, columns]
+        if near.size:
+            common, weight = common_units(cell["text"].take(pa.array(np.r_[one, other])).combine_chunks(), len(one))
+            union = weight[: len(one), None] + weight[len(one) :] - common
+            near &= common >= least * union - 1e-9
+        a, b = np.nonzero(near)
+        return pa.table({"a": ids[one[a]], "b": ids[other[b]]})
+
+    cells = cells.join(distinct.select("doc_id", "signature"), "doc_id").join(docs, "doc_id")
+    return cells.groupBy("band", "x", "y").applyInArrow(compare, "a bigint, b bigint")
+
+
+def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """``doc_id`` and ``group_id`` of every row; near-duplicates share a group, named by its least id."""
     docs = docs.select(docs[f"`{doc_id}`"].cast("bigint").alias("doc_id"), docs[f"`{text}`"].alias("text"))
-    signed = saved(sketch(docs))
+    signed = saved(sketch(docs.withColumn("size", F.octet_length("text")), keep=("doc_id", "size")))
     known = signed.where(F.col("doc_id").isNotNull() & F.col("copy").isNotNull())
     copies = known.groupBy("copy").agg(F.min("doc_id").alias("first"))
     distinct = saved(known.join(copies, F.col("doc_id") == F.col("first"), "left_semi"))
-    members, links, turn = saved(band_members(distinct)), None, 0
-    while True:
-        pairs, rest = candidates(members, turn)
-        found = similar(likely(pairs, distinct, SIMILARITY - MARGIN), docs, SIMILARITY)
-        groups = connected_components(found if links is None else found.union(links))
-        links, turn = groups.toDF("a", "b"), turn + 1
-        if turn == turns:
-            break
-        placed = rest.join(groups, rest.doc_id == groups.node, "left").select(
-            *rest.columns, F.coalesce("group", "doc_id").alias("group")
-        )
-        # Bands whose other members are in one group already have nothing left to link.
-        open_bands = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-        members = saved(placed.join(open_bands, "band", "left_semi"))
-        if members.isEmpty():
-            break
+    members = saved(band_members(distinct))
+    groups = connected_components(similar(likely(central_pairs(members), distinct, SIMILARITY - MARGIN), docs, SIMILARITY))
+    more = saved(similar_in_cells(open_cells(members, groups), distinct, docs, SIMILARITY))
+    if not more.isEmpty():
+        groups = connected_components(more.union(groups))
     named = copies.join(groups, copies["first"] == groups.node, "left").select(
         F.col("copy").alias("same"), F.coalesce("group", "first").alias("group_id")
     )

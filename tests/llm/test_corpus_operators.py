@@ -86,6 +86,22 @@ def test_near_duplicates_share_a_group(spark):
     assert near_duplicates.near_duplicate_groups(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_all_near_duplicates_in_a_crowd_of_likenesses_are_found(spark):
+    # All texts are alike by 0.77, the two of a pair by 0.81.
+    start, rows = prose(1, 220), []
+    for pair in range(150):
+        rows += [(2 * pair + i, f"{start} {prose(1000 + pair, 6)} {prose(2000 + 2 * pair + i, 26)}") for i in (0, 1)]
+    groups = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, SCHEMA))
+    found = {r.doc_id: r.group_id for r in groups.collect()}
+
+    def runs(text):
+        words = text.split()
+        return {tuple(words[k : k + 5]) for k in range(len(words) - 4)}
+
+    assert all(len(runs(a) & runs(b)) >= 0.8 * len(runs(a) | runs(b)) for (_, a), (_, b) in zip(rows[::2], rows[1::2]))
+    assert sum(found[i] != i - i % 2 for i in found) == 0
+
+
 def test_different_short_texts_have_unlike_fingerprints(spark):
     one, other = F.concat(F.lit("a"), "id"), F.concat(F.lit("b"), "id")
     near = fingerprints.likeness(fingerprints.fingerprint(one), fingerprints.fingerprint(other))
