@@ -6,7 +6,7 @@ columns of the documents; the last one returns token ids.
 * quality: documents that the classifier rejects go.
 * near-duplicates: one document of each group stays, the one with the least id.
 * repeated passages: what an earlier document has said is cut out of the text.
-* benchmark passages: documents that benchmark items cover too much of go.
+* benchmark passages: documents that benchmark items cover too much of go; from others the passages are cut.
 * tokens: texts become ids of a byte-level BPE vocabulary.
 """
 
@@ -40,7 +40,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return decontamination.drop_contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    left = decontamination.drop_contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Find passages of benchmark items in training documents and drop what they contaminate.
+"""Find passages of benchmark items in training documents and remove what they contaminate.
 
 Items and documents are compared as lower-cased words.  A window is a run of
 ``WINDOW`` words of an item, or a whole shorter item.  The items' words form a
@@ -148,13 +148,39 @@ def is_contaminated(least_coverage: float = LEAST_COVERAGE) -> Column:
     return (hit > 0) & (hit >= F.col("n_words") * F.lit(least_coverage).cast("decimal(9,6)"))
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
-    """The documents, unchanged, without those that benchmark passages cover too much of."""
+def without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """The texts without the words in their spans and the white space after those."""
+    words, offsets, left = words_of(texts)[0], text_bytes(texts)[1], []
+    for row, (text, own) in enumerate(zip(texts.to_pylist(), spans.to_pylist())):
+        if text is not None:
+            data, parts, done = text.encode(), [], 0
+            for start, end in sorted((span["start"], span["end"]) for span in own):
+                begin, stop = (int(x - offsets[row]) for x in (words.starts[words.first[row] + start], words.ends[words.first[row] + end - 1]))
+                parts.append(data[done:begin])
+                done = max(done, stop + len(data[stop:]) - len(data[stop:].lstrip()))
+            text = b"".join([*parts, data[done:]]).decode()
+        left.append(text)
+    return pa.array(left, pa.string())
+
+
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, text: str = "text", least_coverage: float = LEAST_COVERAGE, least_words: int = WINDOW
+) -> DataFrame:
+    """The documents without what benchmark passages contaminate.
+
+    Documents that passages cover by ``least_coverage`` or more go.  From the others
+    each passage of ``least_words`` or more is cut; shorter ones, which only items
+    shorter than a window leave, are too common to tell a leak.
+    """
     names = [f"_c{i}" for i in range(len(docs.columns))]
     found = find_benchmark_passages(
         docs.toDF(*names), items, text=names[docs.columns.index(text)], keep=tuple(names)
     )
-    return found.where(~is_contaminated()).select(*names).toDF(*docs.columns)
+    found = found.where(~is_contaminated(least_coverage))
+    found = found.withColumn("spans", F.filter("spans", lambda span: span["end"] - span["start"] >= least_words))
+    column, cut = names[docs.columns.index(text)], F.size("spans") > 0
+    left = F.arrow_udf(without_spans, "string")(F.when(cut, F.col(column)), F.col("spans"))
+    return found.withColumn(column, F.when(cut, left).otherwise(F.col(column))).select(*names).toDF(*docs.columns)
 
 
 def benchmark_hits_from_tables(spark: SparkSession, folder: str) -> DataFrame:

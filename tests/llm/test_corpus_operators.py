@@ -75,6 +75,14 @@ def test_benchmark_passages_are_found_in_one_automaton_or_several(spark, docs, t
     assert 10 not in kept and {0, 1, 9} <= kept
 
 
+def test_benchmark_passages_are_cut_from_long_documents(spark):
+    item, short, before, after = prose(1, 20), "a whole short item", prose(2, 900), prose(3, 900)
+    texts = [f"{before} é\n{item.upper()}  {after}", f"{item} {after} {item}", f"{before} {short} {after}", None]
+    items = spark.createDataFrame([(1, item), (2, short)], "item_id int, text string")
+    left = decontamination.drop_contaminated(spark.createDataFrame(list(enumerate(texts)), SCHEMA), items)
+    assert {r.doc_id: r.text for r in left.collect()} == {0: f"{before} é\n{after}", 1: f"{after} ", 2: texts[2], 3: None}
+
+
 def test_near_duplicates_share_a_group(spark):
     base = prose(5, 400).split()
     edited = [*base]
