@@ -141,10 +141,14 @@ def identify_language(
     return map_texts(docs, text, list(keep), {"lang_pred": "string", "score": "double"}, begin, 1 << 20)
 
 
-def language_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Predict the language of every document with prototypes learned from two thirds of them."""
+def language_from_tables(spark: SparkSession, folder: str, per_language: int = SAMPLE_PER_LANGUAGE) -> DataFrame:
+    """Predict the language of every document.
+
+    The prototypes are learned from about ``per_language`` documents of each
+    language, drawn from the two thirds that aren't held out.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang")
     known = docs.where(~held_out())
-    examples = stratified_sample(known, "doc_id", "lang", SAMPLE_PER_LANGUAGE)
+    examples = stratified_sample(known, "doc_id", "lang", per_language)
     found = identify_language(docs, learn_prototypes(examples))
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")

@@ -150,17 +150,22 @@ def score_quality(
     )
 
 
-def learn_from_tables(spark: SparkSession, docs: DataFrame, folder: str) -> QualityModel:
-    """Fit on the labels of two thirds of the documents."""
+def learn_from_tables(
+    spark: SparkSession, docs: DataFrame, folder: str, per_label: int = SAMPLE_PER_LABEL
+) -> QualityModel:
+    """Fit on about ``per_label`` documents of each label, drawn from the two thirds that aren't held out."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
     labels = labels.where(~held_out() & F.col("label").isNotNull())
-    sample = stratified_sample(labels, "doc_id", "label", SAMPLE_PER_LABEL)
+    sample = stratified_sample(labels, "doc_id", "label", per_label)
     examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     return learn_quality(examples, labels.agg(F.avg("label")).first()[0])
 
 
-def quality_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every document; its source is the host, and its language the section of the site."""
+def quality_from_tables(spark: SparkSession, folder: str, per_label: int = SAMPLE_PER_LABEL) -> DataFrame:
+    """Score every document; its source is the host, and its language the section of the site.
+
+    The model is learned from about ``per_label`` documents of each label.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "source", "lang")
-    scored = score_quality(docs, learn_from_tables(spark, docs, folder), "source", "lang")
+    scored = score_quality(docs, learn_from_tables(spark, docs, folder, per_label), "source", "lang")
     return scored.withColumn("keep", F.col("quality") >= KEEP_FROM)

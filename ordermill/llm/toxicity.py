@@ -193,12 +193,16 @@ def score_toxicity(
     return map_texts(docs, text, list(keep), {"score": "double"}, begin)
 
 
-def toxicity_from_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Score every document with a model learned from two thirds of the labelled ones."""
+def toxicity_from_tables(spark: SparkSession, folder: str, per_label: int = SAMPLE_PER_LABEL) -> DataFrame:
+    """Score every document.
+
+    The model is learned from about ``per_label`` documents of each label, drawn
+    from the two thirds that aren't held out.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("toxic").alias("label"))
     labels = labels.where(~held_out() & F.col("label").isNotNull())
-    sample = stratified_sample(labels, "doc_id", "label", SAMPLE_PER_LABEL)
+    sample = stratified_sample(labels, "doc_id", "label", per_label)
     model = learn_toxicity(docs.join(F.broadcast(sample), "doc_id"), labels.agg(F.avg("label")).first()[0])
     return score_toxicity(docs, model).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")

@@ -166,5 +166,14 @@ def test_classifiers_predict_rows_that_they_have_not_seen(spark, small_tables):
     assert good.agg(F.avg((F.col("quality") == F.col("keep").cast("int")).cast("int"))).first()[0] > 0.95
 
 
+def test_sample_sizes_bound_what_models_learn_from(spark, small_tables):
+    langs = language.language_from_tables(spark, small_tables, per_language=0)
+    assert {r.lang_pred for r in langs.select("lang_pred").distinct().collect()} == {"und"}
+    toxic = toxicity.toxicity_from_tables(spark, small_tables, per_label=0)
+    assert toxic.agg(F.countDistinct("score")).first()[0] == 1
+    docs = spark.read.parquet(f"{small_tables}/documents.parquet")
+    assert not any(quality.learn_from_tables(spark, docs, small_tables, per_label=0).weights)
+
+
 def test_identity_terms_are_swapped():
     assert toxicity.twin("Women and the Muslim") == "men and the christian"
