@@ -3,8 +3,9 @@
 Documents are cut into blocks of bounded size.  A block sends its distinct parts
 (words, passages) to buckets chosen by the part's hash, one row for each bucket.
 A bucket sees each part at most once from every block, so a part that occurs in a
-third of all documents weighs no more than any other.  The buckets' answers go
-back to the blocks, which put the documents together again.
+third of all documents weighs no more than any other.  The number of buckets
+follows the amount of text, so none outgrows a task.  The buckets' answers go back
+to the blocks, which put the documents together again.
 
 Rows carry a ``key``: a block's number for documents (0 or more), a bucket's for
 questions (below 0), so one shuffle deals out both.  Blocks are numbered by
@@ -22,10 +23,12 @@ import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ordermill.llm.texts import slices
+from ordermill.llm.texts import release_memory, slices
 
 ASKED = "key bigint, block bigint, data binary"
+BUCKET_BYTES = 16 << 20  # text whose questions one bucket answers
 
 
 def packed(value: object) -> bytes:
@@ -70,7 +73,8 @@ def ask_in_blocks(
     turns all questions to one bucket into answers (None: nothing to say), and
     ``finish`` gets a block's ``keep`` columns, its documents' data and the answers.
     """
-    parts = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    total = docs.agg(F.sum(F.octet_length(docs[f"`{text}`"]))).first()[0] or 0
+    parts = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // BUCKET_BYTES // 2)
     buckets = 2 * parts
     names = [f"c{i}" for i in range(len(keep))]
     kinds = [docs.schema[c].dataType.simpleString() for c in keep]
@@ -89,10 +93,12 @@ def ask_in_blocks(
                     empty = [pa.nulls(1, c.type) for c in part.columns[: len(keep)]]
                     yield pa.RecordBatch.from_arrays([*columns, *empty], ["key", "block", "data", *names])
                 block += 1
+                release_memory()
 
     def reply(asked: pa.Table) -> pa.Table:
         asks = asked.num_rows and asked.column("key")[0].as_py() < 0
         answers = answer(asked.column("data").to_pylist()) if asks else []
+        release_memory()
         told = [i for i, a in enumerate(answers) if a is not None]
         return pa.table({
             "key": asked.column("block").take(pa.array(told, pa.int64())),
@@ -104,6 +110,7 @@ def ask_in_blocks(
             documents = documents.slice(0, 0)
         own = documents.select(names)
         found = finish(own, documents.column("data").to_pylist(), answers.column("data").to_pylist())
+        release_memory()
         return pa.table([*own.columns, *found], [*names, *(f"r{i}" for i in range(len(results)))])
 
     columns = [docs[f"`{c}`"].alias(n) for c, n in zip(keep, names)]

@@ -9,8 +9,9 @@ A speaker's own turns must be known as such, so every message carries its
 speaker's name: turns by the ``system`` stay system messages in every rendering
 and get no rendering of their own.  Turns follow ``turn``, then the name, then the
 text; a null turn comes first.  Null texts are empty messages, null or empty names
-are ``unknown``, and repeated rows are one turn.  A rendering holds a whole
-conversation, so a conversation must fit into a row.
+are ``unknown``, and repeated rows are one turn.  Border strings inside texts and
+names get a backslash and line breaks in names become spaces, so nobody can forge a
+message.  A rendering holds a whole conversation, so a conversation must fit into a row.
 """
 
 from __future__ import annotations
@@ -22,6 +23,11 @@ OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
 SYSTEM = "system"
 
 
+def harmless(text: Column) -> Column:
+    """The text with a backslash (one more, if it has some) in everything that looks like a border."""
+    return F.regexp_replace(text, r"<(\\*)\|im_", r"<$1\\|im_")
+
+
 def header(name: Column, speaker: Column) -> Column:
     """What stands before a message."""
     return F.concat(
@@ -57,8 +63,8 @@ def render_perspectives(
     turns: DataFrame, conversation: str = "conv_id", turn: str = "turn", speaker: str = "role", text: str = "text"
 ) -> DataFrame:
     """One row for each conversation and participant: ``speaker``, ``rendered``, ``mask`` and ``n_turns``."""
-    name = F.when(F.trim(speaker) != "", F.col(speaker)).otherwise("unknown")
-    said = F.struct(F.col(turn).alias("turn"), name.alias("name"), F.coalesce(text, F.lit("")).alias("text"))
+    name = F.when(F.trim(speaker) != "", harmless(F.regexp_replace(speaker, r"\R", " "))).otherwise("unknown")
+    said = F.struct(F.col(turn).alias("turn"), name.alias("name"), harmless(F.coalesce(text, F.lit(""))).alias("text"))
     whole = turns.select(F.col(conversation).alias("_conversation"), said.alias("said"))
     whole = whole.groupBy("_conversation").agg(F.array_sort(F.collect_set("said")).alias("turns"))
     names = F.array_distinct(F.transform("turns", lambda t: t["name"]))

@@ -14,6 +14,11 @@ def saved(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def small_enough(rows: DataFrame, most: int = 1 << 18) -> DataFrame:
+    """Stored rows, marked for a broadcast if there are at most so many of them."""
+    return F.broadcast(rows) if rows.count() <= most else rows
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each node of the edges ``(a, b)`` its ``node`` and ``group``, the least node it is connected to.
 

@@ -2,11 +2,11 @@
 
 Items and documents are compared as lower-cased words.  A window is a run of
 ``WINDOW`` words of an item, or a whole shorter item.  The items' words form a
-generalised suffix automaton, which Spark broadcasts with the function that uses it; documents stream through it
-and the longest matching run is tracked word by word.  Every word inside an
-occurrence of a window is hit.  Benchmarks above ``SHARD_CHARS`` are split by
-item into several automata, and documents pass through one after the other, so
-a broadcast has a fixed size bound at any benchmark size.
+generalised suffix automaton, which every task builds for itself; documents stream through it and the
+longest matching run is tracked word by word.  Every word inside an occurrence of a
+window is hit.  Benchmarks above ``SHARD_CHARS`` are split by item into several
+automata.  Documents pass through one after the other and are stored in between, so
+driver and tasks hold one shard at a time.
 
 Null or empty texts have no words and no hits.  Items without words match
 nothing, repeated items count once by id, and an item without an id marks words
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm.automaton import SuffixAutomaton
+from ordermill.llm.components import saved
 from ordermill.llm.texts import Words, letters_and_digits, lower_ascii, map_texts, text_bytes
 
 WINDOW = 13
@@ -118,28 +119,38 @@ def find_benchmark_passages(
     rows = docs
     for shard, name in enumerate(found):
         own = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(shards)) == shard).collect()
-        benchmark = Benchmark([r.id for r in own], [r.text for r in own], window)
+        ids, texts = [r.id for r in own], [r.text for r in own]
         still_read = [text] if shard < shards - 1 and text not in keep else []
-        rows = map_texts(rows, text, [*keep, *still_read, *found[:shard]], {name: FOUND}, lambda b=benchmark: b.find)
+        begin = lambda ids=ids, texts=texts: Benchmark(ids, texts, window).find
+        rows = map_texts(rows, text, [*keep, *still_read, *found[:shard]], {name: FOUND}, begin)
+        if shards > 1:
+            rows = saved(rows)
     return rows.select(
         *[F.col(f"`{c}`") for c in keep if c not in ("n_words", "spans", "items")],
         F.col(f"{found[0]}.n_words"),
-        F.flatten(F.array(*[f"{name}.spans" for name in found])).alias("spans"),
+        (F.col(f"{found[0]}.spans") if shards == 1 else joined([f"{name}.spans" for name in found])).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.array(*[f"{name}.items" for name in found])))).alias("items"),
     )
 
 
+def joined(lists: list[str]) -> Column:
+    """The spans of all lists in order, those that overlap or touch as one."""
+
+    def add(so_far: Column, span: Column) -> Column:
+        last = F.try_element_at(so_far, F.lit(-1))
+        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"))
+        apart = (F.size(so_far) == 0) | (last["end"] < span["start"])
+        return F.when(apart, F.concat(so_far, F.array(span))).otherwise(
+            F.concat(F.slice(so_far, 1, F.size(so_far) - 1), F.array(longer))
+        )
+
+    spans = F.array_sort(F.flatten(F.array(*lists)))
+    return F.aggregate(spans, F.array().cast("array<struct<start:bigint,end:bigint>>"), add)
+
+
 def n_hit(spans: str = "spans") -> Column:
-    """How many words lie in the spans, each word once."""
-    return F.aggregate(
-        F.array_sort(spans),
-        F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("end")),
-        lambda so_far, span: F.struct(
-            (so_far["n"] + F.greatest(F.lit(0), span["end"] - F.greatest(span["start"], so_far["end"]))).alias("n"),
-            F.greatest(so_far["end"], span["end"]).alias("end"),
-        ),
-        lambda so_far: so_far["n"],
-    )
+    """How many words lie in the spans."""
+    return F.aggregate(spans, F.lit(0).cast("bigint"), lambda n, span: n + span["end"] - span["start"])
 
 
 def is_contaminated(least_coverage: float = LEAST_COVERAGE) -> Column:
@@ -164,23 +175,33 @@ def without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 
 def drop_contaminated(
-    docs: DataFrame, items: DataFrame, text: str = "text", least_coverage: float = LEAST_COVERAGE, least_words: int = WINDOW
+    docs: DataFrame,
+    items: DataFrame,
+    text: str = "text",
+    length: str = "n_chars",
+    least_coverage: float = LEAST_COVERAGE,
+    least_words: int = WINDOW,
+    shard_chars: int = SHARD_CHARS,
 ) -> DataFrame:
     """The documents without what benchmark passages contaminate.
 
     Documents that passages cover by ``least_coverage`` or more go.  From the others
     each passage of ``least_words`` or more is cut; shorter ones, which only items
-    shorter than a window leave, are too common to tell a leak.
+    shorter than a window leave, are too common to tell a leak.  ``length`` is a column
+    that holds the text's length, if there is one.
     """
     names = [f"_c{i}" for i in range(len(docs.columns))]
     found = find_benchmark_passages(
-        docs.toDF(*names), items, text=names[docs.columns.index(text)], keep=tuple(names)
+        docs.toDF(*names), items, text=names[docs.columns.index(text)], keep=tuple(names), shard_chars=shard_chars
     )
     found = found.where(~is_contaminated(least_coverage))
     found = found.withColumn("spans", F.filter("spans", lambda span: span["end"] - span["start"] >= least_words))
     column, cut = names[docs.columns.index(text)], F.size("spans") > 0
     left = F.arrow_udf(without_spans, "string")(F.when(cut, F.col(column)), F.col("spans"))
-    return found.withColumn(column, F.when(cut, left).otherwise(F.col(column))).select(*names).toDF(*docs.columns)
+    found = found.withColumn(column, F.when(cut, left).otherwise(F.col(column)))
+    if length in docs.columns:
+        found = found.withColumn(names[docs.columns.index(length)], F.length(column).cast(docs.schema[length].dataType))
+    return found.select(*names).toDF(*docs.columns)
 
 
 def benchmark_hits_from_tables(spark: SparkSession, folder: str) -> DataFrame:

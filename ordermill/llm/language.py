@@ -7,8 +7,9 @@ language's prototype bundles the profiles of texts in that language, and a text
 gets the language whose prototype has the greatest cosine with its profile.
 
 Trigrams run over lower-case letters; anything else counts as one boundary
-symbol.  A null text or one without letters is ``und`` with score 0.  Other
-columns of the input play no role, and ties go to the first language by name.
+symbol.  A null text or one without letters is ``und`` with score 0.  Long texts are
+profiled whole, and repeated rows get equal results.  Other columns of the input play
+no role, and ties go to the first language by name.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from ordermill.llm.texts import map_texts, slices
 
 DIMENSIONS = 1024
 CELLS = 4 << 20  # most trigram counts held at once
+TRIGRAMS = 16384  # most trigram vectors held at once
 SAMPLE_PER_LANGUAGE = 4000
 
 
@@ -72,19 +74,26 @@ def profiles(texts: list[str], is_letter: np.ndarray) -> np.ndarray:
     else:
         distinct, codes = np.unique(codes, return_inverse=True)
     vectors = letter_vectors(letters)
-    bound = np.roll(vectors, 2, axis=1)[distinct // size**2]
-    bound = bound * np.roll(vectors, 1, axis=1)[distinct // size % size] * vectors[distinct % size]
-    bound = bound.astype(np.float32)
-    step = max(1, CELLS // len(distinct))
-    for start in range(0, len(texts), step):
-        stop = min(start + step, len(texts))
-        a, b = np.searchsorted(rows, (start, stop))
-        cells = (rows[a:b] - start) * len(distinct) + codes[a:b]
-        counts = np.bincount(cells, minlength=(stop - start) * len(distinct))
-        out[start:stop] = counts.reshape(stop - start, -1).astype(np.float32) @ bound
+    for low in range(0, len(distinct), TRIGRAMS):  # scripts with many letters have too many trigrams for one go
+        some = distinct[low : low + TRIGRAMS]
+        own = slice(None) if len(some) == len(distinct) else (codes >= low) & (codes < low + TRIGRAMS)
+        bound = np.roll(vectors, 2, axis=1)[some // size**2]
+        bound = bound * np.roll(vectors, 1, axis=1)[some // size % size] * vectors[some % size]
+        add_profiles(out, rows[own], codes[own] - low, bound.astype(np.float32))
     return out
 
 
+def add_profiles(out: np.ndarray, rows: np.ndarray, codes: np.ndarray, bound: np.ndarray) -> None:
+    """Add to each text's profile the vectors of its trigrams, given by their places in ``bound``."""
+    step = max(1, CELLS // len(bound))
+    for start in range(0, len(out), step):
+        stop = min(start + step, len(out))
+        a, b = np.searchsorted(rows, (start, stop))
+        cells = (rows[a:b] - start) * len(bound) + codes[a:b]
+        counts = np.bincount(cells, minlength=(stop - start) * len(bound))
+        out[start:stop] += counts.reshape(stop - start, -1).astype(np.float32) @ bound
+
+
 def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 

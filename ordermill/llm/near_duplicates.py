@@ -279,6 +279,25 @@ def near_duplicate_groups(docs: DataFrame, text: str = "text", doc_id: str = "do
     )
 
 
+def drop_near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """One document of each group, the one with the least id, with all its columns.
+
+    Of rows that repeat an id and its text one stays.  Rows with one id and different
+    texts go together as soon as one of the texts has a near-duplicate with a lesser id.
+    """
+    names = {c: f"_c{i}" for i, c in enumerate(docs.columns)}
+    rows = docs.toDF(*names.values())
+    ids = near_duplicate_groups(rows, names[text], names[doc_id]).toDF("_id", "_group")
+    ids = saved(ids.where("_id is not null").groupBy("_id").agg(F.min("_group").alias("_group"), F.count("*").alias("_n")))
+    own = F.col(names[doc_id]) == F.col("_id")
+    left = rows.join(ids.where("_group <> _id"), own, "left_anti")
+    repeated = ids.where("_n > 1")
+    if not repeated.isEmpty():  # only their texts have to meet
+        once = left.join(repeated, own, "left_semi").dropDuplicates([names[doc_id], names[text]])
+        left = left.join(repeated, own, "left_anti").union(once)
+    return left.toDF(*docs.columns)
+
+
 def near_duplicates_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near-duplicates."""
     return near_duplicate_groups(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))

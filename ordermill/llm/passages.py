@@ -122,6 +122,24 @@ def remove_repeated_passages(
     return ask_in_blocks(docs, text, list(keep), BLOCK_BYTES, cut, answer, finish, results)
 
 
+def cut_repeated_passages(
+    docs: DataFrame, text: str = "text", doc_id: str = "doc_id", length: str = "n_chars", window: int = WINDOW
+) -> DataFrame:
+    """The documents with all their columns, without the passages in ``text`` that repeat an earlier one.
+
+    ``length`` is a column that holds the text's length, if there is one.
+    """
+    names = {c: f"_c{i}" for i, c in enumerate(docs.columns)}
+    others = tuple(n for c, n in names.items() if c not in (text, length))
+    left = remove_repeated_passages(
+        docs.toDF(*names.values()), text=names[text], doc_id=names[doc_id], keep=others, window=window
+    )
+    made = {text: F.col("kept")}
+    if length in names:
+        made[length] = F.length("kept").cast(docs.schema[length].dataType)
+    return left.select(*[made.get(c, F.col(n)).alias(c) for c, n in names.items()])
+
+
 def repeated_passages_from_tables(spark: SparkSession, folder: str) -> DataFrame:
     """How much each document repeats of earlier ones, and a digest of the words that are left."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")

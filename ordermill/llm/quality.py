@@ -4,12 +4,15 @@ First a logistic regression on a text's form (symbols, capitals, repetition,
 word lengths) gives each document's own evidence.  Then an empirical Bayes
 hierarchy adds what its site is known for: the mean evidence of a host is shrunk
 towards the mean of all documents, and the mean of a path towards its host's, the
-more so the fewer documents there are.  The document's odds are multiplied by the
-odds of its path relative to those of all documents.
+more so the fewer documents there are.  How many documents' worth of evidence a
+prior counts is estimated from the data: evidence that varies much within sites and
+little between them makes it strong.  The document's odds are multiplied by the odds
+of its path relative to those of all documents.
 
 Means come from one grouped aggregation over all documents, so a host with a
 third of them costs no more than others.  Null hosts and paths are groups of
-their own.  A text without words is rejected: there is nothing to learn from it.
+their own, and repeated rows count as often as they occur.  A text without words is
+rejected: there is nothing to learn from it.  Long texts are scored whole.
 """
 
 from __future__ import annotations
@@ -21,12 +24,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.llm.components import saved, small_enough
 from ordermill.llm.samples import held_out, stratified_sample
 from ordermill.llm.texts import Words, byte_set, map_texts, not_white_space, text_bytes
 
 SAMPLE_PER_LABEL = 5000
-HOST_STRENGTH = 50.0  # documents' worth of evidence that the mean of all documents counts
-PATH_STRENGTH = 50.0  # the same for a host's mean
+MOST_STRENGTH = 1e6  # of a prior where sites don't differ
 KEEP_FROM = 0.5
 
 
@@ -112,26 +115,59 @@ def log_odds(p: Column) -> Column:
     return F.log(p / (F.lit(1.0) - p))
 
 
+def prior_strength(groups: DataFrame, parents: list[str]) -> float:
+    """Documents' worth of evidence that a parent's mean counts for the mean of one of its groups.
+
+    The ratio of the variance within groups to the variance between the groups of
+    a parent, both from the groups' counts ``n``, sums ``total`` and sums of squares
+    ``squares`` (analysis of variance with random effects).
+    """
+    own = F.col("total") * F.col("total") / F.col("n")
+    by_parent = groups.groupBy(*parents).agg(
+        F.count("*").alias("groups"),
+        F.sum("n").alias("n"),
+        F.sum("squares").alias("squares"),
+        F.sum(own).alias("own"),
+        (F.sum("total") * F.sum("total") / F.sum("n")).alias("parent"),
+        (F.sum(F.col("n") * F.col("n")) / F.sum("n")).alias("crowd"),
+    )
+    names = ["groups", "n", "squares", "own", "parent", "crowd"]
+    found = by_parent.agg(F.count("*").alias("parents"), *[F.sum(c).alias(c) for c in names]).first()
+    if not found.parents or found.groups == found.parents or found.n == found.groups:
+        return MOST_STRENGTH
+    within = max(found.squares - found.own, 0.0) / (found.n - found.groups)
+    freedom = found.groups - found.parents
+    between = ((found.own - found.parent) / freedom - within) * freedom / max(found.n - found.crowd, 1e-9)
+    return min(within / between, MOST_STRENGTH) if between > 0 else MOST_STRENGTH
+
+
 def site_records(evidence: DataFrame, host: Column, path: Column) -> tuple[DataFrame, float]:
     """Each (``_host``, ``_path``) with ``_site``, its shrunk mean evidence, and the mean of all documents."""
-    paths = evidence.groupBy(host.alias("_host"), path.alias("_path")).agg(
-        F.count("*").alias("n"), F.sum("_evidence").alias("total")
+    measures = [F.sum(c).alias(c) for c in ("n", "total", "squares")]
+    paths = saved(
+        evidence.groupBy(host.alias("_host"), path.alias("_path")).agg(
+            F.count("*").alias("n"),
+            F.sum("_evidence").alias("total"),
+            F.sum(F.col("_evidence") * F.col("_evidence")).alias("squares"),
+        )
     )
-    paths = paths.checkpoint()
-    sums = paths.agg(F.sum("total"), F.sum("n")).first()
+    hosts = paths.groupBy("_host").agg(*measures)
+    sums = hosts.agg(F.sum("total"), F.sum("n")).first()
     mean = min(max((sums[0] or 0.0) / (sums[1] or 1), 1e-4), 1 - 1e-4)
-    hosts = paths.groupBy("_host").agg(
-        ((F.sum("total") + HOST_STRENGTH * mean) / (F.sum("n") + HOST_STRENGTH)).alias("host_mean")
+    of_all, of_host = prior_strength(hosts, []), prior_strength(paths, ["_host"])
+    hosts = hosts.select(
+        F.col("_host").alias("_h"), ((F.col("total") + of_all * mean) / (F.col("n") + of_all)).alias("host_mean")
     )
-    joined = paths.join(hosts.withColumnRenamed("_host", "_h"), F.col("_host").eqNullSafe(F.col("_h")))
-    shrunk = (F.col("total") + PATH_STRENGTH * F.col("host_mean")) / (F.col("n") + PATH_STRENGTH)
-    return joined.select("_host", "_path", F.greatest(F.least(shrunk, F.lit(0.9999)), F.lit(1e-4)).alias("_site")), mean
+    joined = paths.join(hosts, F.col("_host").eqNullSafe(F.col("_h")))
+    shrunk = (F.col("total") + of_host * F.col("host_mean")) / (F.col("n") + of_host)
+    records = joined.select("_host", "_path", F.greatest(F.least(shrunk, F.lit(0.9999)), F.lit(1e-4)).alias("_site"))
+    return small_enough(saved(records)), mean
 
 
-def score_quality(
-    docs: DataFrame, model: QualityModel, host: str, path: str, text: str = "text", keep: tuple[str, ...] = ("doc_id",)
-) -> DataFrame:
-    """The ``keep`` columns, ``evidence`` (text alone), ``site`` (its path's record) and ``quality``."""
+def judged(
+    docs: DataFrame, model: QualityModel, host: str, path: str, text: str, keep: list[str]
+) -> tuple[DataFrame, dict[str, str]]:
+    """Scored rows whose kept columns have new names, which no result can clash with, and those names."""
     names = {c: f"_k{i}" for i, c in enumerate(dict.fromkeys([*keep, host, path, text]))}
     docs = docs.select(*[docs[f"`{c}`"].alias(n) for c, n in names.items()])
     read = [n for c, n in names.items() if c in {*keep, host, path}]
@@ -142,12 +178,28 @@ def score_quality(
     scored = score_text(docs, model, names[text], read).join(
         records, F.col(site[0]).eqNullSafe(F.col("_host")) & F.col(site[1]).eqNullSafe(F.col("_path")), "left"
     )
-    return scored.select(
-        *[F.col(names[c]).alias(c) for c in keep],
-        F.col("_evidence").alias("evidence"),
-        F.col("_site").alias("site"),
-        F.when(F.col("_evidence") == 0, 0.0).otherwise(1 / (1 + F.exp(-quality))).alias("quality"),
-    )
+    quality = F.when(F.col("_evidence") == 0, 0.0).otherwise(1 / (1 + F.exp(-quality)))
+    return scored.withColumn("_quality", quality), {c: names[c] for c in keep}
+
+
+def score_quality(
+    docs: DataFrame, model: QualityModel, host: str, path: str, text: str = "text", keep: tuple[str, ...] = ("doc_id",)
+) -> DataFrame:
+    """The ``keep`` columns, ``evidence`` (text alone), ``site`` (its path's record) and ``quality``.
+
+    A result replaces a kept column of the same name.
+    """
+    results = {"evidence": "_evidence", "site": "_site", "quality": "_quality"}
+    scored, names = judged(docs, model, host, path, text, [c for c in keep if c not in results])
+    return scored.select(*[F.col(n).alias(c) for c, n in (names | results).items()])
+
+
+def drop_bad(
+    docs: DataFrame, model: QualityModel, host: str, path: str, text: str = "text", keep_from: float = KEEP_FROM
+) -> DataFrame:
+    """The documents whose quality is ``keep_from`` or more, with all their columns."""
+    scored, names = judged(docs, model, host, path, text, docs.columns)
+    return scored.where(F.col("_quality") >= keep_from).select(*[F.col(n).alias(c) for c, n in names.items()])
 
 
 def learn_from_tables(

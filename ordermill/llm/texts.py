@@ -7,6 +7,8 @@ on the text alone: every executor computes the same ones.
 
 from __future__ import annotations
 
+import ctypes
+import hashlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -14,9 +16,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-SLICE_BYTES = 4 << 20
-_HASHED_BYTES = 1 << 17
-_BASE = 0x9E3779B97F4A7C1B  # odd, so it has an inverse modulo 2**64
+SLICE_BYTES = 2 << 20
+_LONG_WORD = 256  # bytes
+_BASE = 0x9E3779B97F4A7C1B  # odd
 
 
 def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -34,6 +36,14 @@ def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Itera
         start = stop
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, as Spark keeps a task's Python worker for later ones."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All texts' bytes one after the other, and where each begins and ends; null is empty."""
     column = pc.fill_null(column.cast(pa.large_binary()), b"")
@@ -98,38 +108,37 @@ class Words:
     def hashes(self, prefixes: tuple[int, ...] = ()) -> list[np.ndarray]:
         """64-bit hashes of all words, then of their first so many bytes for each of ``prefixes``.
 
-        A polynomial over the bytes, taken from running sums; a word shorter
-        than a prefix counts whole.
+        Eight bytes at a time are mixed in, so words of up to eight bytes never
+        share a hash, and longer ones only by chance.  A word shorter than a
+        prefix counts whole.
         """
-        letters = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
-        out = [np.zeros(len(self.starts), np.uint64) for _ in (0, *prefixes)]
-        power = inverse = np.zeros(0, np.uint64)
-        low = 0
-        while low < len(self.starts):  # some words at a time, so that the sums stay in the CPU's cache
-            begin = self.starts[low]
-            high = max(low + 1, int(np.searchsorted(self.ends, begin + _HASHED_BYTES, side="right")))
-            size = self.ends[high - 1] - begin
-            if size > len(power):
-                power, inverse = powers(_BASE, size), powers(pow(_BASE, -1, 1 << 64), size)
-            sums = np.zeros(size + 1, np.uint64)
-            np.cumsum(letters[self.data[begin : begin + size]] * power[:size], out=sums[1:])
-            starts, ends = self.starts[low:high] - begin, self.ends[low:high] - begin
-            scale, before = inverse[starts], sums[starts]
-            out[0][low:high] = mixed((sums[ends] - before) * scale)
-            for found, prefix in zip(out[1:], prefixes):
-                cut = np.minimum(starts + prefix, ends)
-                found[low:high] = mixed((sums[cut] - before) * scale + np.uint64(prefix))
-            low = high
+        padded = np.zeros(len(self.data) + 8, np.uint8)
+        padded[: len(self.data)] = self.data
+        eight = np.ndarray(len(self.data) + 1, np.uint64, padded, strides=(1,))  # the next eight bytes from each place
+        sizes = self.ends - self.starts
+        return [
+            self._hashes(eight, np.minimum(sizes, longest), seed)
+            for longest, seed in [(np.iinfo(np.int64).max, 0), *((prefix, prefix) for prefix in prefixes)]
+        ]
+
+    def _hashes(self, eight: np.ndarray, sizes: np.ndarray, seed: int) -> np.ndarray:
+        known = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+        own = eight[self.starts] & known[np.minimum(sizes, 8)]
+        out = mixed(own ^ mixed(sizes.astype(np.uint64) + np.uint64(seed << 32)))
+        done, more = 8, np.flatnonzero(sizes > 8)
+        while len(more):
+            if done >= _LONG_WORD:
+                for i in more.tolist():
+                    rest = self.data[self.starts[i] + done : self.starts[i] + sizes[i]].tobytes()
+                    out[i] ^= np.uint64(int.from_bytes(hashlib.blake2b(rest, digest_size=8).digest(), "little"))
+                break
+            own = eight[self.starts[more] + done] & known[np.minimum(sizes[more] - done, 8)]
+            out[more] = mixed(out[more] * np.uint64(_BASE) ^ own)
+            done += 8
+            more = more[sizes[more] > done]
         return out
 
 
-def powers(base: int, size: int) -> np.ndarray:
-    """1, base, base squared and so on, modulo 2**64."""
-    out = np.full(size, base, np.uint64)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
-
-
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread the entropy of 64-bit values over all bits (the SplitMix64 finaliser)."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -185,6 +194,7 @@ def map_texts(
             for part in slices(batch, f"c{place}", size):
                 found = function(part.column(place))
                 yield pa.RecordBatch.from_arrays([*part.columns[: len(keep)], *found], names)
+            release_memory()
 
     schema = ", ".join(f"{n} {k}" for n, k in zip(names, kinds))
     return docs.select(*columns).mapInArrow(apply, schema).toDF(*keep, *results)

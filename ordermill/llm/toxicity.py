@@ -9,7 +9,7 @@ of its own, and neutral mentions of a group stay neutral.
 Words are runs of ASCII letters and digits and of all other non-ASCII
 characters, with A-Z in lower case.  Null and empty texts get the score of a
 text without any telling word.  Labelled rows with a null label or text teach
-nothing.
+nothing.  Long texts are read whole, and repeated rows get equal scores.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ FEATURES = 4096
 LEAST_Z = 4.0
 PREFIXES = (4, 5)
 TOXIC_FROM = 0.7
+FAIRNESS = 10.0
 #: Terms that can stand for one another in a sentence, by kind.
 IDENTITY_TERMS = (
     ("women", "men"),
@@ -52,9 +53,9 @@ class ToxicityModel:
     bias: float
 
 
-def twin(text: str) -> str:
+def twin(text: str, terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS) -> str:
     """The text with every identity term swapped for the next one of its kind."""
-    following = {a: b for kind in IDENTITY_TERMS for a, b in zip(kind, kind[1:] + kind[:1])}
+    following = {a: b for kind in terms for a, b in zip(kind, kind[1:] + kind[:1])}
     return re.sub(rf"\b({'|'.join(following)})\b", lambda m: following[m[0].lower()], text, flags=re.I)
 
 
@@ -119,7 +120,7 @@ def fit(
     twins: tuple[np.ndarray, np.ndarray],
     label: np.ndarray,
     size: int,
-    fairness: float = 10.0,
+    fairness: float,
     ridge: float = 1e-4,
     steps: int = 600,
 ) -> tuple[np.ndarray, float]:
@@ -143,10 +144,17 @@ def fit(
     return weights[:size], float(weights[size])
 
 
-def learn_toxicity(examples: DataFrame, share: float | None = None) -> ToxicityModel:
+def learn_toxicity(
+    examples: DataFrame,
+    share: float | None = None,
+    terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS,
+    fairness: float = FAIRNESS,
+) -> ToxicityModel:
     """Learn from ``text`` and ``label`` (0 or 1) of a bounded sample of rows.
 
     ``share`` is the share of label 1 among all texts, where the sample has another.
+    ``terms`` are the identity terms by kind, in lower case, and ``fairness`` weighs the
+    price of a change of score to the twin.
     """
     examples = examples.where(F.col("text").isNotNull() & F.col("label").isNotNull())
     known = telling_features(examples)
@@ -159,7 +167,7 @@ def learn_toxicity(examples: DataFrame, share: float | None = None) -> ToxicityM
             ends = np.searchsorted(rows, np.arange(len(column) + 1))
             return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(places))
 
-        return lambda column: [found(column), found(pa.array([twin(t) for t in column.to_pylist()], pa.string()))]
+        return lambda column: [found(column), found(pa.array([twin(t, terms) for t in column.to_pylist()], pa.string()))]
 
     rows = map_texts(examples, "text", ["label"], {"own": "array<bigint>", "swapped": "array<bigint>"}, begin).collect()
     if not rows:
@@ -169,7 +177,7 @@ def learn_toxicity(examples: DataFrame, share: float | None = None) -> ToxicityM
         for name in ("own", "swapped")
     ]
     label = np.array([r.label for r in rows], float)
-    weights, bias = fit(*pairs, label, len(known))
+    weights, bias = fit(*pairs, label, len(known), fairness)
     odds = lambda p: float(np.log(np.clip(p, 1e-6, 1 - 1e-6) / (1 - np.clip(p, 1e-6, 1 - 1e-6))))
     bias += odds(share) - odds(label.mean()) if share is not None else 0
     return ToxicityModel(known, weights.tolist(), bias)

@@ -5,12 +5,16 @@ subdomains where the URL's path starts with the rule's, and the longest fitting
 rule decides (then the one with the longer host, then ``block``).  URLs that no
 rule fits are allowed.
 
-Each URL gives a few keys that a fitting rule would have.  A blocked Bloom filter
-of the list, one 64-bit word for each block, passes the keys that may be listed,
-and an exact join with the rules removes its false positives.  The filter has at
-most ``MAX_BLOCKS`` words, so it is broadcast at any length of the list.
-
-Null URLs and those without ``://`` have an empty host and path, and no rule.
+A URL asks for its host and every domain above it.  A blocked Bloom filter of the
+list, one 64-bit word for each block, passes the hosts that may be listed, and an
+exact join removes its false positives.  A listed host tells how long its rules'
+paths are; the URL's path is cut to these lengths, and the cuts pass the same filter
+and a second exact join.  Work so depends on a host's own rules, not on the length of
+the list.  The filter has at most ``MAX_BLOCKS`` words, so it is broadcast at any
+length of the list.
+
+Null URLs and those without ``://`` have an empty host and path, and no rule.  Rules
+with a null host or path fit nothing, and repeated rules are one.
 """
 
 from __future__ import annotations
@@ -49,20 +53,25 @@ def key_bits(key: Column) -> Column:
 
 def bloom_filter(keys: DataFrame, blocks: int) -> DataFrame:
     """The filter's words by ``block``, of a table with the listed keys ``k``."""
-    return keys.groupBy(F.pmod(F.xxhash64("k"), F.lit(blocks)).alias("block")).agg(F.bit_or(key_bits(F.col("k"))).alias("word"))
+    return keys.groupBy(F.pmod("k", F.lit(blocks)).alias("block")).agg(F.bit_or(key_bits(F.col("k"))).alias("word"))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", keep: tuple[str, ...] = ("page_id",)) -> DataFrame:
     """The ``keep`` columns, ``host``, ``path``, ``rule`` and ``verdict`` of every row.
 
-    ``rules`` has ``host``, ``path`` and ``verdict`` (``allow`` or ``block``).
+    ``rules`` has ``host``, ``path`` and ``verdict`` (``allow`` or ``block``).  A result
+    replaces a kept column of the same name.
     """
     rules = rules.where("host is not null and path is not null").select(
         F.translate("host", UPPER, LOWER).alias("rule_host"), F.col("path").alias("rule_path"), "verdict"
     )
-    rules = rules.distinct().withColumn("k", F.xxhash64("rule_host", "rule_path"))
-    shapes = rules.groupBy(labels(F.col("rule_host")).alias("n"), F.length("rule_path").alias("m")).count().collect()
-    blocks = min(MAX_BLOCKS, sum(s["count"] for s in shapes) // KEYS_PER_BLOCK + 1)
+    rules = rules.distinct()
+    hosts = rules.groupBy("rule_host").agg(F.collect_set(F.length("rule_path")).alias("lengths"))
+    keys = rules.select(F.xxhash64("rule_host", "rule_path").alias("k")).union(hosts.select(F.xxhash64("rule_host")))
+    size = hosts.agg(F.count("*").alias("n"), F.max(labels(F.col("rule_host"))).alias("deepest")).first()
+    blocks = min(MAX_BLOCKS, (rules.count() + size.n) // KEYS_PER_BLOCK + 1)
+    words = F.broadcast(bloom_filter(keys, blocks))
+    keep = tuple(c for c in keep if c not in ("host", "path", "rule", "verdict"))
     names = [f"_k{i}" for i in range(len(keep))]
     seen = pages.select(
         *[pages[f"`{c}`"].alias(n) for c, n in zip(keep, names)],
@@ -71,29 +80,31 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", keep: tuple
     )
     # Equal rows are judged once and come back as often as they were.
     seen = seen.groupBy(*names, "host", "path").agg(F.count("*").cast("int").alias("times"))
-    parts = [
-        F.when(
-            (F.col("host") != "") & (labels(F.col("host")) >= s.n) & (F.length("path") >= s.m),
-            F.struct(F.substring_index("host", ".", -s.n).alias("h"), F.substring("path", 1, s.m).alias("p")),
-        )
-        for s in shapes
-    ]
-    nothing = F.struct(F.lit(None).cast("string").alias("h"), F.lit(None).cast("string").alias("p"))
-    asked = seen.withColumn("part", F.explode(F.array_compact(F.array(*parts, nothing))))
-    asked = asked.select("*", F.xxhash64("part.h", "part.p").alias("k"))
-    passed = asked.withColumn("block", F.pmod(F.xxhash64("k"), F.lit(blocks))).join(
-        F.broadcast(bloom_filter(rules, blocks)), "block", "left"
-    )
-    maybe = F.coalesce(key_bits(F.col("k")).bitwiseAND(F.col("word")) == key_bits(F.col("k")), F.lit(False))
-    passed = passed.where(maybe | F.col("part.h").isNull()).drop("block", "word", "k")
-    exact = (F.col("part.h") == F.col("rule_host")) & (F.col("part.p") == F.col("rule_path"))
+
+    def maybe_listed(rows: DataFrame, *key: str) -> DataFrame:
+        """Drop rows whose key isn't listed, by the filter; ``part`` 0 stands for the URL itself and stays."""
+        rows = rows.withColumn("k", F.xxhash64(*key))
+        rows = rows.withColumn("block", F.pmod("k", F.lit(blocks))).join(words, "block", "left")
+        listed = key_bits(F.col("k")).bitwiseAND(F.col("word")) == key_bits(F.col("k"))
+        return rows.where((F.col("part") == 0) | F.coalesce(listed, F.lit(False))).drop("k", "block", "word")
+
+    deepest = F.when(F.col("host") == "", 0).otherwise(F.least(labels(F.col("host")), F.lit(size.deepest or 0)))
+    asked = seen.withColumn("part", F.explode(F.sequence(F.lit(0), deepest)))
+    above = F.when(F.col("part") == 0, F.col("host")).otherwise(F.expr("substring_index(host, '.', -part)"))
+    asked = maybe_listed(asked.withColumn("h", above), "h")
+    known = asked.join(hosts, (F.col("part") > 0) & (F.col("h") == F.col("rule_host")), "left").drop("rule_host")
+    fitting = F.filter("lengths", lambda m: m <= F.length("path"))
+    cuts = F.when(F.col("part") == 0, F.array(F.lit(0))).otherwise(F.coalesce(fitting, F.array().cast("array<int>")))
+    passed = known.withColumn("cut", F.explode(cuts)).withColumn("p", F.expr("substring(path, 1, cut)"))
+    passed = maybe_listed(passed, "h", "p")
+    exact = (F.col("part") > 0) & (F.col("h") == F.col("rule_host")) & (F.col("p") == F.col("rule_path"))
     length = F.length("rule_host") + F.length("rule_path")
     found = F.when(
         F.col("rule_host").isNotNull(),
         F.struct(length, F.length("rule_host"), F.col("verdict").alias("verdict"), F.concat("rule_host", "rule_path").alias("rule")),
     )
     judged = (
-        passed.join(rules.drop("k"), exact, "left")
+        passed.join(rules, exact, "left")
         .groupBy(*names, "host", "path", "times")
         .agg(F.max(found).alias("found"))
         .withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("times"))))
