@@ -8,6 +8,11 @@ columns of the documents; the last one returns token ids.
 * repeated passages: what an earlier document has said is cut out of the text.
 * benchmark passages: documents that benchmark items cover too much of go; from others the passages are cut.
 * tokens: texts become ids of a byte-level BPE vocabulary.
+
+Null and empty texts are rejected by the first stage; a text that later loses all its
+words stays as an empty one.  Of repeated rows one stays.  Columns that the documents
+have beside ``doc_id``, ``text``, ``source`` and ``lang`` may have any names and are kept
+up to the last stage.  No documents give no tokens.
 """
 
 from __future__ import annotations
@@ -15,33 +20,25 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ordermill.llm import bpe, decontamination, near_duplicates, passages, quality
 from ordermill.streaming.scratch import run_folder
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    model = quality.learn_from_tables(spark, docs, folder)
-    scored = quality.score_quality(docs, model, "source", "lang", keep=tuple(docs.columns))
-    return scored.where(F.col("quality") >= quality.KEEP_FROM).select(*docs.columns)
+    return quality.drop_bad(docs, quality.learn_from_tables(spark, docs, folder), "source", "lang")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    groups = near_duplicates.near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id <> group_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return near_duplicates.drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    others = tuple(c for c in docs.columns if c not in ("text", "n_chars"))
-    left = passages.remove_repeated_passages(docs, keep=others)
-    left = left.withColumn("text", F.col("kept")).withColumn("n_chars", F.length("kept").cast(docs.schema["n_chars"].dataType))
-    return left.select(*docs.columns)
+    return passages.cut_repeated_passages(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    left = decontamination.drop_contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return decontamination.drop_contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
