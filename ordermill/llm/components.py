@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.streaming.scratch import scratch_root
+from ordermill.streaming.scratch import run_folder, scratch_root
 
 
 def saved(rows: DataFrame) -> DataFrame:
@@ -14,6 +14,13 @@ def saved(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """The rows as a table in the shared checkpoint folder, encoded by column and so smaller than a checkpoint."""
+    path = run_folder(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def small_enough(rows: DataFrame, most: int = 1 << 18) -> DataFrame:
     """Stored rows, marked for a broadcast if there are at most so many of them."""
     return F.broadcast(rows) if rows.count() <= most else rows
