@@ -23,6 +23,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ordermill.functions.text import utc_date
+
 # Line layouts of the alert job, the dashboard job and the order feed, in that order.
 ALERT_LINE_FORMAT = "MyProcessor::got message  K:%s   V:%s"
 DASHBOARD_LINE_FORMAT = (
@@ -97,16 +99,17 @@ def iso_instant(c: Column | str) -> Column:
     whole milliseconds and six otherwise, as the JVM prints an instant.
     """
     ts = _col(c)
-    wall = F.convert_timezone(None, F.lit("UTC"), ts.cast("timestamp_ntz"))
     micros = F.pmod(F.unix_micros(ts), F.lit(1_000_000))
     fraction = (
         F.when(micros == 0, F.lit(""))
         .when(F.pmod(micros, F.lit(1000)) == 0, F.concat(F.lit("."), F.lpad((micros / 1000).cast("int").cast("string"), 3, "0")))
         .otherwise(F.concat(F.lit("."), F.lpad(micros.cast("string"), 6, "0")))
     )
-    # As text, not by date_format, which would read the zone-free time in the session's zone.
-    seconds = F.translate(F.substring(wall.cast("string"), 1, 19), " ", "T")
-    return F.concat(seconds, fraction, F.lit("Z"))
+    # From the count of seconds, as local times are ambiguous when clocks go back.
+    second = F.pmod(F.unix_seconds(ts), F.lit(86_400))
+    parts = [F.floor(second / 3600), F.floor(second / 60) % 60, second % 60]
+    clock = F.concat_ws(":", *[F.lpad(part.cast("string"), 2, "0") for part in parts])
+    return F.concat(utc_date(ts).cast("string"), F.lit("T"), clock, fraction, F.lit("Z"))
 
 
 def alert_line(product: Column | str, raw_value: Column | str) -> Column:

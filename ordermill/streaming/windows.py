@@ -2,250 +2,125 @@
 
 Spark's watermark is global and moves between micro-batches, so it accepts
 some records that the zero-grace rule drops and may drop records of a slow
-partition because a fast one moved on.  This job keeps the rule exact: its
-state is kept per topic partition (``applyInPandasWithState``) and holds the
-partition's stream time, the last offset processed and the open windows.
-Within a micro-batch a partition's records are taken in offset order, and
-records at or below the last processed offset are replays and are skipped.
-
-Each batch emits the windows its partitions closed, once, together with the
-records it dropped as late, into one exactly-once file sink partitioned by
-``kind``; a second stream follows that output and writes the dashboard's
-text lines.  State per partition is small: only windows that are still open.
+partition because a fast one moved on.  This job keeps the rule exact.  Between
+micro-batches it carries, per topic partition, the next offset and the stream
+time, and the totals of windows that are still open.  Within a batch the rule is
+the batch report's: running maxima over chunks of offsets, so a busy partition's
+records are spread over many tasks.
+
+Topics deliver a partition's records in offset order, but landed files may not.
+With ``reach``, records behind a missing offset wait until it arrives, or until the
+partition has been read that many offsets beyond it.  What has been decided is
+final: a record that comes later still is listed as skipped.
+
+Each batch publishes one step (``streaming.steps``): the windows it closed, once,
+the late and skipped records, and what it carries on.  A second stream follows the
+closed windows and writes the dashboard's text lines.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from functools import reduce
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ordermill.functions.formats import dashboard_line
 from ordermill.functions.text import good_quantity_value, is_good_quantity, utf8
+from ordermill.operators.lateness import PARTITION_ID, split_late
+from ordermill.operators.ordered import neighbor, offset_chunk
+from ordermill.operators.records import RECORD_ID
+from ordermill.operators.windows import WINDOW_KEY
 from ordermill.plans.windows import FIVE_SECONDS_MS, WINDOW_COLUMNS
 from ordermill.streaming.scratch import run_folder
 from ordermill.streaming.sinks import read_sink, read_text
 from ordermill.streaming.sources import order_log_stream, table_glob
+from ordermill.streaming.steps import Steps
 
 LATE_COLUMNS = [
     "topic", "partition", "offset", "timestamp", "product", "quantity",
     "window_end", "stream_time", "lateness_ms",
 ]
 
-_OUT_SCHEMA = T.StructType(
-    [
-        T.StructField("kind", T.StringType()),
-        T.StructField("topic", T.StringType()),
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("product", T.StringType()),
-        T.StructField("window_start_ms", T.LongType()),
-        T.StructField("order_count", T.LongType()),
-        T.StructField("quantity_sum", T.DoubleType()),
-        T.StructField("offset", T.LongType()),
-        T.StructField("timestamp_ms", T.LongType()),
-        T.StructField("quantity", T.DoubleType()),
-        T.StructField("stream_time_ms", T.LongType()),
-        T.StructField("nan_value", T.BooleanType()),
-    ]
-)
-
-_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("last_offset", T.LongType()),
-        T.StructField("stream_time_ms", T.LongType()),
-        T.StructField("products", T.ArrayType(T.StringType())),
-        T.StructField("starts", T.ArrayType(T.LongType())),
-        T.StructField("counts", T.ArrayType(T.LongType())),
-        T.StructField("sums", T.ArrayType(T.StringType())),
-    ]
+#: Results (``kind`` is window, late or skipped) and what the next batch needs (open, waiting or progress).
+OUTPUT_SCHEMA = (
+    "topic string, partition int, product string, window_start timestamp, window_end timestamp, "
+    "order_count bigint, quantity_sum double, avg_quantity double, offset bigint, "
+    "timestamp timestamp, quantity double, stream_time timestamp, lateness_ms bigint, kind string"
 )
+CARRIED = ("open", "waiting", "progress")
+ORDER = ["timestamp", "product", "quantity"]
 
-_OUT_COLUMNS = [f.name for f in _OUT_SCHEMA.fields]
-
-
-def _window_totals(frame: pd.DataFrame) -> pd.DataFrame:
-    """Count and sum per (product, start); a NaN anywhere makes the sum NaN."""
-    grouped = frame.groupby(["product", "start"], sort=False)
-    totals = grouped.agg(count=("quantity", "size"), total=("quantity", "sum"), nan=("nan", "any"))
-    totals.loc[totals["nan"], "total"] = np.nan
-    return totals.drop(columns="nan").reset_index()
-
-
-def _advance_partition(window_ms: int):
-    """State function: advance one topic partition by one micro-batch."""
-
-    def advance(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        topic, partition = key
-        rows = pd.concat(list(batches), ignore_index=True)
-        if state.exists:
-            last_offset, stream_time, products, starts, counts, sums = state.get
-        else:
-            last_offset, stream_time, products, starts, counts, sums = None, None, [], [], [], []
-        # Sums are kept as exact text: pandas would turn a NaN double into null.
-        held = pd.DataFrame({
-            "product": pd.Series(products, dtype=object),
-            "start": pd.Series(starts, dtype="int64"),
-            "count": pd.Series(counts, dtype="int64"),
-            "total": pd.Series([float(v) for v in sums], dtype="float64"),
-        })
-
-        rows = rows.sort_values("offset", kind="stable").drop_duplicates("offset")
-        out = []
-        if last_offset is not None:
-            passed = rows[rows["offset"] <= last_offset]
-            if len(passed):
-                out.append(pd.DataFrame({
-                    "kind": "skipped", "topic": topic, "partition": partition, "product": passed["product"],
-                    "window_start_ms": None, "order_count": None, "quantity_sum": None,
-                    "offset": passed["offset"], "timestamp_ms": passed["ts_ms"],
-                    "quantity": passed["quantity"], "stream_time_ms": stream_time,
-                    "nan_value": passed["quantity"].isna(),
-                }))
-            rows = rows[rows["offset"] > last_offset]
-        if len(rows):
-            ts = rows["ts_ms"].to_numpy(dtype=np.int64)
-            # Stream time at each record: the greatest earlier timestamp.  A
-            # dropped record never raises it, so all earlier records count.
-            prior = np.concatenate([[np.iinfo(np.int64).min], np.maximum.accumulate(ts)[:-1]])
-            if stream_time is not None:
-                prior = np.maximum(prior, stream_time)
-            has_prior = (stream_time is not None) | (np.arange(len(ts)) > 0)
-            start = ts - np.mod(ts, window_ms)
-            late = has_prior & (start + window_ms <= prior)
-            quantity = rows["quantity"].to_numpy(dtype="float64")
-
-            if late.any():
-                out.append(pd.DataFrame({
-                    "kind": "late", "topic": topic, "partition": partition,
-                    "product": rows["product"].to_numpy()[late], "window_start_ms": start[late],
-                    "order_count": None, "quantity_sum": None,
-                    "offset": rows["offset"].to_numpy()[late], "timestamp_ms": ts[late],
-                    "quantity": quantity[late], "stream_time_ms": prior[late],
-                    "nan_value": np.isnan(quantity[late]),
-                }))
-
-            keep = ~late
-            if keep.any():
-                fresh = _window_totals(pd.DataFrame({
-                    "product": rows["product"].to_numpy()[keep],
-                    "start": start[keep],
-                    "quantity": quantity[keep],
-                    "nan": np.isnan(quantity[keep]),
-                }))
-                held = _merge_held(held, fresh)
-                top = int(ts[keep].max())
-                stream_time = top if stream_time is None else max(stream_time, top)
-            last_offset = int(rows["offset"].max())
-
-        if stream_time is not None and len(held):
-            closing = (held["start"].to_numpy() + window_ms) <= stream_time
-            if closing.any():
-                closed = held[closing]
-                totals = closed["total"].to_numpy(dtype="float64")
-                out.append(pd.DataFrame({
-                    "kind": "window", "topic": topic, "partition": partition,
-                    "product": closed["product"].to_numpy(),
-                    "window_start_ms": closed["start"].to_numpy(),
-                    "order_count": closed["count"].to_numpy(),
-                    "quantity_sum": totals,
-                    "offset": None, "timestamp_ms": None, "quantity": None, "stream_time_ms": None,
-                    "nan_value": np.isnan(totals),
-                }))
-                held = held[~closing]
-
-        state.update((
-            last_offset,
-            stream_time,
-            held["product"].tolist(),
-            [int(v) for v in held["start"]],
-            [int(v) for v in held["count"]],
-            [repr(float(v)) for v in held["total"]],
-        ))
-        for frame in out:
-            yield frame[_OUT_COLUMNS]
-
-    return advance
-
-
-def _merge_held(held: pd.DataFrame, fresh: pd.DataFrame) -> pd.DataFrame:
-    """Add a batch's window totals to the open windows held in state."""
-    if not len(held):
-        return fresh
-    both = pd.concat([held, fresh], ignore_index=True)
-    both["nan"] = np.isnan(both["total"].to_numpy(dtype="float64"))
-    merged = both.groupby(["product", "start"], sort=False).agg(
-        count=("count", "sum"), total=("total", "sum"), nan=("nan", "any")
-    )
-    merged.loc[merged["nan"], "total"] = np.nan
-    return merged.drop(columns="nan").reset_index()
 
+def _rows(kind: str, rows: DataFrame) -> DataFrame:
+    """The rows in the common shape, with nulls for columns they lack."""
+    fields = T.StructType.fromDDL(OUTPUT_SCHEMA).fields[:-1]
+    own = [F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in fields]
+    return rows.select(*own, F.lit(kind).alias("kind"))
 
-def window_events(records: DataFrame, window_ms: int = FIVE_SECONDS_MS) -> DataFrame:
-    """Closed windows and late records, per micro-batch, from a stream of order records.
 
-    Only keyed records with a good quantity take part; they are filtered and
-    parsed before the state step, so bad records never reach Python.
-    """
+def order_candidates(records: DataFrame) -> DataFrame:
+    """Every record's identity, with its order where it has a key and a good quantity."""
     value = utf8("value")
-    candidates = records.where(F.col("key").isNotNull() & is_good_quantity(value)).select(
-        "topic",
-        "partition",
-        "offset",
-        F.unix_millis("timestamp").alias("ts_ms"),
-        utf8("key").alias("product"),
-        good_quantity_value(value).alias("quantity"),
-    )
-    return candidates.groupBy("topic", "partition").applyInPandasWithState(
-        _advance_partition(window_ms),
-        _OUT_SCHEMA,
-        _STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-
-
-def _with_nan(column: str) -> Column:
-    # Arrow carries a pandas NaN as null; the flag restores it.
-    return F.when(F.col("nan_value"), F.lit(float("nan"))).otherwise(F.col(column)).alias(column)
-
-
-OUTPUT_SCHEMA = (
-    "topic string, partition int, product string, window_start timestamp, window_end timestamp, "
-    "order_count bigint, quantity_sum double, avg_quantity double, offset bigint, "
-    "timestamp timestamp, quantity double, stream_time timestamp, lateness_ms bigint, kind string"
-)
+    usable = F.col("key").isNotNull() & is_good_quantity(value)
+    columns = {"timestamp": F.col("timestamp"), "product": utf8("key"), "quantity": good_quantity_value(value)}
+    return records.select(*RECORD_ID, *[F.when(usable, column).alias(name) for name, column in columns.items()])
 
 
-def dashboard_rows(events: DataFrame, window_ms: int = FIVE_SECONDS_MS) -> DataFrame:
-    """Closed windows (``kind`` = window) and late records (``kind`` = late) in one row shape."""
-    window_end = F.timestamp_millis(F.col("window_start_ms") + F.lit(window_ms))
-    is_window = F.col("kind") == "window"
-    restored = events.withColumn("quantity_sum", _with_nan("quantity_sum")).withColumn(
-        "quantity", _with_nan("quantity")
+def behind_gaps(rows: DataFrame, reach: int | None) -> DataFrame:
+    """Per partition with a missing offset worth waiting for, ``held_from``, the first offset behind it."""
+    edges = neighbor(
+        rows.select(*PARTITION_ID, "offset", "next_offset").distinct(),
+        part=PARTITION_ID, order=["offset"], value="offset", chunk=offset_chunk(), out="previous",
+    )
+    expected = F.coalesce(F.col("previous") + 1, F.col("next_offset"), F.lit(0))
+    gaps = edges.where(F.col("offset") > expected).select(*PARTITION_ID, "offset")
+    if reach is not None:
+        last = rows.groupBy(*PARTITION_ID).agg(F.max("offset").alias("last"))
+        gaps = gaps.join(last, PARTITION_ID).where(F.col("offset") > F.col("last") - reach)
+    return gaps.groupBy(*PARTITION_ID).agg(F.min("offset").alias("held_from"))
+
+
+def next_step(carried: DataFrame, candidates: DataFrame, window_ms: int, reach: int | None) -> DataFrame:
+    """Results and new state after some more ``candidates``, given the state of the step before."""
+    of = lambda kind: carried.where(F.col("kind") == kind)
+    progress = of("progress").select(*PARTITION_ID, F.col("offset").alias("next_offset"), F.col("stream_time").alias("reached"))
+    rows = candidates.unionByName(of("waiting").select(*RECORD_ID, *ORDER)).join(progress, PARTITION_ID, "left")
+    passed = F.coalesce(F.col("offset") < F.col("next_offset"), F.lit(False))
+    skipped = rows.where(passed & F.col("quantity").isNotNull()).select(*RECORD_ID, *ORDER).distinct()
+    rows, out = rows.where(~passed), [_rows("skipped", skipped)]
+    if reach != 0:
+        rows = rows.join(behind_gaps(rows, reach), PARTITION_ID, "left")
+        waits = F.coalesce(F.col("offset") >= F.col("held_from"), F.lit(False))
+        out.append(_rows("waiting", rows.where(waits).select(*RECORD_ID, *ORDER).distinct()))
+        rows = rows.where(~waits)
+
+    done = rows.groupBy(*PARTITION_ID).agg((F.max("offset") + 1).alias("next_offset"), F.max("timestamp").alias("reached"))
+    progress = progress.unionByName(done).groupBy(*PARTITION_ID).agg(
+        F.max("next_offset").alias("offset"), F.max("reached").alias("stream_time")
+    )
+    orders = rows.where(F.col("quantity").isNotNull()).select(*RECORD_ID, *ORDER, "reached")
+    orders = split_late(orders, window_ms).records.withColumn("stream_time", F.greatest("stream_time", "reached"))
+    late = F.coalesce(F.col("window_end") <= F.col("stream_time"), F.lit(False))
+    behind = F.unix_millis("stream_time") - F.unix_millis("timestamp")
+    out.append(_rows("late", orders.where(late).withColumn("lateness_ms", behind).drop("window_start")))
+
+    # Sums of sums: a window's records may come in several batches.
+    fresh = orders.where(~late).groupBy(*WINDOW_KEY).agg(
+        F.count(F.lit(1)).alias("order_count"), F.sum("quantity").alias("quantity_sum")
     )
-    return restored.select(
-        "topic",
-        "partition",
-        "product",
-        F.when(is_window, F.timestamp_millis("window_start_ms")).alias("window_start"),
-        window_end.alias("window_end"),
-        "order_count",
-        "quantity_sum",
-        (F.col("quantity_sum") / F.col("order_count")).alias("avg_quantity"),
-        "offset",
-        F.timestamp_millis("timestamp_ms").alias("timestamp"),
-        "quantity",
-        F.timestamp_millis("stream_time_ms").alias("stream_time"),
-        (F.col("stream_time_ms") - F.col("timestamp_ms")).alias("lateness_ms"),
-        "kind",
+    held = of("open").select(*WINDOW_KEY, "order_count", "quantity_sum")
+    totals = fresh.unionByName(held).groupBy(*WINDOW_KEY).agg(
+        F.sum("order_count").alias("order_count"), F.sum("quantity_sum").alias("quantity_sum")
     )
+    totals = totals.withColumn("avg_quantity", F.col("quantity_sum") / F.col("order_count"))
+    totals = totals.join(progress.select(*PARTITION_ID, F.col("stream_time").alias("now")), PARTITION_ID)
+    closed = F.col("window_end") <= F.col("now")
+    out += [_rows("window", totals.where(closed)), _rows("open", totals.where(~closed)), _rows("progress", progress)]
+    return reduce(DataFrame.unionByName, out)
 
 
 def start_window_average(
@@ -254,21 +129,40 @@ def start_window_average(
     checkpoint_dir: str,
     *,
     window_ms: int = FIVE_SECONDS_MS,
+    reach: int | None = 0,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Start the dashboard job: closed windows and late records to one file sink.
+    """Start the dashboard job: closed windows and late records go to ``output_dir``.
 
-    Rows are partitioned by ``kind``; read them with ``read_windows`` and
-    ``read_late``, or follow the output with ``start_dashboard_lines``.
+    ``reach`` is how many offsets a partition is read beyond a missing one before the
+    job gives it up: 0 for topics, which deliver in order, and None for never.  Read the
+    output with ``read_windows`` and ``read_late``, or follow it with
+    ``start_dashboard_lines``.
     """
-    rows = dashboard_rows(window_events(records, window_ms), window_ms)
-    writer = (
-        rows.writeStream.format("parquet")
-        .partitionBy("kind")
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-    )
-    return writer.trigger(**(trigger or {"processingTime": "1 second"})).start(output_dir)
+
+    def advance(batch: DataFrame, batch_id: int) -> None:
+        steps = Steps(batch.sparkSession, output_dir, OUTPUT_SCHEMA)
+        before, number = steps.last(), 2 * batch_id
+        if before < number:
+            candidates = order_candidates(batch)
+            if reach == 0:  # gaps don't matter, so other records don't either
+                candidates = candidates.where("quantity is not null")
+            steps.publish(number, next_step(steps.read(before, *CARRIED), candidates, window_ms, reach))
+
+    writer = records.writeStream.foreachBatch(advance).option("checkpointLocation", checkpoint_dir)
+    return writer.trigger(**(trigger or {"processingTime": "1 second"})).start()
+
+
+def settle_windows(spark: SparkSession, output_dir: str, *, window_ms: int = FIVE_SECONDS_MS) -> None:
+    """Give up all missing offsets, so that the records waiting behind them count.
+
+    For a stopped job whose source has ended.  Doing so twice changes nothing.
+    """
+    steps = Steps(spark, output_dir, OUTPUT_SCHEMA)
+    last = steps.last()
+    if last >= 0 and last % 2 == 0:  # batches have even numbers
+        nothing = spark.createDataFrame([], steps.schema).select(*RECORD_ID, *ORDER)
+        steps.publish(last + 1, next_step(steps.read(last, *CARRIED), nothing, window_ms, 0))
 
 
 def start_dashboard_lines(
@@ -303,8 +197,8 @@ def read_late(spark: SparkSession, output_dir: str) -> DataFrame:
 def read_skipped(spark: SparkSession, output_dir: str) -> DataFrame:
     """Records that arrived after higher offsets of their partition had been processed.
 
-    Most are copies replayed by a restarted consumer.  Others mean that files landed out of
-    offset order, and that the windows lack these orders: run the batch report for them.
+    Most are copies replayed by a restarted consumer.  Others came more than the job's
+    ``reach`` out of offset order, and the windows lack these orders.
     """
     skipped = read_sink(spark, output_dir, OUTPUT_SCHEMA, "skipped")
     return skipped.select("topic", "partition", "offset", "product", "quantity")

@@ -40,8 +40,10 @@ def test_instants_print_in_utc_in_any_session_zone(spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     try:
         spark.conf.set("spark.sql.session.timeZone", "America/New_York")
-        row = spark.range(1).select(iso_instant(F.timestamp_millis(F.lit(1710037800000)))).first()
-        assert row[0] == "2024-03-10T02:30:00Z"
+        # The hour before clocks go forward, and both hours that share a local time when they go back.
+        instants = {1710037800000: "2024-03-10T02:30:00Z", 1730611800000: "2024-11-03T05:30:00Z", 1730615400250: "2024-11-03T06:30:00.250Z"}
+        for millis, text in instants.items():
+            assert spark.range(1).select(iso_instant(F.timestamp_millis(F.lit(millis)))).first()[0] == text
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
 

@@ -22,10 +22,13 @@ from ordermill.streaming.tables import (
 )
 from ordermill.streaming.windows import (
     read_late,
+    read_skipped,
     read_windows,
+    settle_windows,
     start_dashboard_lines,
     start_window_average,
 )
+from tests.builders import order_log
 from tests.compare import spark_rows, _rows
 from tests.streams import hold_back, release, stage_files
 
@@ -94,6 +97,52 @@ def test_window_average_survives_a_restart(spark, log, staged):
     _same(read_text(spark, str(tmp / "lines")), dashboard_lines(log).select("line"))
 
 
+def test_windows_do_not_depend_on_the_order_in_which_files_land(spark, log, tmp_path):
+    source = str(tmp_path / "source")
+    # The last offsets land first, and a few of each file's records lie among those of others.
+    mixed = log.withColumn("_place", -F.col("offset") + F.pmod(F.xxhash64("offset"), F.lit(9)) * 40)
+    paths = stage_files(mixed, source, 5, ["_place"], ["topic", "partition"])
+    parked = hold_back(paths, 3, str(tmp_path / "parked"))
+    out = str(tmp_path / "out")
+
+    def start():
+        stream = order_log_stream(spark, source, max_files_per_trigger=1)
+        return start_window_average(stream, out, str(tmp_path / "cp"), reach=None, trigger=ONCE)
+
+    _run_twice(start, source, parked)
+    for _ in range(2):
+        settle_windows(spark, out)
+        _same(read_windows(spark, out), window_average_final(log))
+        _same(read_late(spark, out), late_orders(log))
+    assert read_skipped(spark, out).count() == 0
+
+
+def test_a_missing_offset_is_given_up_beyond_the_reach(spark, tmp_path):
+    source, out = str(tmp_path / "source"), str(tmp_path / "out")
+    seen = []
+    for offset in (0, 2, 4, 5, 1, 3):  # seconds apart, so each closes a window 5 offsets back
+        order_log(spark, [("t", 0, offset, offset * 5000, "A", "3.0")]).coalesce(1).write.mode("append").parquet(source)
+        stream = order_log_stream(spark, source)
+        start_window_average(stream, out, str(tmp_path / "cp"), reach=3, trigger=ONCE).awaitTermination()
+        seen.append(read_windows(spark, out).count())
+    # Offset 2 waits for 1 until 5 has been read, and 4 for 3 until the end.
+    assert seen == [0, 0, 0, 1, 1, 4]
+    assert [r.offset for r in read_skipped(spark, out).collect()] == [1]
+
+
+def test_a_batch_that_runs_again_changes_nothing(spark, log, tmp_path):
+    source, out = str(tmp_path / "source"), str(tmp_path / "out")
+    log.write.parquet(source)
+
+    def start(checkpoint):  # a new checkpoint numbers its batches from 0 again
+        stream = order_log_stream(spark, source)
+        start_window_average(stream, out, str(tmp_path / checkpoint), trigger=ONCE).awaitTermination()
+
+    start("first")
+    start("second")
+    _same(read_windows(spark, out), window_average_final(log))
+
+
 def test_ingest_lands_each_record_once(spark, log, staged):
     source, parked, tmp = staged
 
