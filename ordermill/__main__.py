@@ -29,11 +29,11 @@ import sys
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-PLAN_MODULES = ["alerts", "windows", "records", "consumers", "producers", "products", "upsert"]
+PLAN_MODULES = ["alerts", "windows", "records", "consumers", "producers", "products", "tracing", "upsert"]
 TEXT_REPORTS = {"alert_lines", "dashboard_lines"}
 STREAM_JOBS = [
     "alerts", "window_average", "dashboard_lines", "ingest", "commit_positions", "product_totals",
-    "processing_time", "processing_time_lines",
+    "processing_time", "processing_time_lines", "offset_gaps",
 ]
 
 
@@ -81,11 +81,15 @@ def start_stream(spark: SparkSession, job: str, args: argparse.Namespace):
     if job == "window_average":
         from ordermill.streaming.windows import start_window_average
 
-        return start_window_average(records, out, chk, trigger=trigger)
+        return start_window_average(records, out, chk, reach=args.reach, trigger=trigger)
     if job == "ingest":
         from ordermill.streaming.ingest import start_order_ingest
 
         return start_order_ingest(records, out, chk, trigger=trigger)
+    if job == "offset_gaps":
+        from ordermill.streaming.gaps import start_offset_gaps
+
+        return start_offset_gaps(records, out, chk, trigger=trigger)
     if job == "commit_positions":
         from ordermill.streaming.tables import start_commit_positions
 
@@ -125,6 +129,8 @@ def main(argv: list[str] | None = None) -> None:
     st.add_argument("--kafka", help="bootstrap servers of live topics")
     st.add_argument("--topics", default=".*__orders")
     st.add_argument("--max-files", type=int, default=None)
+    st.add_argument("--reach", type=int, default=0,
+                    help="window_average: offsets to read beyond a missing one before giving it up")
     st.add_argument("--strict", action="store_true", help="alerts: stop at a value that is not a quantity")
     st.add_argument("--once", action="store_true", help="drain what is available, then stop")
     st.add_argument("--memory-state", action="store_true",

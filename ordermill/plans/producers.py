@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.formats import exception_message, exception_name, receipt_line
 from ordermill.functions.text import utf8
 from ordermill.operators.ordered import neighbor
+from ordermill.operators.ranks import nearest_ranks
 from ordermill.operators.records import RECORD_ID, distinct_records
 from ordermill.sources.tables import read_order_log, read_send_receipts, table_path
 
@@ -144,20 +145,20 @@ def unreceipted_records(log: DataFrame, receipts: DataFrame) -> DataFrame:
 def send_ack_latency(receipts: DataFrame) -> DataFrame:
     """Acknowledgement latency per client: nearest-rank percentiles, maximum and negative latencies.
 
-    The exact percentiles keep one counter per distinct latency value, not
-    the latencies themselves, so a client's state stays small.
+    The percentiles are exact, and no task holds all of a client's latencies.
     """
     lat = _acked(receipts).select(
         "client_id", (F.unix_millis("acked_at") - F.unix_millis("sent_at")).alias("latency")
     )
-    return lat.groupBy("client_id").agg(
+    counts = lat.groupBy("client_id").agg(
         F.count(F.lit(1)).alias("acked"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY latency)").cast("long").alias("p50_ms"),
-        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY latency)").cast("long").alias("p95_ms"),
-        F.expr("percentile_disc(0.99) WITHIN GROUP (ORDER BY latency)").cast("long").alias("p99_ms"),
         F.max("latency").alias("max_ms"),
         F.count(F.when(F.col("latency") < 0, 1)).alias("negative"),
     )
+    ranks = nearest_ranks(lat, ["client_id"], "latency", {"p50_ms": 50, "p95_ms": 95, "p99_ms": 99})
+    return counts.join(ranks, "client_id", "left").select(
+        "client_id", "acked", "p50_ms", "p95_ms", "p99_ms", "max_ms", "negative"
+    )
 
 
 def producer_duplicate_sends(log: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ quantities, offset coverage and disorder per partition, and skew per topic.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,9 @@ from ordermill.functions.text import is_good_quantity, parse_quantity, reject_re
 from ordermill.operators.ordered import neighbor, offset_chunk, running_max_before
 from ordermill.operators.records import RECORD_ID, decoded_records, distinct_records, good_orders
 from ordermill.plans.sql import RECORDS_PRELUDE, java_double_sql
+from ordermill.sources.publish import publish_to_folder, read_published
 from ordermill.sources.tables import read_order_log, table_path
+from ordermill.streaming.scratch import run_folder
 
 PARTITION_ID = ["topic", "partition"]
 LARGE_ORDER_THRESHOLD = 5.0
@@ -262,7 +266,11 @@ def value_text_profile_from_tables(spark: SparkSession, tables_dir: str) -> Data
 
 
 def republish_clean_orders_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return republish_clean_orders(_log(spark, tables_dir))
+    """Publish the valid keyed orders to a new folder and read back what it holds."""
+    folder = os.path.join(run_folder(spark, "republished-orders"), "records")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    publish_to_folder(republish_clean_orders(_log(spark, tables_dir)), folder, partitions)
+    return read_published(spark, folder)
 
 
 def out_of_order_records_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.formats import dashboard_line
 from ordermill.operators.lateness import LatenessSplit, split_late
+from ordermill.operators.ranks import nearest_ranks
 from ordermill.operators.records import good_order_rows
 from ordermill.operators.running import running_totals
 from ordermill.operators.windows import window_totals
@@ -370,15 +371,14 @@ def late_share_per_partition(log: DataFrame, window_ms: int = FIVE_SECONDS_MS) -
     records = lateness(log, window_ms).records.withColumn(
         "_lateness", F.when(F.col("late"), lateness_ms)
     )
-    return records.groupBy("topic", "partition").agg(
+    part = ["topic", "partition"]
+    counts = records.groupBy(*part).agg(
         F.count(F.lit(1)).alias("candidates"),
         F.count(F.when(F.col("late"), 1)).alias("late"),
         (F.count(F.when(F.col("late"), 1)) / F.count(F.lit(1))).alias("late_share"),
         F.max("_lateness").alias("max_lateness_ms"),
-        F.expr("percentile_disc(0.99) WITHIN GROUP (ORDER BY _lateness)").cast("long").alias(
-            "p99_lateness_ms"
-        ),
     )
+    return counts.join(nearest_ranks(records, part, "_lateness", {"p99_lateness_ms": 99}), part, "left")
 
 
 def late_share_per_partition_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ The table keeps every record field unchanged (key, value and header values
 stay bytes) and adds ``event_date``, the UTC date of the record timestamp.
 Records are de-duplicated by identity in the state store, and the parquet
 file sink commits each batch exactly once, so restarts neither lose nor
-repeat records.
+repeat records.  A batch's records are dealt out by topic, day and a few lots, so
+it leaves at most that many files for a topic and day.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,10 +31,17 @@ def start_order_ingest(
     table_dir: str,
     checkpoint_dir: str,
     *,
+    files_per_day: int = 4,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Start landing a stream of order records into ``table_dir``."""
+    """Start landing a stream of order records into ``table_dir``.
+
+    Each batch writes up to ``files_per_day`` files for a topic and day; raise it where a
+    batch holds more of one day than as many tasks can write.
+    """
     landed = records.dropDuplicates(RECORD_ID).withColumn("event_date", utc_date("timestamp"))
+    lot = F.pmod(F.xxhash64("partition", "offset"), F.lit(files_per_day))
+    landed = landed.repartition("topic", "event_date", lot)
     writer = (
         landed.writeStream.format("parquet")
         .partitionBy("topic", "event_date")

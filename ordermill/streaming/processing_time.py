@@ -27,6 +27,7 @@ from ordermill.streaming.scratch import run_folder
 from ordermill.streaming.sinks import append_changelog, read_changelog
 from ordermill.streaming.sources import order_log_stream, table_glob
 
+WINDOW_ID = ["topic", "product", "window_start"]
 PROCESSING_COLUMNS = [
     "topic", "product", "window_start", "window_end", "order_count", "quantity_sum", "avg_quantity",
 ]
@@ -75,7 +76,7 @@ def start_processing_time_average(
     counted once; the horizon bounds the de-duplication state.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_changelog(batch, changelog_dir, batch_id)
+        append_changelog(batch, changelog_dir, batch_id, WINDOW_ID)
 
     writer = (
         _windows(records, window, replay_horizon).writeStream.outputMode("update")
@@ -133,6 +134,6 @@ def read_processing_time_windows(spark: SparkSession, changelog_dir: str) -> Dat
         "topic string, product string, window_start timestamp, window_end timestamp, "
         "order_count bigint, quantity_sum double, avg_quantity double"
     )
-    return read_changelog(spark, changelog_dir, schema, ["topic", "product", "window_start"]).select(
+    return read_changelog(spark, changelog_dir, schema, WINDOW_ID).select(
         *PROCESSING_COLUMNS
     )

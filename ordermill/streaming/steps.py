@@ -18,25 +18,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def numbered_folders(spark: SparkSession, folder: str, name: str) -> list[int]:
+    """The numbers N of all folders ``name=N`` in ``folder``, in ascending order."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if not files.exists(path):
+        return []
+    names = [status.getPath().getName() for status in files.listStatus(path)]
+    return sorted(int(found.removeprefix(f"{name}=")) for found in names if found.startswith(f"{name}="))
+
+
 class Steps:
-    """The steps in ``folder``, whose rows have a common ``schema`` (DDL) and are parted by ``kind``."""
+    """The steps in ``folder``, whose rows have a common ``schema`` (DDL)."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self.spark, self.folder, self.schema = spark, folder, schema
 
-    def _path(self, *parts: str):
-        return self.spark._jvm.org.apache.hadoop.fs.Path("/".join([self.folder, *parts]))
-
-    def _files(self):
-        return self._path().getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
-
     def last(self) -> int:
         """The number of the latest step, -1 if there is none."""
-        files = self._files()
-        if not files.exists(self._path()):
-            return -1
-        names = [status.getPath().getName() for status in files.listStatus(self._path())]
-        return max((int(name.removeprefix("step=")) for name in names if name.startswith("step=")), default=-1)
+        return max(numbered_folders(self.spark, self.folder, "step"), default=-1)
 
     def read(self, number: int, *kinds: str) -> DataFrame:
         """A step's rows of some kinds, with ``kind``; no rows for a step before the first."""
@@ -45,9 +45,11 @@ class Steps:
         step = f"{self.folder}/step={number}"
         return self.spark.read.schema(self.schema).parquet(step).where(F.col("kind").isin(*kinds))
 
-    def publish(self, number: int, rows: DataFrame) -> None:
-        """Write the rows as step ``number``, which must not exist yet."""
-        attempt = f"_attempt-{uuid.uuid4().hex}"
-        rows.write.partitionBy("kind").parquet(f"{self.folder}/{attempt}")
-        if not self._files().rename(self._path(attempt), self._path(f"step={number}")):
+    def publish(self, number: int, rows: DataFrame, *parts: str) -> None:
+        """Write the rows, parted by some columns, as step ``number``, which must not exist yet."""
+        attempt = f"{self.folder}/_attempt-{uuid.uuid4().hex}"
+        rows.write.partitionBy(*parts).parquet(attempt)
+        path = self.spark._jvm.org.apache.hadoop.fs.Path
+        files = path(attempt).getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+        if not files.rename(path(attempt), path(f"{self.folder}/step={number}")):
             raise OSError(f"step {number} of {self.folder} could not be published")

@@ -36,9 +36,9 @@ TOTALS_SCHEMA = (
 )
 
 
-def _append_to(table_dir: str):
+def _append_to(table_dir: str, key: list[str]):
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_changelog(batch, table_dir, batch_id)
+        append_changelog(batch, table_dir, batch_id, key)
 
     return write
 
@@ -72,7 +72,7 @@ def start_commit_positions(
     )
     writer = (
         positions.writeStream.outputMode("update")
-        .foreachBatch(_append_to(table_dir))
+        .foreachBatch(_append_to(table_dir, GROUP_PARTITION))
         .option("checkpointLocation", checkpoint_dir)
     )
     return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
@@ -101,7 +101,7 @@ def start_product_totals(
     )
     writer = (
         totals.writeStream.outputMode("update")
-        .foreachBatch(_append_to(table_dir))
+        .foreachBatch(_append_to(table_dir, ["product"]))
         .option("checkpointLocation", checkpoint_dir)
     )
     return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()

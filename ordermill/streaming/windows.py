@@ -34,7 +34,10 @@ from ordermill.operators.lateness import PARTITION_ID, split_late
 from ordermill.operators.ordered import neighbor, offset_chunk
 from ordermill.operators.records import RECORD_ID
 from ordermill.operators.windows import WINDOW_KEY
+from ordermill.plans.consumers import DEFAULT_GROUP, latest_committed_offsets
+from ordermill.plans.tracing import rebuild_window_state
 from ordermill.plans.windows import FIVE_SECONDS_MS, WINDOW_COLUMNS
+from ordermill.sources.tables import read_offset_commits, read_order_log, table_path
 from ordermill.streaming.scratch import run_folder
 from ordermill.streaming.sinks import read_sink, read_text
 from ordermill.streaming.sources import order_log_stream, table_glob
@@ -93,7 +96,9 @@ def next_step(carried: DataFrame, candidates: DataFrame, window_ms: int, reach:
     skipped = rows.where(passed & F.col("quantity").isNotNull()).select(*RECORD_ID, *ORDER).distinct()
     rows, out = rows.where(~passed), [_rows("skipped", skipped)]
     if reach != 0:
-        rows = rows.join(behind_gaps(rows, reach), PARTITION_ID, "left")
+        held = behind_gaps(rows, reach)
+        held = rows.sparkSession.createDataFrame(held.collect(), held.schema)  # a row for each topic partition at most
+        rows = rows.join(F.broadcast(held), PARTITION_ID, "left")
         waits = F.coalesce(F.col("offset") >= F.col("held_from"), F.lit(False))
         out.append(_rows("waiting", rows.where(waits).select(*RECORD_ID, *ORDER).distinct()))
         rows = rows.where(~waits)
@@ -142,12 +147,12 @@ def start_window_average(
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         steps = Steps(batch.sparkSession, output_dir, OUTPUT_SCHEMA)
-        before, number = steps.last(), 2 * batch_id
+        before, number = steps.last(), 2 * batch_id + 1
         if before < number:
             candidates = order_candidates(batch)
             if reach == 0:  # gaps don't matter, so other records don't either
                 candidates = candidates.where("quantity is not null")
-            steps.publish(number, next_step(steps.read(before, *CARRIED), candidates, window_ms, reach))
+            steps.publish(number, next_step(steps.read(before, *CARRIED), candidates, window_ms, reach), "kind")
 
     writer = records.writeStream.foreachBatch(advance).option("checkpointLocation", checkpoint_dir)
     return writer.trigger(**(trigger or {"processingTime": "1 second"})).start()
@@ -160,9 +165,34 @@ def settle_windows(spark: SparkSession, output_dir: str, *, window_ms: int = FIV
     """
     steps = Steps(spark, output_dir, OUTPUT_SCHEMA)
     last = steps.last()
-    if last >= 0 and last % 2 == 0:  # batches have even numbers
+    if last % 2 and last > 0:  # batches have odd numbers
         nothing = spark.createDataFrame([], steps.schema).select(*RECORD_ID, *ORDER)
-        steps.publish(last + 1, next_step(steps.read(last, *CARRIED), nothing, window_ms, 0))
+        steps.publish(last + 1, next_step(steps.read(last, *CARRIED), nothing, window_ms, 0), "kind")
+
+
+def restore_windows(
+    state: DataFrame, positions: DataFrame, output_dir: str, *, window_ms: int = FIVE_SECONDS_MS
+) -> None:
+    """Begin a new job's output with the windows that an earlier job had open.
+
+    ``state`` is what ``rebuild_window_state`` gives, and ``positions`` has the
+    ``committed_offset`` of each topic partition.  A job started on ``output_dir`` with a
+    new checkpoint then goes on from these positions: older records count as skipped.
+    """
+    end = F.timestamp_millis(F.unix_millis("window_start") + F.lit(window_ms))
+    times = state.select(*PARTITION_ID, "stream_time").distinct()
+    progress = positions.select(*PARTITION_ID, F.col("committed_offset").alias("offset")).join(times, PARTITION_ID, "left")
+    rows = _rows("open", state.drop("stream_time").withColumn("window_end", end)).unionByName(_rows("progress", progress))
+    Steps(state.sparkSession, output_dir, OUTPUT_SCHEMA).publish(0, rows, "kind")
+
+
+def read_open_windows(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The windows that the latest step carries on, with their partition's stream time."""
+    steps = Steps(spark, output_dir, OUTPUT_SCHEMA)
+    state = steps.read(steps.last(), "open", "progress")
+    times = state.where("kind = 'progress'").select(*PARTITION_ID, F.col("stream_time").alias("now"))
+    columns = [*PARTITION_ID, "product", "window_start", "order_count", "quantity_sum"]
+    return state.where("kind = 'open'").join(times, PARTITION_ID).select(*columns, F.col("now").alias("stream_time"))
 
 
 def start_dashboard_lines(
@@ -217,6 +247,16 @@ def _drain(spark: SparkSession, tables_dir: str, *, lines: bool = False) -> str:
     return run
 
 
+def rebuild_window_state_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Restore the dashboard job's state at its last commits into a new output, and read it back."""
+    log = read_order_log(spark, table_path(tables_dir, "order_log"))
+    commits = read_offset_commits(spark, table_path(tables_dir, "offset_commits"))
+    positions = latest_committed_offsets(commits.where(F.col("group_id") == DEFAULT_GROUP))
+    out = os.path.join(run_folder(spark, "restored-windows"), "out")
+    restore_windows(rebuild_window_state(log, commits), positions, out)
+    return read_open_windows(spark, out)
+
+
 def stream_window_average_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drain the landed order log through the dashboard job and read its windows back."""
     return read_windows(spark, os.path.join(_drain(spark, tables_dir), "out"))

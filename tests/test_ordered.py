@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.lateness import split_late
 from ordermill.operators.ordered import count_below, neighbor, offset_chunk, running_max_before
+from ordermill.operators.ranks import nearest_ranks
 from ordermill.operators.running import running_totals
 
 BITS = 2  # four offsets per chunk, so most partitions span many chunks
@@ -90,3 +91,14 @@ def test_lateness_matches_the_sequential_rule(spark):
         split = split_late(df, 5000, chunk_bits=BITS)
         got = {(r.partition, r.offset) for r in split.dropped.collect()}
         assert got == _sequential_rule(rows, 5000)
+
+
+def test_nearest_ranks_equal_sorting_all_values(spark):
+    draw = random.Random(4)
+    values = {part: [draw.randint(-300, 300) for _ in range(n)] for part, n in (("a", 1), ("b", 20), ("c", 777))}
+    rows = [(part, v) for part, own in values.items() for v in own] + [("a", None), ("d", None)]
+    percents = {"p1": 1, "p50": 50, "p95": 95, "p100": 100}
+    found = nearest_ranks(spark.createDataFrame(rows, "part string, v bigint"), ["part"], "v", percents, chunk_bits=4)
+    assert {r.part: [r[name] for name in percents] for r in found.collect()} == {
+        part: [sorted(own)[max(1, -(-len(own) * p // 100)) - 1] for p in percents.values()] for part, own in values.items()
+    }

@@ -6,13 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.plans.alerts import large_order_alerts
-from ordermill.plans.consumers import latest_committed_offsets
+from ordermill.plans.consumers import DEFAULT_GROUP, latest_committed_offsets
 from ordermill.plans.products import product_totals
+from ordermill.plans.records import offset_gaps
+from ordermill.plans.tracing import REBUILD_WINDOW_STATE_SQL, rebuild_window_state
 from ordermill.plans.windows import dashboard_lines, late_orders, window_average_final
 from ordermill.sources.tables import read_offset_commits, read_order_log
 from ordermill.streaming.alerts import read_alerts, read_quarantine, start_large_order_alerts
+from ordermill.streaming.gaps import read_offset_gaps, start_offset_gaps
 from ordermill.streaming.ingest import read_bronze, start_order_ingest
-from ordermill.streaming.sinks import read_text
+from ordermill.streaming.sinks import append_changelog, read_changelog, read_text
 from ordermill.streaming.sources import offset_commits_stream, order_log_stream
 from ordermill.streaming.tables import (
     read_positions,
@@ -24,12 +27,14 @@ from ordermill.streaming.windows import (
     read_late,
     read_skipped,
     read_windows,
+    rebuild_window_state_from_tables,
+    restore_windows,
     settle_windows,
     start_dashboard_lines,
     start_window_average,
 )
 from tests.builders import order_log
-from tests.compare import spark_rows, _rows
+from tests.compare import assert_same, spark_rows, _rows
 from tests.streams import hold_back, release, stage_files
 
 ONCE = {"availableNow": True}
@@ -156,6 +161,61 @@ def test_ingest_lands_each_record_once(spark, log, staged):
     _same(bronze.drop("event_date"), log.distinct())
 
 
+def test_a_job_goes_on_from_restored_windows(spark, log, tmp_path):
+    source, out = str(tmp_path / "source"), str(tmp_path / "out")
+    log.write.parquet(source)
+    ends = log.groupBy("topic", "partition").agg(F.percentile("offset", 0.6).cast("bigint").alias("committed_offset"))
+    commits = ends.withColumns({"group_id": F.lit(DEFAULT_GROUP), "commit_time": F.current_timestamp()}).cache()
+    restore_windows(rebuild_window_state(log, commits), commits, out)
+    start_window_average(order_log_stream(spark, source), out, str(tmp_path / "cp"), trigger=ONCE).awaitTermination()
+    read = log.join(commits, ["topic", "partition"]).where("offset < committed_offset").select(log.columns)
+    _same(read_windows(spark, out).union(window_average_final(read)), window_average_final(log))
+
+
+def test_restored_state_equals_its_sql(spark, odd_tables):
+    assert_same(rebuild_window_state_from_tables(spark, odd_tables), REBUILD_WINDOW_STATE_SQL, odd_tables)
+
+
+def test_offset_gaps_close_when_their_records_land(spark, log, tmp_path):
+    source, table = str(tmp_path / "source"), str(tmp_path / "gaps")
+    mixed = log.withColumn("_place", F.xxhash64("topic", "partition", "offset"))  # files in no order at all
+    parked = hold_back(stage_files(mixed, source, 4, ["_place"], ["topic"]), 2, str(tmp_path / "parked"))
+
+    def start():
+        stream = order_log_stream(spark, source, max_files_per_trigger=1)
+        return start_offset_gaps(stream, table, str(tmp_path / "cp"), trigger=ONCE)
+
+    start().awaitTermination()
+    early = read_offset_gaps(spark, table).agg(F.sum("missing")).first()[0]
+    release(parked, source)
+    start().awaitTermination()
+    found = read_offset_gaps(spark, table)
+    assert found.agg(F.sum("missing")).first()[0] < early
+    _same(found, offset_gaps(log))
+
+
+def test_reading_a_changelog_does_not_depend_on_the_number_of_batches(spark, tmp_path):
+    folder, schema = str(tmp_path / "table"), "k string, v int"
+    for batch in range(11):
+        rows = spark.createDataFrame([(None if batch % 3 else "a", batch), (f"k{batch}", batch)], schema)
+        for _ in range(2):  # a batch that runs again changes nothing
+            append_changelog(rows.coalesce(1), folder, batch, ["k"], generation=4)
+    expected = {None: 10, "a": 9} | {f"k{batch}": batch for batch in range(11)}
+    found = read_changelog(spark, folder, schema, ["k"])
+    assert {r.k: r.v for r in found.collect()} == expected and found.count() == len(expected)
+    assert all("generation=2" in file for file in found.inputFiles())
+
+
+def test_ingest_leaves_few_files_for_each_day(spark, log, tmp_path):
+    source, table = str(tmp_path / "source"), str(tmp_path / "bronze")
+    log.write.parquet(source)
+    stream = order_log_stream(spark, source)
+    start_order_ingest(stream, table, str(tmp_path / "cp"), files_per_day=2, trigger=ONCE).awaitTermination()
+    days = spark.read.parquet(table).select("topic", "event_date", F.input_file_name().alias("file"))
+    days = days.groupBy("topic", "event_date").agg(F.count_distinct("file").alias("files"))
+    assert days.agg(F.max("files")).first()[0] <= 2
+
+
 def test_product_totals_stream(spark, log, staged):
     source, parked, tmp = staged
 
