@@ -26,7 +26,7 @@ from ordermill.llm.blocks import ask_in_blocks, from_planes, packed, planes, unp
 from ordermill.llm.texts import Words, not_white_space, text_bytes, windows
 
 WINDOW = 13
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 LAST = np.iinfo(np.int64).max
 
 
