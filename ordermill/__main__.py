@@ -4,6 +4,7 @@
     python -m ordermill job alerts|dashboard --log DIR --out DIR
     python -m ordermill publish --log DIR --out DIR [--partitions N]
     python -m ordermill publish --log DIR --kafka HOST:PORT --topic TOPIC
+    python -m ordermill publish-lines --tables DIR --out DIR [--partitions N]
     python -m ordermill stream JOB --source DIR --out DIR --checkpoint DIR
     python -m ordermill stream JOB --kafka HOST:PORT --topics PATTERN --out DIR --checkpoint DIR
 
@@ -29,7 +30,7 @@ import sys
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-PLAN_MODULES = ["alerts", "windows", "records", "consumers", "producers", "products", "tracing", "upsert"]
+PLAN_MODULES = ["alerts", "windows", "records", "consumers", "producers", "products", "tracing", "facts", "recovery", "upsert"]
 TEXT_REPORTS = {"alert_lines", "dashboard_lines"}
 STREAM_JOBS = [
     "alerts", "window_average", "dashboard_lines", "ingest", "commit_positions", "product_totals",
@@ -123,6 +124,10 @@ def main(argv: list[str] | None = None) -> None:
     target.add_argument("--kafka", help="bootstrap servers to publish to")
     pb.add_argument("--partitions", type=int, default=8, help="partitions of the folder")
     pb.add_argument("--topic", help="topic to publish to")
+    pl = sub.add_parser("publish-lines", help="publish sold order lines as orders")
+    pl.add_argument("--tables", required=True, help="folder of lineitem.parquet and part.parquet")
+    pl.add_argument("--out", required=True, help="folder to publish to")
+    pl.add_argument("--partitions", type=int, default=8)
     st = sub.add_parser("stream", help="start one stream job and wait for it")
     st.add_argument("job", choices=STREAM_JOBS)
     st.add_argument("--source", help="folder of landed record files")
@@ -145,6 +150,12 @@ def main(argv: list[str] | None = None) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     if args.command == "report":
         run_report(spark, args.name, args.tables, args.out)
+    elif args.command == "publish-lines":
+        from ordermill.plans.recovery import publish_order_lines
+        from ordermill.sources.tables import table_path
+
+        lines, parts = (spark.read.parquet(table_path(args.tables, name)) for name in ("lineitem", "part"))
+        publish_order_lines(lines, parts, args.out, args.partitions)
     elif args.command == "publish":
         from ordermill.plans.records import republish_clean_orders
         from ordermill.sources.publish import publish_to_folder, publish_to_kafka

@@ -129,24 +129,18 @@ def commit_anomalies(commits: DataFrame, log: DataFrame) -> DataFrame:
         .withColumn("end_offset", F.coalesce("end_offset", F.lit(0).cast("long")))
         .join(same_time, GROUP_PARTITION + ["commit_time"], "inner")
     )
-    base = [*GROUP_PARTITION, "commit_time", "committed_offset"]
-    null_long = F.lit(None).cast("long")
-    rewinds = annotated.where(F.col("committed_offset") < F.col("previous_offset")).select(
-        *base,
-        F.lit("rewind").alias("kind"),
-        "previous_offset",
-        (F.col("previous_offset") - F.col("committed_offset")).alias("reread"),
-        "end_offset",
-    )
-    beyond = annotated.where(F.col("committed_offset") > F.col("end_offset")).select(
-        *base, F.lit("beyond_end").alias("kind"), null_long.alias("previous_offset"),
-        null_long.alias("reread"), "end_offset",
-    )
-    clash = annotated.where(F.col("_at_instant") > 1).select(
-        *base, F.lit("same_time").alias("kind"), null_long.alias("previous_offset"),
-        null_long.alias("reread"), "end_offset",
+    offset, previous, end = (F.col(c) for c in ("committed_offset", "previous_offset", "end_offset"))
+    nothing = F.lit(None).cast("long")
+    kinds = [("rewind", offset < previous, previous), ("beyond_end", offset > end, nothing), ("same_time", F.col("_at_instant") > 1, nothing)]
+    found = [
+        F.when(applies, F.struct(F.lit(kind).alias("kind"), before.alias("previous_offset"), (before - offset).alias("reread")))
+        for kind, applies, before in kinds
+    ]
+    return annotated.select(
+        *GROUP_PARTITION, "commit_time", "committed_offset", "end_offset", F.inline(F.array_compact(F.array(*found)))
+    ).select(
+        *GROUP_PARTITION, "commit_time", "committed_offset", "kind", "previous_offset", "reread", "end_offset"
     )
-    return rewinds.unionByName(beyond).unionByName(clash)
 
 
 def group_restarts(commits: DataFrame) -> DataFrame:
@@ -229,14 +223,14 @@ def resume_after_restart(commits: DataFrame, log: DataFrame, group: str = DEFAUL
     """Records a group reads when it restarts: from its latest commit on each partition.
 
     Partitions the group never committed on start at their end and give no
-    rows.  The positions table has one row per committed partition, so Spark
-    can broadcast it at run time once its size is known.
+    rows.  The positions table has one row per committed partition, so it is
+    broadcast and the log isn't shuffled for it.
     """
     starts = (
         latest_committed_offsets(commits.where(F.col("group_id") == F.lit(group)))
         .select("topic", "partition", F.col("committed_offset").alias("_start"))
     )
-    pending = log.join(starts, ["topic", "partition"], "inner").where(F.col("offset") >= F.col("_start"))
+    pending = log.join(F.broadcast(starts), ["topic", "partition"], "inner").where(F.col("offset") >= F.col("_start"))
     return distinct_records(
         pending, "timestamp", utf8("key").alias("product"), utf8("value").alias("raw_value")
     )

@@ -9,7 +9,7 @@ distribution, and reconcile receipts with what actually landed in the log.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.formats import exception_message, exception_name, receipt_line
@@ -100,35 +100,28 @@ def failed_sends(receipts: DataFrame, log: DataFrame) -> DataFrame:
 
 def receipt_log_reconciliation(receipts: DataFrame, log: DataFrame) -> DataFrame:
     """Per topic: acknowledged sends found, missing or mismatched in the log, and unexplained records."""
-    recs = distinct_records(log, F.col("key").alias("_rk"), F.col("value").alias("_rv")).withColumn(
-        "_found", F.lit(True)
-    )
+    recs = distinct_records(log, F.col("key").alias("_rk"), F.col("value").alias("_rv")).withColumn("_landed", F.lit(1))
     acked = _acked(receipts).select(
-        *RECORD_ID, F.col("key").cast("binary").alias("_ak"), F.col("value").cast("binary").alias("_av")
+        *RECORD_ID, F.col("key").cast("binary").alias("_ak"), F.col("value").cast("binary").alias("_av"),
+        # A record counts once, however many sends claim it.
+        F.row_number().over(Window.partitionBy(*RECORD_ID).orderBy("receipt_id")).alias("_claim"),
     )
-    matched = acked.join(recs, RECORD_ID, "left").withColumn("_found", F.coalesce("_found", F.lit(False)))
+    both = recs.join(acked, RECORD_ID, "full")
+    landed, claimed = F.col("_landed").isNotNull(), F.col("_claim").isNotNull()
     differs = ~(F.col("_ak").eqNullSafe(F.col("_rk")) & F.col("_av").eqNullSafe(F.col("_rv")))
-    per_receipts = matched.groupBy("topic").agg(
-        F.count(F.lit(1)).alias("acked"),
-        F.count(F.when(F.col("_found"), 1)).alias("acked_found"),
-        F.count(F.when(~F.col("_found"), 1)).alias("acked_missing"),
-        F.count(F.when(F.col("_found") & differs, 1)).alias("acked_mismatch"),
-    )
-    referenced = recs.select(*RECORD_ID).join(acked.select(*RECORD_ID), RECORD_ID, "left_semi")
-    per_records = (
-        recs.groupBy("topic").agg(F.count(F.lit(1)).alias("records"))
-        .join(referenced.groupBy("topic").agg(F.count(F.lit(1)).alias("records_acked")), "topic", "left")
-    )
-    zero = F.lit(0).cast("long")
+    measures = {
+        "acked": claimed,
+        "acked_found": claimed & landed,
+        "acked_missing": claimed & ~landed,
+        "acked_mismatch": claimed & landed & differs,
+        "records": landed & (F.coalesce("_claim", F.lit(1)) == 1),
+        "records_acked": landed & (F.col("_claim") == 1),
+        "records_unacked": landed & ~claimed,
+    }
+    counts = both.groupBy("topic").agg(*[F.count(F.when(condition, 1)).alias(name) for name, condition in measures.items()])
     # Topics whose sends all failed have receipts but no acknowledged one.
-    per_receipts = receipts.select("topic").distinct().join(per_receipts, "topic", "left")
-    return per_receipts.join(per_records, "topic", "full").select(
-        "topic",
-        *[F.coalesce(c, zero).alias(c) for c in ["acked", "acked_found", "acked_missing", "acked_mismatch"]],
-        F.coalesce("records", zero).alias("records"),
-        F.coalesce("records_acked", zero).alias("records_acked"),
-        (F.coalesce("records", zero) - F.coalesce("records_acked", zero)).alias("records_unacked"),
-    )
+    nothing = receipts.select("topic").distinct().select("topic", *[F.lit(0).cast("long").alias(name) for name in measures])
+    return counts.unionByName(nothing).groupBy("topic").agg(*[F.sum(name).alias(name) for name in measures])
 
 
 def unreceipted_records(log: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -169,9 +162,12 @@ def producer_duplicate_sends(log: DataFrame) -> DataFrame:
         "key",
         "value",
         _producer_header("headers").alias("producer"),
-    )
+    ).withColumn("_alike", F.xxhash64("topic", "producer", "timestamp", "key", "value"))
+    # Most records have no double: a count by digest leaves few for which lists are built.
+    several = recs.groupBy("_alike").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
     return (
-        recs.groupBy("topic", "producer", "timestamp", "key", "value")
+        recs.join(several, "_alike", "left_semi")
+        .groupBy("topic", "producer", "timestamp", "key", "value")
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.array_sort(F.collect_list(F.struct("partition", "offset"))).alias("offsets"),

@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["order_log", "send_receipts", "offset_commits"]
+TABLES = ["order_log", "send_receipts", "offset_commits", "lineitem", "part"]
 
 
 def tables_dir(scale: str) -> str:
