@@ -30,7 +30,7 @@ import sys
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-PLAN_MODULES = ["alerts", "windows", "records", "consumers", "producers", "products", "tracing", "facts", "recovery", "repartition", "upsert"]
+PLAN_MODULES = ["alerts", "windows", "records", "consumers", "producers", "products", "tracing", "facts", "recovery", "repartition", "notifications", "upsert"]
 TEXT_REPORTS = {"alert_lines", "dashboard_lines"}
 STREAM_JOBS = [
     "alerts", "window_average", "dashboard_lines", "ingest", "commit_positions", "product_totals",

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-MODULES = ["alerts", "windows", "records", "consumers", "producers", "products", "tracing", "facts", "recovery", "repartition"]
+MODULES = ["alerts", "windows", "records", "consumers", "producers", "products", "tracing", "facts", "recovery", "repartition", "notifications"]
 # These pick a (count, name) maximum over per-key aggregates, not over records.
 SMALL_SORT_AGGREGATES = {"topic_skew", "normalized_product_totals"}
 
