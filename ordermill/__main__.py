@@ -128,6 +128,9 @@ def main(argv: list[str] | None = None) -> None:
     pl.add_argument("--tables", required=True, help="folder of lineitem.parquet and part.parquet")
     pl.add_argument("--out", required=True, help="folder to publish to")
     pl.add_argument("--partitions", type=int, default=8)
+    cp = sub.add_parser("compact", help="merge the small files of a table that the ingest stream lands")
+    cp.add_argument("--table", required=True, help="folder of the landed table")
+    cp.add_argument("--target-mb", type=int, default=128, help="size of a merged file")
     st = sub.add_parser("stream", help="start one stream job and wait for it")
     st.add_argument("job", choices=STREAM_JOBS)
     st.add_argument("--source", help="folder of landed record files")
@@ -150,6 +153,10 @@ def main(argv: list[str] | None = None) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     if args.command == "report":
         run_report(spark, args.name, args.tables, args.out)
+    elif args.command == "compact":
+        from ordermill.streaming.landed import compact_landed_orders
+
+        compact_landed_orders(spark, args.table, args.target_mb << 20).show(1000, truncate=False)
     elif args.command == "publish-lines":
         from ordermill.plans.recovery import publish_order_lines
         from ordermill.sources.tables import table_path

@@ -2,10 +2,10 @@
 
 The table keeps every record field unchanged (key, value and header values
 stay bytes) and adds ``event_date``, the UTC date of the record timestamp.
-Records are de-duplicated by identity in the state store, and the parquet
-file sink commits each batch exactly once, so restarts neither lose nor
-repeat records.  A batch's records are dealt out by topic, day and a few lots, so
-it leaves at most that many files for a topic and day.
+Records are de-duplicated by identity in the state store, and each batch is published
+as one step, once, so restarts neither lose nor repeat records.  A batch's records are
+dealt out by topic, day and a few lots, so it leaves at most that many files for a topic
+and day; ``streaming.landed`` reads the table and merges its small files.
 """
 
 from __future__ import annotations
@@ -14,16 +14,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.functions.text import utc_date
 from ordermill.operators.records import RECORD_ID
-from ordermill.sources.tables import ORDER_LOG_SCHEMA
+from ordermill.streaming.landed import read_bronze
 from ordermill.streaming.scratch import run_folder
 from ordermill.streaming.sources import order_log_stream, table_glob
-
-BRONZE_COLUMNS = [f.name for f in ORDER_LOG_SCHEMA.fields] + ["event_date"]
+from ordermill.streaming.steps import Steps
 
 
 def start_order_ingest(
@@ -42,19 +40,14 @@ def start_order_ingest(
     landed = records.dropDuplicates(RECORD_ID).withColumn("event_date", utc_date("timestamp"))
     lot = F.pmod(F.xxhash64("partition", "offset"), F.lit(files_per_day))
     landed = landed.repartition("topic", "event_date", lot)
-    writer = (
-        landed.writeStream.format("parquet")
-        .partitionBy("topic", "event_date")
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-    )
-    return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start(table_dir)
 
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        steps = Steps(batch.sparkSession, table_dir, "")
+        if steps.last() < batch_id:
+            steps.publish(batch_id, batch, "topic", "event_date")
 
-def read_bronze(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The landed table, with the record schema and ``event_date``."""
-    schema = T.StructType(ORDER_LOG_SCHEMA.fields + [T.StructField("event_date", T.DateType())])
-    return spark.read.schema(schema).parquet(table_dir).select(*BRONZE_COLUMNS)
+    writer = landed.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint_dir)
+    return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
 
 
 def order_ingest_bronze_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
