@@ -14,26 +14,29 @@ documents that may matter; it doesn't change the result.
 
 A term is a run of ASCII letters and digits and of all other non-ASCII characters, with
 A-Z in lower case.  Null texts have no terms, and documents without terms don't count.
-Queries are a table of bounded size that every task holds; queries without terms find
-nothing, and repeated query rows are ranked each on its own.  Equal scores rank by
-ascending document id, and a document without an id can't be found.
+Queries come in blocks that every task can hold, each with its own pass over the
+documents, so there may be any number of them.  Queries without terms find nothing, and
+repeated query rows are ranked each on its own.  Equal scores rank by ascending document
+id, and a document without an id can't be found.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.llm.components import stored
 from ordermill.llm.texts import Words, letters_and_digits, lower_ascii, map_texts, text_bytes
+from ordermill.streaming.scratch import run_folder
 
 WANTED = 20
 COORDINATES = 2048
+QUERIES_AT_ONCE, LETTERS_AT_ONCE = 4096, 1 << 24  # what a block of queries may hold
 AT_ONCE = 1024  # documents whose bounds are held at once
 FIRST_SHARE = 64  # one in so many documents sets the scores to reach
 SHARPNESS, LENGTH_PART, UNIT = 12, 25, 1000  # saturation in tenths, percent of the length's influence, scale of weights
@@ -177,18 +180,23 @@ def candidates(rows: DataFrame, search: Search) -> DataFrame:
     return rows.select("doc_id", "n", "terms", "times").mapInArrow(rank, "query int, doc_id bigint, score bigint")
 
 
-def search_documents(
-    docs: DataFrame,
-    queries: DataFrame,
-    text: str = "text",
-    doc_id: str = "doc_id",
-    query_id: str = "item_id",
-    query_text: str = "text",
-    wanted: int = WANTED,
-) -> DataFrame:
-    """For each row of ``queries`` its ``query_id`` and the ``wanted`` best documents: ``rank``, ``doc_id``, ``score``."""
+def blocks(queries: Iterable[Row], most: int) -> Iterator[list[Row]]:
+    """The rows in lists of at most so many, and of bounded length unless a single text is longer."""
+    block, letters = [], 0
+    for row in queries:
+        size = len(row.text or "")
+        if block and (len(block) == most or letters + size > LETTERS_AT_ONCE):
+            yield block
+            block, letters = [], 0
+        block.append(row)
+        letters += size
+    if block:
+        yield block
+
+
+def rank_block(docs: DataFrame, asked: list[Row], id_type: str, text: str, doc_id: str, wanted: int) -> DataFrame:
+    """The best documents for some queries: ``query`` (its id), ``rank``, ``doc_id`` and ``score``."""
     spark = docs.sparkSession
-    asked = queries.select(F.col(query_id).alias("id"), F.col(query_text).alias("text")).collect()
     read = Queries.read([r.text for r in asked])
     rows = stored(postings(docs, read, text, doc_id), "search").where("n > 0")
     size = rows.agg(F.count("*").alias("documents"), F.sum("n").alias("length")).first()
@@ -208,10 +216,32 @@ def search_documents(
     for row in ranked(candidates(few, search)).where(F.col("rank") == wanted).collect():
         search.reach[row["query"]] = row.score
     names = spark.createDataFrame(
-        [(i, r.id) for i, r in enumerate(asked)], f"query int, _id {queries.schema[query_id].dataType.simpleString()}"
+        [(i, r.id) for i, r in enumerate(asked)], f"query int, _id {id_type}"
     )
     found = ranked(candidates(rows, search)).join(F.broadcast(names), "query")
-    return found.select(F.col("_id").alias(query_id), "rank", F.col("doc_id").alias(doc_id), "score")
+    return found.select(F.col("_id").alias("query"), "rank", "doc_id", "score")
+
+
+def search_documents(
+    docs: DataFrame,
+    queries: DataFrame,
+    text: str = "text",
+    doc_id: str = "doc_id",
+    query_id: str = "item_id",
+    query_text: str = "text",
+    wanted: int = WANTED,
+    at_once: int = QUERIES_AT_ONCE,
+) -> DataFrame:
+    """For each row of ``queries`` its ``query_id`` and the ``wanted`` best documents: ``rank``, ``doc_id``, ``score``."""
+    spark, id_type = docs.sparkSession, queries.schema[query_id].dataType.simpleString()
+    asked = queries.select(F.col(query_id).alias("id"), F.col(query_text).alias("text"))
+    store, parts = run_folder(spark, "ranks"), []
+    for block in blocks(asked.toLocalIterator(), at_once):
+        parts.append(f"{store}/{len(parts)}")
+        rank_block(docs, block, id_type, text, doc_id, wanted).write.parquet(parts[-1])
+    schema = f"query {id_type}, rank int, doc_id bigint, score bigint"
+    found = spark.read.schema(schema).parquet(*parts) if parts else spark.createDataFrame([], schema)
+    return found.toDF(query_id, "rank", doc_id, "score")
 
 
 def benchmark_neighbours_from_tables(spark: SparkSession, folder: str) -> DataFrame:

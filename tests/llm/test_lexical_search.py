@@ -5,6 +5,8 @@ import math
 import random
 import re
 
+import pytest
+
 from ordermill.llm import lexical_search
 from tests.llm.test_corpus_operators import ODD, SCHEMA, prose
 
@@ -31,14 +33,15 @@ def plain(docs, queries, wanted=20):
     return sorted(found, key=repr)
 
 
-def test_ranks_equal_those_of_scoring_everything(spark):
+@pytest.mark.parametrize("at_once", [lexical_search.QUERIES_AT_ONCE, 4])
+def test_ranks_equal_those_of_scoring_everything(spark, at_once):
     draw = random.Random(1)
     docs = [*ODD, *(prose(i, draw.choice((5, 40, 200))) for i in range(900)), *([prose(3, 40)] * 60), "École ÉCOLE x_y a1"]
     docs = list(enumerate(docs))
     queries = [("a", prose(1, 30)), ("b", prose(2, 3) + " " + prose(2, 3)), ("a", "ÉCOLE Y"), (None, prose(3, 40)), ("c", None), ("d", "unheard")]
     table = spark.createDataFrame(docs, SCHEMA).repartition(5)
     items = spark.createDataFrame(queries, "item_id string, text string")
-    found = lexical_search.search_documents(table, items)
+    found = lexical_search.search_documents(table, items, at_once=at_once)
     assert found.columns == ["item_id", "rank", "doc_id", "score"]
     assert sorted(map(tuple, found.collect()), key=repr) == plain(docs, queries)
 
