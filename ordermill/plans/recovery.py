@@ -20,6 +20,10 @@ from ordermill.streaming.steps import Steps
 
 SEND = ["client_id", "topic", "key", "value", "sent_at"]
 SENT_SCHEMA = "client_id string, topic string, key string, value string, sent_at timestamp, kind string"
+LOST_SCHEMA = (
+    "client_id string, topic string, key string, value string, sent_at timestamp, "
+    "attempts bigint, acknowledged boolean, maybe_written boolean"
+)
 MINUTE_MS = 60_000
 
 
@@ -33,21 +37,28 @@ def recover_lost_orders(receipts: DataFrame, log: DataFrame) -> DataFrame:
     A send is one order and its retries.  ``maybe_written`` tells that some record which no
     acknowledgement accounts for has its topic, key and value and fits it in time.
     """
-    acked = receipts.where(F.col("error").isNull())
-    records = distinct_records(log, "timestamp", "timestamp_type", "key", "value")
-    hits = acked.select("receipt_id", *RECORD_ID).join(records.select(*RECORD_ID), RECORD_ID).select("receipt_id")
-    rows = receipts.join(hits.withColumn("_hit", F.lit(1)), "receipt_id", "left")
+    receipts = receipts.withColumn("_send", _digest(*SEND))
+    failed, acked = receipts.where(F.col("error").isNotNull()), receipts.where(F.col("error").isNull())
+    # Most sends landed at once.  Only those with a receipt that leads to no record are looked at in full.
+    # Packed files make a long log look small, so the hints keep its record ids from being broadcast.
+    absent = acked.select(*RECORD_ID, "_send").join(log.select(*RECORD_ID).hint("merge"), RECORD_ID, "left_anti")
+    doubtful = failed.select("_send").unionByName(absent.select("_send")).distinct()
+    rows = receipts.join(doubtful, "_send", "left_semi")
+    missing = absent.distinct().withColumn("_missing", F.lit(True))
+    same_record = [F.col(f"r.{c}").eqNullSafe(F.col(f"m.{c}")) for c in (*RECORD_ID, "_send")]
+    rows = rows.alias("r").join(missing.alias("m"), same_record, "left").select("r.*", "_missing")
     sends = rows.groupBy(*SEND).agg(
         F.count(F.lit(1)).alias("attempts"),
         F.max(F.col("error").isNull()).alias("acknowledged"),
         F.max("acked_at").alias("_until"),
-        F.count("_hit").alias("_hits"),
+        F.count_if(F.col("error").isNull() & F.col("_missing").isNull()).alias("_hits"),
     )
     lost = sends.where("_hits = 0").withColumn(
         "_same", _digest("topic", F.col("key").cast("binary"), F.col("value").cast("binary"))
     )
 
-    loose = records.join(acked.select(*RECORD_ID), RECORD_ID, "left_anti").select(
+    unclaimed = log.join(acked.select(*RECORD_ID).hint("merge"), RECORD_ID, "left_anti")
+    loose = distinct_records(unclaimed, "timestamp", "timestamp_type", "key", "value").select(
         _digest("topic", "key", "value").alias("_same"),
         F.col("topic").alias("_topic"), F.col("key").alias("_key"), F.col("value").alias("_value"),
         F.col("timestamp").alias("_time"), F.col("timestamp_type").alias("_type"),
@@ -64,14 +75,9 @@ def recover_lost_orders(receipts: DataFrame, log: DataFrame) -> DataFrame:
         & F.col("value").cast("binary").eqNullSafe(F.col("_value"))
         & (create_time | append_time)
     )
-    found = asked.join(loose, ["_same", "_minute"]).where(fits).select(*SEND).distinct()
-    same = [F.col(f"s.{c}").eqNullSafe(F.col(f"f.{c}")) for c in SEND]
-    return lost.alias("s").join(found.withColumn("_found", F.lit(True)).alias("f"), same, "left").select(
-        *[f"s.{c}" for c in SEND],
-        "attempts",
-        "acknowledged",
-        F.coalesce("_found", F.lit(False)).alias("maybe_written"),
-    )
+    near = (F.col("a._same") == F.col("l._same")) & (F.col("a._minute") == F.col("l._minute"))
+    found = asked.alias("a").join(loose.alias("l"), near & fits, "left")
+    return found.groupBy(*SEND, "attempts", "acknowledged").agg(F.max(F.col("_topic").isNotNull()).alias("maybe_written"))
 
 
 def publish_recovered(sends: DataFrame, folder: str) -> None:
@@ -121,10 +127,16 @@ def read_order_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recover_lost_orders_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """List the lost sends, and publish those that were surely not written to a new folder."""
+    """List the lost sends, and publish those that were surely not written to a new folder.
+
+    The list is written first, so that the tables are searched once for both.
+    """
     receipts = read_send_receipts(spark, table_path(tables_dir, "send_receipts"))
-    sends = recover_lost_orders(receipts, read_order_log(spark, table_path(tables_dir, "order_log")))
-    publish_recovered(sends, run_folder(spark, "recovered-orders"))
+    folder = run_folder(spark, "recovered-orders")
+    found = os.path.join(folder, "lost")
+    recover_lost_orders(receipts, read_order_log(spark, table_path(tables_dir, "order_log"))).write.parquet(found)
+    sends = spark.read.schema(LOST_SCHEMA).parquet(found)
+    publish_recovered(sends, os.path.join(folder, "orders"))
     return sends
 
 

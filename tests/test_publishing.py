@@ -12,6 +12,7 @@ from ordermill.plans.recovery import (
     publish_recovered,
     read_order_lines,
     recover_lost_orders,
+    recover_lost_orders_from_tables,
 )
 from tests.builders import at, order_log, send_receipts
 from tests.compare import assert_same
@@ -60,3 +61,21 @@ def test_lost_orders_are_published_once(spark, tmp_path):
         publish_recovered(lost, out)
         kept = sorted((r.kind, r.key or "") for r in spark.read.parquet(out).collect())
         assert kept == [("published", ""), ("published", "C"), ("unsure", "B")]
+
+
+def test_a_retry_that_landed_saves_the_order(spark):
+    log = order_log(spark, [("t", 0, 1, 0, "A", "1.0")])
+    # Made-up receipts: the first try failed, the second landed; another order names a missing record.
+    rows = [
+        (1, "c", "t", None, None, "A", "1.0", at(0), at(9), "TimeoutException: x"),
+        (2, "c", "t", 0, 1, "A", "1.0", at(0), at(99), None),
+        (3, "c", "t", 0, 5, "A", "1.0", at(1), at(99), None),
+    ]
+    lost = recover_lost_orders(send_receipts(spark, rows), log).collect()
+    assert [(r.sent_at.microsecond, r.attempts, r.acknowledged, r.maybe_written) for r in lost] == [(1000, 1, True, False)]
+
+
+def test_lost_orders_are_searched_once(spark):
+    """What is returned was written before publishing; reading it doesn't search the tables again."""
+    lost = recover_lost_orders_from_tables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    assert lost.count() and not [f for f in lost.inputFiles() if "order_log" in f or "send_receipts" in f]
