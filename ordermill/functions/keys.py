@@ -5,8 +5,7 @@ or doubled spaces, and composed or decomposed accents.  The canonical form
 merges them: Unicode NFC, white space removed at both ends, each inner run
 of white space replaced by one space, then the Unicode default lower-case
 mapping.  Spark has no NFC function, so this runs as an Arrow-batched pandas
-UDF; callers apply it to distinct key texts after a pre-aggregation, never
-to every record.
+UDF, which works out each text once per batch: records name few products.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ def canonical_text(text: str) -> str:
 
 @F.pandas_udf(T.StringType())
 def _canonical_udf(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: None if t is None else canonical_text(t))
+    return texts.map({t: canonical_text(t) for t in texts.dropna().unique()})
 
 
 def canonical_product_key(c: Column | str) -> Column:

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.keys import canonical_product_key
 from ordermill.functions.text import good_quantity_value, is_good_quantity, utc_date, utf8
-from ordermill.operators.records import RECORD_ID, distinct_records
+from ordermill.operators.records import RECORD_ID
 from ordermill.plans.records import quarantine_bad_orders
 from ordermill.plans.sql import RECORDS_PRELUDE
 from ordermill.sources.tables import read_order_log, table_path
 from ordermill.streaming.scratch import run_folder
 
-SENT_ALIKE = ["topic", "producer", "timestamp", "key", "value"]
+SENT_ALIKE = ["timestamp", "topic", "key", "value", "producer"]
 FACT_COLUMNS = [*RECORD_ID, "timestamp", "event_date", "product", "quantity", "producer", "trace_id", "sends"]
 FACTS_SCHEMA = (
     "topic string, partition int, offset bigint, timestamp timestamp, event_date date, product string, "
@@ -34,30 +34,27 @@ def header_text(name: str) -> Column:
 
 
 def order_facts(log: DataFrame) -> DataFrame:
-    """One row per order with a good quantity: its first record, and how often it was sent."""
-    records = distinct_records(
-        log.where(is_good_quantity(utf8("value"))),
-        "timestamp", "timestamp_type", "key", "value",
+    """One row per order with a good quantity: its first record, and how often it was sent.
+
+    Copies of a record and repeated sends of an order agree in time, topic, key and value.
+    The rows shuffle once, by these, and both are merged where they come together.
+    """
+    rows = log.where(is_good_quantity(utf8("value"))).select(
+        *RECORD_ID, "timestamp", "timestamp_type", "key", "value",
         header_text("producer").alias("producer"), header_text("trace-id").alias("trace_id"),
     )
-    # Few orders are sent twice.  A count by digest finds them, so only these are compared in full.
-    own = F.when(F.col("timestamp_type") != 0, F.struct("partition", "offset"))
-    records = records.withColumn("_alike", F.xxhash64(*SENT_ALIKE, own))
-    several = records.groupBy("_alike").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    records = records.join(several, "_alike", "left")
-    alike = Window.partitionBy(*SENT_ALIKE, own)
-    repeated = (
-        records.where(F.col("_n").isNotNull())
-        .withColumn("sends", F.count(F.lit(1)).over(alike))
-        .withColumn("_place", F.row_number().over(alike.orderBy("partition", "offset")))
-        .where("_place = 1")
-        .drop("_place")
-    )
-    orders = records.where(F.col("_n").isNull()).withColumn("sends", F.lit(1).cast("bigint")).unionByName(repeated)
-    orders = orders.withColumn("_text", utf8("key"))
-    spellings = orders.select("_text").distinct().withColumn("product", canonical_product_key("_text"))
-    return orders.join(spellings, "_text", "left").select(
-        *RECORD_ID, "timestamp", utc_date("timestamp").alias("event_date"), "product",
+    place = F.struct("partition", "offset")
+    own = F.when(F.col("timestamp_type") != 0, place)
+    alike = Window.partitionBy(*SENT_ALIKE, "_own").orderBy("partition", "offset")
+    records = rows.repartition("timestamp", "topic", "key", "value").withColumn("_own", own)
+    records = records.withColumn("_previous", F.lag(place).over(alike)).where(~place.eqNullSafe(F.col("_previous")))
+    whole = alike.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    orders = records.select(
+        "*", F.count(F.lit(1)).over(whole).alias("sends"), F.row_number().over(alike).alias("_place")
+    ).where("_place = 1")
+    return orders.select(
+        *RECORD_ID, "timestamp", utc_date("timestamp").alias("event_date"),
+        canonical_product_key(utf8("key")).alias("product"),
         good_quantity_value(utf8("value")).alias("quantity"), "producer", "trace_id", "sends",
     )
 
