@@ -4,7 +4,7 @@ Offsets, commit times and send times define an order within a topic
 partition, a consumer group's partition or a producer client.  One such
 group may hold a large share of all rows, so these operators cut the order
 into chunks (a chunk column computed from the order, such as
-``offset >> 20`` or the hour of a timestamp) and combine two small steps:
+``offset >> 16`` or the hour of a timestamp) and combine two small steps:
 
 * a window *within* each chunk, whose size is bounded by the chunk width;
 * a window over a *chunk table* with one row per chunk, which carries what
@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_CHUNK_BITS = 20  # 1,048,576 offsets per chunk
+DEFAULT_CHUNK_BITS = 16  # 65,536 offsets per chunk
 
 
 def offset_chunk(offset: str = "offset", bits: int = DEFAULT_CHUNK_BITS) -> Column:
@@ -43,15 +43,14 @@ def running_max_before(
     ``order`` must be unique within ``part``; ``chunk`` must not decrease
     with ``order``.  Null for a part's first row.  ``overall`` names one more
     column for the greatest ``value`` of the whole part, which the chunk table
-    has at hand.  With ``copies``, equal rows are merged where their chunk comes
-    together, so they need no shuffle of their own; they travel there, which is
-    cheap as long as replays are a small part of the rows.
+    has at hand.  With ``copies``, rows of the same ``order`` are equal and count once.
+    They are next to each other where their chunk is sorted, so dropping them takes no
+    shuffle or table of its own; they travel there, which is cheap as long as replays
+    are a small part of the rows.
     """
     keys = part + ["_chunk"]
     chunked = rows.withColumn("_chunk", chunk)
     per_chunk = chunked.groupBy(*keys).agg(F.max(value).alias("_chunk_max"))
-    if copies:
-        chunked = chunked.repartition(*keys).distinct()
     earlier_chunks = Window.partitionBy(*part).orderBy("_chunk").rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -59,10 +58,15 @@ def running_max_before(
     if overall:
         carried.append(F.max("_chunk_max").over(Window.partitionBy(*part)).alias(overall))
     prefix = per_chunk.select(*keys, *carried)
-    earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    in_chunk = Window.partitionBy(*keys).orderBy(order)
+    within = F.max(value).over(in_chunk.rowsBetween(Window.unboundedPreceding, -1)).alias("_within")
+    if copies:
+        chunked = chunked.select("*", within, F.lag(order).over(in_chunk).alias("_previous"))
+        chunked = chunked.where(~F.col(order).eqNullSafe(F.col("_previous"))).drop("_previous")
+    else:
+        chunked = chunked.select("*", within)
     return (
-        chunked.withColumn("_within", F.max(value).over(earlier))
-        .join(prefix, keys, "inner")
+        chunked.join(prefix, keys, "inner")
         .withColumn(out, F.greatest("_before", "_within"))
         .drop("_chunk", "_within", "_before")
     )

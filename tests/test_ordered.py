@@ -102,3 +102,16 @@ def test_nearest_ranks_equal_sorting_all_values(spark):
     assert {r.part: [r[name] for name in percents] for r in found.collect()} == {
         part: [sorted(own)[max(1, -(-len(own) * p // 100)) - 1] for p in percents.values()] for part, own in values.items()
     }
+
+
+def test_a_busy_partition_is_spread_over_tasks(spark):
+    """Half a million records of one topic partition don't meet in one task; copies count once."""
+    log = spark.range(1 << 19).selectExpr("'t' AS topic", "0 AS partition", "id AS offset", "timestamp_millis(id) AS timestamp")
+    records = split_late(log.unionByName(log.where("offset < 9")), 5000).records
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        tasks = [r["count"] for r in records.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert sum(tasks) == 1 << 19 and max(tasks) < 1 << 19
