@@ -55,6 +55,7 @@ OUTPUT_SCHEMA = (
     "timestamp timestamp, quantity double, stream_time timestamp, lateness_ms bigint, kind string"
 )
 CARRIED = ("open", "waiting", "progress")
+KINDS = ("window", "late", "skipped", *CARRIED)
 ORDER = ["timestamp", "product", "quantity"]
 
 
@@ -146,6 +147,8 @@ def start_window_average(
     """
 
     def advance(batch: DataFrame, batch_id: int) -> None:
+        # With a file open for each kind, tasks needn't sort their rows by kind.  The session is the stream's own.
+        batch.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", str(len(KINDS)))
         steps = Steps(batch.sparkSession, output_dir, OUTPUT_SCHEMA)
         before, number = steps.last(), 2 * batch_id + 1
         if before < number:

@@ -17,6 +17,7 @@ from ordermill.streaming.gaps import read_offset_gaps, start_offset_gaps
 from ordermill.streaming.ingest import read_bronze, start_order_ingest
 from ordermill.streaming.sinks import append_changelog, read_changelog, read_text
 from ordermill.streaming.sources import offset_commits_stream, order_log_stream
+from ordermill.streaming.steps import Steps
 from ordermill.streaming.tables import (
     read_positions,
     read_totals,
@@ -269,3 +270,24 @@ def test_reading_the_landed_table_leaves_the_record_schema_alone(spark, log, tmp
     log.withColumn("event_date", F.to_date("timestamp")).write.partitionBy("topic", "event_date").parquet(folder)
     assert read_bronze(spark, folder).count() == log.count()
     assert [f.name for f in ORDER_LOG_SCHEMA.fields] == before
+
+
+def test_dashboard_steps_are_written_without_a_sort(spark, tmp_path, monkeypatch):
+    """A task's memory need not hold all its results once more, sorted by kind."""
+    order_log(spark, [("t", 0, 0, 0, "a", "1"), ("t", 0, 1, 9000, "a", "2")]).write.parquet(str(tmp_path / "in"))
+    plans, publish = [], Steps.publish
+
+    def explained(steps, number, rows, *parts):
+        rows.createOrReplaceTempView("step_rows")
+        columns = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+        steps.spark.sql(f"CREATE TABLE steps_like ({columns}) USING parquet PARTITIONED BY ({', '.join(parts)}) LOCATION '{tmp_path}/like'")
+        plans.append(steps.spark.sql("EXPLAIN INSERT INTO steps_like SELECT * FROM step_rows").first()[0])
+        steps.spark.sql("DROP TABLE steps_like")
+        publish(steps, number, rows, *parts)
+
+    monkeypatch.setattr(Steps, "publish", explained)
+    stream, before = order_log_stream(spark, str(tmp_path / "in")), spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    start_window_average(stream, str(tmp_path / "out"), str(tmp_path / "cp"), trigger=ONCE).awaitTermination()
+    assert len(plans) == 1 and "Sort [kind" not in plans[0] and "InsertIntoHadoopFsRelation" in plans[0]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+    assert read_windows(spark, str(tmp_path / "out")).count() == 1
