@@ -84,7 +84,7 @@ def behind_gaps(rows: DataFrame, reach: int | None) -> DataFrame:
     gaps = edges.where(F.col("offset") > expected).select(*PARTITION_ID, "offset")
     if reach is not None:
         last = rows.groupBy(*PARTITION_ID).agg(F.max("offset").alias("last"))
-        gaps = gaps.join(last, PARTITION_ID).where(F.col("offset") > F.col("last") - reach)
+        gaps = gaps.join(F.broadcast(last), PARTITION_ID).where(F.col("offset") > F.col("last") - reach)
     return gaps.groupBy(*PARTITION_ID).agg(F.min("offset").alias("held_from"))
 
 
@@ -92,7 +92,9 @@ def next_step(carried: DataFrame, candidates: DataFrame, window_ms: int, reach:
     """Results and new state after some more ``candidates``, given the state of the step before."""
     of = lambda kind: carried.where(F.col("kind") == kind)
     progress = of("progress").select(*PARTITION_ID, F.col("offset").alias("next_offset"), F.col("stream_time").alias("reached"))
-    rows = candidates.unionByName(of("waiting").select(*RECORD_ID, *ORDER)).join(progress, PARTITION_ID, "left")
+    rows = candidates.unionByName(of("waiting").select(*RECORD_ID, *ORDER))
+    # Progress has a row for each topic partition.  A shuffle for this join would bring a busy partition into one task.
+    rows = rows.join(F.broadcast(progress), PARTITION_ID, "left")
     passed = F.coalesce(F.col("offset") < F.col("next_offset"), F.lit(False))
     skipped = rows.where(passed & F.col("quantity").isNotNull()).select(*RECORD_ID, *ORDER).distinct()
     rows, out = rows.where(~passed), [_rows("skipped", skipped)]
@@ -123,7 +125,8 @@ def next_step(carried: DataFrame, candidates: DataFrame, window_ms: int, reach:
         F.sum("order_count").alias("order_count"), F.sum("quantity_sum").alias("quantity_sum")
     )
     totals = totals.withColumn("avg_quantity", F.col("quantity_sum") / F.col("order_count"))
-    totals = totals.join(progress.select(*PARTITION_ID, F.col("stream_time").alias("now")), PARTITION_ID)
+    now = progress.select(*PARTITION_ID, F.col("stream_time").alias("now"))
+    totals = totals.join(F.broadcast(now), PARTITION_ID)
     closed = F.col("window_end") <= F.col("now")
     out += [_rows("window", totals.where(closed)), _rows("open", totals.where(~closed)), _rows("progress", progress)]
     return reduce(DataFrame.unionByName, out)

@@ -25,6 +25,8 @@ from ordermill.streaming.tables import (
     start_product_totals,
 )
 from ordermill.streaming.windows import (
+    OUTPUT_SCHEMA,
+    next_step,
     read_late,
     read_skipped,
     read_windows,
@@ -291,3 +293,21 @@ def test_dashboard_steps_are_written_without_a_sort(spark, tmp_path, monkeypatch
     assert len(plans) == 1 and "Sort [kind" not in plans[0] and "InsertIntoHadoopFsRelation" in plans[0]
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
     assert read_windows(spark, str(tmp_path / "out")).count() == 1
+
+
+def test_a_busy_partition_of_a_batch_is_spread_over_tasks(spark):
+    """Neither the records nor the windows of one topic partition meet in one task."""
+    orders = spark.range(1 << 19).selectExpr(
+        "'t' AS topic", "0 AS partition", "id AS offset", "timestamp_millis(IF(id % 2 = 0, id * 100, 0)) AS timestamp",
+        "'a' AS product", "1D AS quantity",
+    )
+    step = next_step(spark.createDataFrame([], OUTPUT_SCHEMA), orders, 5000, 0)
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    try:
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        tasks = step.groupBy("kind", F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    late, windows = ([r["count"] for r in tasks if r.kind == kind] for kind in ("late", "window"))
+    assert sum(late) == (1 << 18) - 25 and max(late) < sum(late)
+    assert sum(windows) == (1 << 19) // 50 and max(windows) < sum(windows)
